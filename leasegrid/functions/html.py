@@ -236,9 +236,20 @@ def select(nodes: Column, pred) -> Column:
     return F.filter(nodes, lambda n: pred(n))
 
 
+def subtree(nodes: Column, element: Column) -> Column:
+    """Descendants of ``element`` in document order (empty for a null element).
+
+    Nodes are stored in document order, so a subtree is the contiguous
+    slice after the element up to its ``post``: selecting inside an element
+    costs the size of the element, not of the page.
+    """
+    inner = F.slice(nodes, element.pre + 2, element.post - element.pre)
+    return F.coalesce(inner, F.slice(nodes, 1, 0))
+
+
 def within(nodes: Column, element: Column, pred) -> Column:
     """Nodes inside ``element`` (descendants) satisfying ``pred``, in document order."""
-    return F.filter(nodes, lambda d: (d.pre > element.pre) & (d.pre <= element.post) & pred(d))
+    return F.filter(subtree(nodes, element), lambda d: pred(d))
 
 
 def children_of(nodes: Column, element: Column, pred=None) -> Column:

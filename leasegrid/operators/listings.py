@@ -253,22 +253,30 @@ def _clean_value(v: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(strip_ws(v), r"^\$+|\$+$", ""), ",", "")
 
 
+def _label_span(label: str):
+    """Predicate: a span whose first own text contains ``label``."""
+    return lambda d: (d.tag == "span") & F.coalesce(H.first_own_text(d).contains(label), F.lit(False))
+
+
 def labelled_value(n: Column, row: Column, labels: list[str]) -> Column:
-    """Value of the first label found in the row's cells (see module docs)."""
+    """Value of the first label found in the row's cells (see module docs).
+
+    Every search runs over the row's own subtree only.
+    """
+    inner = H.subtree(n, row)
     values = []
     for label in labels:
-        spans = H.within(n, row, lambda d, lb=label: (d.tag == "span")
-                         & F.coalesce(H.first_own_text(d).contains(lb), F.lit(False)))
+        spans = F.filter(inner, _label_span(label))
         cell_ids = F.array_distinct(F.transform(spans, lambda s: s.parent))
         cells = F.filter(F.transform(cell_ids, lambda i: H.node_at(n, i)), lambda c: c.tag == "td")
         direct = F.flatten(F.transform(cells, lambda c: F.filter(c.own_texts, lambda t: strip_ws(t) != "")))
         pres = F.transform(cells, lambda c: c.pre)
         matrix = F.flatten(F.transform(
-            F.filter(n, lambda d: (d.tag == "span")
+            F.filter(inner, lambda d: (d.tag == "span")
                      & F.coalesce(H.attr(d, "class").contains("term_plan_matrix_wrapper"), F.lit(False))
                      & F.exists(d.anc, lambda a: F.array_contains(pres, a))),
             lambda s: s.own_texts))
-        nested = H.first(H.texts(F.filter(n, lambda t: (t.tag == H.TEXT) & F.exists(
+        nested = H.first(H.texts(F.filter(inner, lambda t: (t.tag == H.TEXT) & F.exists(
             t.anc, lambda a: F.array_contains(pres, H.node_at(n, a).parent)
             & (H.node_at(n, a).tag != "span")))))
         value = (F.when(F.size(cells) == 0, F.lit(None).cast("string"))

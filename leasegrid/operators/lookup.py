@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasegrid.functions.text import is_blank
+from leasegrid.operators.property_pages import listing_url
 
 
 def crawl_targets(properties: DataFrame, company_id: int) -> DataFrame:
@@ -57,3 +58,35 @@ def attach_property(records: DataFrame, properties: DataFrame,
                .withColumn("reason", F.when(has_url, F.lit("unknown_property"))
                            .otherwise(F.lit("property_url"))))
     return matched, rejects
+
+
+def listing_targets(properties: DataFrame) -> DataFrame:
+    """Listing-page url of every stored property, as its listing crawl starts from it.
+
+    The listing page of a property is the template's listing path taken as a
+    sub-folder of the property url ('<url>/floor-plans/', for bespark
+    '<url>/<last segment>-floor-plans/'). Returns (listing_key, url): the
+    listing url with trailing '/' removed, and the property url as stored.
+    The lowest property_id wins when two properties share a listing page.
+    """
+    as_folder = F.concat(url_key(F.col("url")), F.lit("/"))
+    listing = url_key(listing_url(as_folder, F.col("template_engine")))
+    return (properties.filter(~is_blank(F.col("url")))
+            .groupBy(listing.alias("listing_key"))
+            .agg(F.min_by("url", "property_id").alias("url")))
+
+
+def crawled_property_url(records: DataFrame, properties: DataFrame,
+                         start_col: str = "start_url") -> DataFrame:
+    """Set ``property_url`` of crawled records to the stored url of the property
+    whose listing page the crawl started from (null if none).
+
+    The stored-property side is one row per listing page, so the join is
+    many-to-one; a hot start url is split by AQE's skew handling.
+    """
+    targets = listing_targets(properties)
+    keyed = records.withColumn("_listing_key", url_key(F.col(start_col)))
+    joined = keyed.join(targets.withColumnRenamed("url", "_target_url"),
+                        keyed["_listing_key"] == targets["listing_key"], "left")
+    return (joined.withColumn("property_url", F.col("_target_url"))
+            .drop("_listing_key", "listing_key", "_target_url"))

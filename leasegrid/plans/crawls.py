@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leasegrid.operators import listings as L
 from leasegrid.operators import unit_load
 from leasegrid.operators.asof import asof_latest
+from leasegrid.operators.lookup import crawled_property_url
 from leasegrid.schemas import columns_of
 from leasegrid.session import ensure_utc, new_work_dir
 from leasegrid.sources import feed
@@ -51,7 +52,7 @@ def widget_unit_items(spark: SparkSession, root: str) -> tuple[DataFrame, DataFr
     items = joined.filter(ok).select(
         (F.col("snapshot_id") * 10000 + F.col("row_pos")).alias("record_id"),
         "fetched_at", F.col("fetched_at").alias("scraped_at"),
-        F.col("start_url").alias("property_url"), "rent_usd", "deposit_usd",
+        "start_url", "rent_usd", "deposit_usd",
         F.date_format("available_date", "yyyy-MM-dd").alias("available_date"),
         F.col("is_available").cast("string").alias("is_available"),
         "min_lease_term_months", "building_name", "floorplan_name", "floorplan_id",
@@ -72,6 +73,7 @@ def crawl_widget_listings(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "widget-crawl")
     promos, promo_rejects = L.widget_promos(read_snapshots(spark, root, "listing"))
     items, rejects = widget_unit_items(spark, root)
+    items = crawled_property_url(items, read_table(spark, root, "properties")).drop("start_url")
     wh = Warehouse(spark, root, f"{work}/tables")
     wh.commit("extract-00000000", {"widget_promos": promos,
                                    "widget_promo_rejects": promo_rejects,
