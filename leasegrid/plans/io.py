@@ -76,3 +76,36 @@ def block_resources(spark: SparkSession, root: str, lists: list[str] | None = No
     kept = block_op(read_table(spark, root, "resource_requests"),
                     read_table(spark, root, "blocklist_rules"), lists)
     return kept.select("request_id", "snapshot_id", "url", "resource_type")
+
+
+# Reference SQL (DuckDB dialect) of the jobs above with their default
+# parameters, over the tables registered as views under their names.
+
+SNAPSHOTS_BY_KIND_SQL = "SELECT * FROM page_snapshots WHERE kind = 'unit_list'"
+
+COMPANIES_SQL = "SELECT company_id, name, website, created_at, updated_at FROM management_companies"
+
+UNIT_FEED_SQL = "SELECT record_id, property_url, rent_usd, unit_number, scraped_at FROM unit_records"
+
+BLOCKLIST_SQL = r"""
+SELECT DISTINCT list_name,
+       CASE WHEN list_name = 'resource_types' THEN 'type' ELSE 'pattern' END AS kind, v AS value
+FROM (SELECT list_name, regexp_replace(line, '^\s+|\s+$', '', 'g') AS v FROM blocklist_rules)
+WHERE v <> '' AND NOT starts_with(v, '#')
+"""
+
+KEPT_REQUESTS_SQL = r"""
+WITH rules AS (
+  SELECT DISTINCT list_name, regexp_replace(line, '^\s+|\s+$', '', 'g') AS v
+  FROM blocklist_rules WHERE list_name IN ('resource_types', 'url_patterns')),
+types AS (SELECT lower(v) AS t FROM rules WHERE list_name = 'resource_types'
+          AND v <> '' AND NOT starts_with(v, '#')),
+patterns AS (
+  SELECT lower(replace(replace(replace(replace(v, '\', '\\'), '%', '\%'), '_', '\_'), '*', '%'))
+         AS p
+  FROM rules WHERE list_name <> 'resource_types' AND v <> '' AND NOT starts_with(v, '#'))
+SELECT request_id, snapshot_id, url, resource_type
+FROM resource_requests r
+WHERE NOT EXISTS (SELECT 1 FROM types WHERE lower(r.resource_type) = types.t)
+  AND NOT EXISTS (SELECT 1 FROM patterns WHERE lower(r.url) LIKE patterns.p ESCAPE '\')
+"""

@@ -154,3 +154,95 @@ def load_property_records(spark: SparkSession, root: str) -> DataFrame:
     return wh.table("properties").select(
         "property_id", "url", "property_name", "address", "city", "state", "postal_code",
         "template_engine", "company_id", "updated_source")
+
+
+# Reference SQL (DuckDB dialect) of the jobs above with their default
+# parameters, over the tables registered as views under their names.
+
+CRAWL_TARGETS_SQL = """
+SELECT property_id, url FROM properties
+WHERE company_id = 1 AND url IS NOT NULL AND url <> ''
+"""
+
+ATTACH_COMPANY_SQL = """
+SELECT r.record_id, c.company_id
+FROM property_records r
+JOIN (SELECT name, min(company_id) AS company_id FROM management_companies GROUP BY name) c
+  ON r.company_name = c.name
+"""
+
+ATTACH_PROPERTY_SQL = """
+SELECT r.record_id, p.property_id
+FROM unit_records r
+JOIN (SELECT url, min(property_id) AS property_id FROM properties GROUP BY url) p
+  ON r.property_url = p.url
+WHERE r.property_url <> ''
+"""
+
+INSERT_DEFAULTS_SQL = """
+SELECT record_id, t AS created_at, t AS updated_at, 'manual' AS updated_source
+FROM property_records, (SELECT max(fetched_at) AS t FROM property_records)
+"""
+
+CONFORM_PROPERTY_RECORDS_SQL = """
+WITH checked AS (
+  SELECT record_id, CASE
+    WHEN company_name IS NULL OR company_name = '' THEN 'company_name'
+    WHEN property_name IS NULL OR property_name = '' OR length(property_name) > 255 THEN 'property_name'
+    WHEN url IS NULL OR url = '' THEN 'url'
+    WHEN city IS NULL OR city = '' OR length(city) > 50 THEN 'city'
+    WHEN state IS NULL OR state = '' OR length(state) <> 2 THEN 'state'
+    WHEN template_engine IS NULL OR template_engine = '' OR length(template_engine) > 50
+      THEN 'template_engine'
+    WHEN length(postal_code) > 10 THEN 'postal_code'
+  END AS reason
+  FROM property_records)
+SELECT record_id, reason IS NULL AS ok, reason FROM checked
+"""
+
+CONFORM_UNIT_RECORDS_SQL = r"""
+WITH typed AS (
+  SELECT *,
+    CASE WHEN regexp_matches(scraped_at, '^\d{4}-\d{2}-\d{2}')
+         THEN TRY_CAST(scraped_at AS TIMESTAMPTZ) END AS ts,
+    CASE WHEN NOT regexp_matches(rent_usd, '[$,+]') THEN TRY_CAST(rent_usd AS DECIMAL(8,2)) END AS rent,
+    CASE WHEN NOT regexp_matches(deposit_usd, '[$,+]')
+         THEN TRY_CAST(deposit_usd AS DECIMAL(8,2)) END AS deposit,
+    CASE WHEN NOT regexp_matches(num_bedrooms, '[$,+]')
+         THEN TRY_CAST(num_bedrooms AS DECIMAL(2,1)) END AS beds,
+    CASE WHEN NOT regexp_matches(num_bathrooms, '[$,+]')
+         THEN TRY_CAST(num_bathrooms AS DECIMAL(2,1)) END AS baths,
+    TRY_CAST(round(TRY_CAST(square_footage AS DECIMAL(38,9)), 0) AS INTEGER) AS sqft,
+    TRY_CAST(round(TRY_CAST(floor_number AS DECIMAL(38,9)), 0) AS INTEGER) AS floor,
+    TRY_CAST(round(TRY_CAST(min_lease_term_months AS DECIMAL(38,9)), 0) AS SMALLINT) AS lease,
+    CASE WHEN lower(regexp_replace(is_available, '^\s+|\s+$', '', 'g')) IN ('true', 't', '1', 'yes')
+           THEN true
+         WHEN lower(regexp_replace(is_available, '^\s+|\s+$', '', 'g')) IN ('false', 'f', '0', 'no')
+           THEN false END AS avail,
+    CASE WHEN regexp_matches(available_date, '^\d{4}-\d{2}-\d{2}$')
+         THEN TRY_CAST(available_date AS DATE) END AS adate
+  FROM unit_records),
+checked AS (
+  SELECT *, CASE
+    WHEN property_url IS NULL OR property_url = '' THEN 'property_url'
+    WHEN scraped_at IS NULL OR scraped_at = '' OR ts IS NULL THEN 'scraped_at'
+    WHEN rent_usd IS NULL OR rent_usd = '' OR rent IS NULL THEN 'rent_usd'
+    WHEN deposit_usd IS NOT NULL AND deposit IS NULL THEN 'deposit_usd'
+    WHEN num_bedrooms IS NULL OR num_bedrooms = '' OR beds IS NULL THEN 'num_bedrooms'
+    WHEN num_bathrooms IS NULL OR num_bathrooms = '' OR baths IS NULL THEN 'num_bathrooms'
+    WHEN square_footage IS NOT NULL AND sqft IS NULL THEN 'square_footage'
+    WHEN floor_number IS NOT NULL AND floor IS NULL THEN 'floor_number'
+    WHEN min_lease_term_months IS NOT NULL AND lease IS NULL THEN 'min_lease_term_months'
+    WHEN is_available IS NOT NULL AND avail IS NULL THEN 'is_available'
+    WHEN available_date IS NOT NULL AND adate IS NULL THEN 'available_date'
+    WHEN unit_number IS NULL OR unit_number = '' OR length(unit_number) > 20 THEN 'unit_number'
+    WHEN floorplan_name IS NULL OR floorplan_name = '' OR length(floorplan_name) > 100
+      THEN 'floorplan_name'
+    WHEN length(building_name) > 20 THEN 'building_name'
+  END AS reason
+  FROM typed)
+SELECT record_id, reason IS NULL AS ok, reason, rent AS rent_usd, deposit AS deposit_usd,
+       beds AS num_bedrooms, baths AS num_bathrooms, lease AS min_lease_term_months,
+       avail AS is_available, adate AS available_date
+FROM checked
+"""

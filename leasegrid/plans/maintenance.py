@@ -69,3 +69,113 @@ def late_unit_records(spark: SparkSession, root: str, threshold_hours: float = 2
     """Unit records fetched more than a day after their scrape time."""
     ensure_utc(spark)
     return records.late_records(read_table(spark, root, "unit_records"), threshold_hours)
+
+
+# Reference SQL (DuckDB dialect) of the jobs above with their default
+# parameters, over the tables registered as views under their names.
+
+AUDIT_UNIQUE_SQL = """
+SELECT 'properties' AS "table", 'pk' AS key_name, CAST(property_id AS VARCHAR) AS key_value,
+       count(*) AS n
+FROM properties WHERE property_id IS NOT NULL GROUP BY property_id HAVING count(*) > 1
+UNION ALL
+SELECT 'properties', 'url', url, count(*)
+FROM properties WHERE url IS NOT NULL GROUP BY url HAVING count(*) > 1
+UNION ALL
+SELECT 'floorplans', 'pk', CAST(floorplan_id AS VARCHAR), count(*)
+FROM floorplans WHERE floorplan_id IS NOT NULL GROUP BY floorplan_id HAVING count(*) > 1
+UNION ALL
+SELECT 'floorplans', 'property_plan', concat_ws('|', property_id, plan_name), count(*)
+FROM floorplans WHERE property_id IS NOT NULL AND plan_name IS NOT NULL
+GROUP BY property_id, plan_name HAVING count(*) > 1
+UNION ALL
+SELECT 'apartment_units', 'pk', CAST(unit_id AS VARCHAR), count(*)
+FROM apartment_units WHERE unit_id IS NOT NULL GROUP BY unit_id HAVING count(*) > 1
+UNION ALL
+SELECT 'apartment_units', 'property_building_unit',
+       concat_ws('|', property_id, building_name, unit_number), count(*)
+FROM apartment_units
+WHERE property_id IS NOT NULL AND building_name IS NOT NULL AND unit_number IS NOT NULL
+GROUP BY property_id, building_name, unit_number HAVING count(*) > 1
+UNION ALL
+SELECT 'price_history', 'pk', concat_ws('|', strftime(scraped_at, '%Y-%m-%d %H:%M:%S'), unit_id),
+       count(*)
+FROM price_history WHERE scraped_at IS NOT NULL AND unit_id IS NOT NULL
+GROUP BY scraped_at, unit_id HAVING count(*) > 1
+"""
+
+AUDIT_REFERENCES_SQL = """
+SELECT 'properties' AS child_table, 'company_id' AS ref_name,
+       CAST(property_id AS VARCHAR) AS child_key, CAST(company_id AS BIGINT) AS missing_id
+FROM properties c WHERE company_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM management_companies p WHERE p.company_id = c.company_id)
+UNION ALL
+SELECT 'floorplans', 'property_id', CAST(floorplan_id AS VARCHAR), property_id
+FROM floorplans c WHERE property_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM properties p WHERE p.property_id = c.property_id)
+UNION ALL
+SELECT 'apartment_units', 'property_id', CAST(unit_id AS VARCHAR), property_id
+FROM apartment_units c WHERE property_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM properties p WHERE p.property_id = c.property_id)
+UNION ALL
+SELECT 'apartment_units', 'floorplan_id', CAST(unit_id AS VARCHAR), floorplan_id
+FROM apartment_units c WHERE floorplan_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM floorplans p WHERE p.floorplan_id = c.floorplan_id)
+UNION ALL
+SELECT 'price_history', 'unit_id',
+       concat_ws('|', strftime(scraped_at, '%Y-%m-%d %H:%M:%S'), unit_id), unit_id
+FROM price_history c WHERE unit_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM apartment_units p WHERE p.unit_id = c.unit_id)
+"""
+
+REMOVE_COMPANIES_SQL = """
+SELECT property_id, CASE WHEN company_id = 9 THEN NULL ELSE company_id END AS company_id
+FROM properties
+"""
+
+COLLIDING_URLS_SQL = """
+SELECT rtrim(url, '/') AS url_key, count(*) AS n, min(property_id) AS min_property_id,
+       max(property_id) AS max_property_id
+FROM properties GROUP BY rtrim(url, '/') HAVING count(*) >= 2
+"""
+
+MERGE_SPLIT_UNITS_SQL = """
+WITH split AS (
+  SELECT unit_id, min(unit_id) OVER (PARTITION BY property_id, unit_number) AS survivor,
+         count(*) OVER (PARTITION BY property_id, unit_number) AS n
+  FROM apartment_units WHERE building_name IS NULL),
+moved AS (
+  SELECT p.scraped_at, CASE WHEN s.n > 1 THEN s.survivor ELSE p.unit_id END AS unit_id,
+         p.rent_usd, p.unit_id AS original_unit_id
+  FROM price_history p LEFT JOIN split s ON p.unit_id = s.unit_id)
+SELECT scraped_at, unit_id, arg_min(rent_usd, original_unit_id) AS rent_usd,
+       min(original_unit_id) AS original_unit_id
+FROM moved GROUP BY scraped_at, unit_id
+"""
+
+RAW_UNIT_DEDUP_SQL = """
+WITH ranked AS (
+  SELECT record_id, property_url, building_name, unit_number, scraped_at,
+         row_number() OVER (
+           PARTITION BY scraped_at, property_url, rent_usd, deposit_usd, admin_fee,
+                        application_fee, available_date, is_available, min_lease_term_months,
+                        building_name, floor_number, top_floor, floorplan_name, floorplan_id,
+                        num_bedrooms, num_bathrooms, square_footage, unit_number
+           ORDER BY fetched_at, record_id) AS rn
+  FROM unit_records)
+SELECT record_id,
+       count(*) OVER (PARTITION BY property_url, building_name, unit_number, scraped_at) > 1
+         AS is_conflict
+FROM ranked WHERE rn = 1
+"""
+
+LATE_UNIT_RECORDS_SQL = r"""
+WITH parsed AS (
+  SELECT record_id, fetched_at,
+         CASE WHEN regexp_matches(scraped_at, '^\d{4}-\d{2}-\d{2}')
+              THEN TRY_CAST(scraped_at AS TIMESTAMPTZ) END AS scraped
+  FROM unit_records)
+SELECT record_id, scraped AS scraped_at, fetched_at,
+       (epoch_us(fetched_at) - epoch_us(scraped)) // 1000000 AS delay_s
+FROM parsed WHERE epoch_us(fetched_at) - epoch_us(scraped) > 86400000000
+"""
