@@ -26,7 +26,7 @@ from __future__ import annotations
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, IntegerType, MapType, StringType, StructField,
                                StructType)
@@ -160,6 +160,27 @@ def build_nodes(html: str | None) -> list[dict] | None:
     return builder.nodes
 
 
+def spread_for_parse(pages: DataFrame, key: str = "snapshot_id") -> DataFrame:
+    """Pages hashed over the cluster's cores when the scan yields fewer tasks.
+
+    A page table stored in few large row groups reads as few partitions, and
+    the parse, the one Python step, would then run in those few tasks. With
+    fewer input partitions than the default parallelism the pages are hashed
+    by ``key`` into that many partitions first; a large table already reads
+    as many splits and passes through unchanged.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores, key)
+    return pages
+
+
+def with_nodes(pages: DataFrame, source: Column | None = None) -> DataFrame:
+    """Add the node array of ``source`` (default: body) and drop the body."""
+    src = F.col("body") if source is None else source
+    return spread_for_parse(pages).withColumn("nodes", parse_nodes(src)).drop("body")
+
+
 @F.pandas_udf(NODE_TYPE)
 def parse_nodes(bodies: pd.Series) -> pd.Series:
     """Arrow-batched parse of HTML bodies into node arrays."""

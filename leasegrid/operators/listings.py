@@ -131,8 +131,7 @@ def view_model_promos(models: DataFrame) -> DataFrame:
 
 def with_tree(df: DataFrame, source: Column | None = None) -> DataFrame:
     """Add the node array of ``source`` (default: body) and drop the body."""
-    src = F.col("body") if source is None else source
-    return df.withColumn("nodes", H.parse_nodes(src)).drop("body")
+    return H.with_nodes(df, source)
 
 
 def widget_promos(listings: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -54,7 +54,8 @@ STREET_LINE = (rf"^(\d+[A-Za-z]?)\s+(?:({DIRECTIONS})\.?\s+)?(.+?)(?:\s+({STREET
 
 
 def with_tree(df: DataFrame) -> DataFrame:
-    return df.withColumn("nodes", H.parse_nodes("body")).drop("body")
+    """Add the node array of the body and drop the body."""
+    return H.with_nodes(df)
 
 
 def template_engine(url: Column, nodes: Column, domains: dict | None = None,
@@ -145,9 +146,11 @@ def footer_lines(pages: DataFrame) -> DataFrame:
         H.has_class("dmRespCol"), H.nth_child(2),
         H.parent_matches(n, H.all_of(H.has_class("dmRespColsWrapper"),
                                      H.has_ancestor(n, H.has_class("dmFooterResp")))))
-    columns = F.transform(H.select(n, col_pred), lambda c: c.pre)
-    raw = H.texts(F.filter(n, lambda t: (t.tag == H.TEXT)
-                           & F.exists(t.anc, lambda a: F.array_contains(columns, a))))
+    columns = H.select(n, col_pred)
+    # Texts of each matching column's subtree slice, in document order; a
+    # column nested in another repeats texts already seen, which the
+    # first-occurrence dedup below drops.
+    raw = F.flatten(F.transform(columns, lambda c: H.texts(H.subtree(n, c))))
     cleaned = F.filter(F.transform(nfkd_all(raw), lambda x: strip_ws(x)), lambda x: x != "")
     return pages.withColumn("footer", F.when(F.size(columns) > 0, F.array_distinct(cleaned)))
 
