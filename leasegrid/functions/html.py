@@ -181,12 +181,18 @@ def with_nodes(pages: DataFrame, source: Column | None = None) -> DataFrame:
     return spread_for_parse(pages).withColumn("nodes", parse_nodes(src)).drop("body")
 
 
-@F.pandas_udf(NODE_TYPE)
-def parse_nodes(bodies: pd.Series) -> pd.Series:
+def _parse_batch(bodies: pd.Series) -> pd.Series:
     """Arrow-batched parse of HTML bodies into node arrays."""
     return bodies.map(build_nodes)
 
 
+# Marked non-deterministic so Catalyst keeps the parse where it is written:
+# a filter on its output is then not pushed below the spreading shuffle
+# (which would pull the parse back into the few scan tasks), and the parse
+# is never duplicated into several projections.
+parse_nodes = F.pandas_udf(_parse_batch, NODE_TYPE).asNondeterministic()
+
+
 # Node predicates ---------------------------------------------------------
 
 def node_at(nodes: Column, index: Column) -> Column:

@@ -78,7 +78,10 @@ def crawl_widget_listings(spark: SparkSession, root: str) -> DataFrame:
     wh.commit("extract-00000000", {"widget_promos": promos,
                                    "widget_promo_rejects": promo_rejects,
                                    "widget_unit_rejects": rejects})
-    load_id = unit_load.load_unit_records(wh, _as_raw_records(items))
+    # The load reads its batch several times; checkpointing runs the page
+    # extraction and the as-of link once.
+    raw = _as_raw_records(items).checkpoint(eager=True)
+    load_id = unit_load.load_unit_records(wh, raw)
     return wh.written("unit_load_accepted", load_id, unit_load.ACCEPTED_DDL)
 
 
@@ -98,7 +101,8 @@ def run_view_model_crawl(spark: SparkSession, root: str, job: str = "crestmark",
     raw = _as_raw_records(good.withColumn(
         "record_id", F.col("snapshot_id") * 1000000 + F.col("plan_pos") * 1000 + F.col("unit_pos"))
         .withColumn("fetched_at", F.col("scraped_at"))
-        .withColumn("available_date", F.date_format("available_date", "yyyy-MM-dd")))
+        .withColumn("available_date", F.date_format("available_date", "yyyy-MM-dd"))
+    ).checkpoint(eager=True)
     feed.write_feed(raw.drop("fetched_at"), f"{work}/feed", job, run_time)
     wh = Warehouse(spark, root, f"{work}/tables")
     wh.commit("extract-00000000", {"view_model_rejects": rejects, "view_model_promos": promos,

@@ -103,8 +103,11 @@ def index_property_pages(spark: SparkSession, root: str,
     Returns the properties table after the load.
     """
     items = P.property_items(_fields(spark, root), company_name)
+    # The load reads its batch several times (load time, ids, table and
+    # rejects writes); checkpointing runs the page extraction once.
+    rows = _record_rows(items).checkpoint(eager=True)
     wh = Warehouse(spark, root, new_work_dir(spark, "index-property-pages"))
-    property_load.load_property_records(wh, _record_rows(items))
+    property_load.load_property_records(wh, rows)
     return wh.table("properties")
 
 
@@ -120,7 +123,7 @@ def load_location_cards(spark: SparkSession, root: str,
     """Upsert the location-card records into properties; returns the table after the load."""
     records, rejects = P.location_cards(_kind(spark, root, "location"))
     wh = Warehouse(spark, root, new_work_dir(spark, "index-location-cards"))
-    rows = _record_rows(records.withColumn("company_name", F.lit(company_name)))
+    rows = _record_rows(records.withColumn("company_name", F.lit(company_name))).checkpoint(eager=True)
     load_id = property_load.load_property_records(wh, rows)
     wh.commit(f"{load_id}-cards", {"location_card_rejects": rejects})
     return wh.table("properties")
