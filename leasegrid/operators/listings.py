@@ -257,10 +257,16 @@ def _label_span(label: str):
     return lambda d: (d.tag == "span") & F.coalesce(H.first_own_text(d).contains(label), F.lit(False))
 
 
+def _matrix_span(d: Column) -> Column:
+    return (d.tag == "span") & F.coalesce(
+        H.attr(d, "class").contains("term_plan_matrix_wrapper"), F.lit(False))
+
+
 def labelled_value(n: Column, row: Column, labels: list[str]) -> Column:
     """Value of the first label found in the row's cells (see module docs).
 
-    Every search runs over the row's own subtree only.
+    Every search runs over the subtree slice of the row or of one cell, so
+    the work per row grows with the row's size only.
     """
     inner = H.subtree(n, row)
     values = []
@@ -269,15 +275,13 @@ def labelled_value(n: Column, row: Column, labels: list[str]) -> Column:
         cell_ids = F.array_distinct(F.transform(spans, lambda s: s.parent))
         cells = F.filter(F.transform(cell_ids, lambda i: H.node_at(n, i)), lambda c: c.tag == "td")
         direct = F.flatten(F.transform(cells, lambda c: F.filter(c.own_texts, lambda t: strip_ws(t) != "")))
-        pres = F.transform(cells, lambda c: c.pre)
-        matrix = F.flatten(F.transform(
-            F.filter(inner, lambda d: (d.tag == "span")
-                     & F.coalesce(H.attr(d, "class").contains("term_plan_matrix_wrapper"), F.lit(False))
-                     & F.exists(d.anc, lambda a: F.array_contains(pres, a))),
-            lambda s: s.own_texts))
-        nested = H.first(H.texts(F.filter(inner, lambda t: (t.tag == H.TEXT) & F.exists(
-            t.anc, lambda a: F.array_contains(pres, H.node_at(n, a).parent)
-            & (H.node_at(n, a).tag != "span")))))
+        matrix = F.flatten(F.transform(cells, lambda c: F.flatten(F.transform(
+            F.filter(H.subtree(n, c), _matrix_span), lambda m: m.own_texts))))
+        # First text under a non-span element child of a cell.
+        nested = H.first(F.flatten(F.transform(cells, lambda c: F.flatten(F.transform(
+            F.filter(H.subtree(n, c), lambda d: (d.parent == c.pre) & (d.tag != H.TEXT)
+                     & (d.tag != "span")),
+            lambda ch: H.texts(H.subtree(n, ch)))))))
         value = (F.when(F.size(cells) == 0, F.lit(None).cast("string"))
                  .when(F.size(direct) > 0, _clean_value(F.array_join(direct, " ")))
                  .when(F.size(matrix) > 0, _clean_value(F.array_join(matrix, " ")))

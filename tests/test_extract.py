@@ -227,3 +227,20 @@ def test_listing_url_per_template(spark):
     assert got == ["https://a.example/apartments/oak/floor-plans/",
                    "https://b.example/communities/the-elm-floor-plans/",
                    "https://c.example/x/floor-plans/"]
+
+
+def test_unit_row_value_fallbacks(spark):
+    row = ('<tr class="unitlisting">'
+           '<td><span>Unit Number</span><b> </b><div><i>B-12</i></div></td>'
+           '<td><span>Starting At</span><span class="term_plan_matrix_wrapper">$1,300</span></td>'
+           '<td><span>Deposit</span><span class="term_plan_matrix_wrapper">$2,0</span>'
+           '<span class="term_plan_matrix_wrapper">50</span></td>'
+           '<td><span>Availability</span></td>'
+           '</tr>')
+    body = json.dumps({"str": f"<table>{row}</table>"})
+    df = snapshots(spark, [{"kind": "unit_list", "floorplan_id": "fp1", "body": body}])
+    r = L.unit_rows(df).first()
+    # The value is the first text of a non-span child; that text is blank
+    # here (the <b>), and a blank value is null.
+    assert r.unit_number is None
+    assert (r.rent_usd, r.deposit_usd, r.availability) == ("1300", "20 50", None)
