@@ -200,7 +200,8 @@ WITH checked AS (
 SELECT record_id, reason IS NULL AS ok, reason FROM checked
 """
 
-CONFORM_UNIT_RECORDS_SQL = r"""
+# Typed unit records with the first failing rule, shared by the unit-record SQL below.
+UNIT_RECORD_CHECKS_SQL = r"""
 WITH typed AS (
   SELECT *,
     CASE WHEN regexp_matches(scraped_at, '^\d{4}-\d{2}-\d{2}')
@@ -241,8 +242,70 @@ checked AS (
     WHEN length(building_name) > 20 THEN 'building_name'
   END AS reason
   FROM typed)
+"""
+
+CONFORM_UNIT_RECORDS_SQL = UNIT_RECORD_CHECKS_SQL + """
 SELECT record_id, reason IS NULL AS ok, reason, rent AS rent_usd, deposit AS deposit_usd,
        beds AS num_bedrooms, baths AS num_bathrooms, lease AS min_lease_term_months,
        avail AS is_available, adate AS available_date
 FROM checked
 """
+
+
+ACCEPTED_UNIT_RECORDS_SQL = UNIT_RECORD_CHECKS_SQL + """,
+attached AS (
+  SELECT c.*, p.property_id
+  FROM checked c
+  JOIN (SELECT url, min(property_id) AS property_id FROM properties GROUP BY url) p
+    ON c.property_url = p.url
+  WHERE c.reason IS NULL),
+resolved AS (
+  SELECT a.*, u.unit_id
+  FROM attached a
+  LEFT JOIN (SELECT property_id, building_name, unit_number, min(unit_id) AS unit_id
+             FROM apartment_units GROUP BY property_id, building_name, unit_number) u
+    ON a.property_id = u.property_id AND a.building_name IS NOT DISTINCT FROM u.building_name
+   AND a.unit_number = u.unit_number),
+fresh AS (
+  SELECT * FROM resolved r
+  WHERE NOT EXISTS (SELECT 1 FROM price_history h
+                    WHERE h.unit_id = r.unit_id AND h.scraped_at = r.ts)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ts, property_id, building_name, unit_number
+                               ORDER BY fetched_at, record_id) AS rn
+  FROM fresh)
+SELECT record_id, property_id, building_name, unit_number, ts AS scraped_at, rent AS rent_usd,
+       deposit AS deposit_usd, lease AS min_lease_term_months, avail AS is_available,
+       adate AS available_date
+FROM ranked WHERE rn = 1
+"""
+
+# The unit load's accepted records: every rule passed, exact property url,
+# and a price key neither stored nor taken by an earlier record of the batch.
+LOAD_UNIT_RECORDS_SQL = ACCEPTED_UNIT_RECORDS_SQL
+
+APPEND_PRICES_SQL = (
+    "SELECT record_id, scraped_at, property_id, building_name, unit_number, rent_usd FROM ("
+    + ACCEPTED_UNIT_RECORDS_SQL + ")"
+)
+
+GET_OR_CREATE_FLOORPLANS_SQL = UNIT_RECORD_CHECKS_SQL + """,
+attached AS (
+  SELECT c.*, p.property_id
+  FROM checked c
+  JOIN (SELECT url, min(property_id) AS property_id FROM properties GROUP BY url) p
+    ON c.property_url = p.url
+  WHERE c.reason IS NULL),
+ranked AS (
+  SELECT property_id, floorplan_name AS plan_name, beds, baths, sqft,
+         row_number() OVER (PARTITION BY property_id, floorplan_name
+                            ORDER BY fetched_at, record_id) AS rn
+  FROM attached)
+SELECT property_id, plan_name, bedrooms, bathrooms, square_footage, false AS is_new
+FROM floorplans
+UNION ALL
+SELECT r.property_id, r.plan_name, r.beds, r.baths, r.sqft, true
+FROM ranked r
+WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM floorplans f
+                             WHERE f.property_id = r.property_id AND f.plan_name = r.plan_name)
+"""
