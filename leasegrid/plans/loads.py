@@ -221,7 +221,11 @@ WITH typed AS (
          WHEN lower(regexp_replace(is_available, '^\s+|\s+$', '', 'g')) IN ('false', 'f', '0', 'no')
            THEN false END AS avail,
     CASE WHEN regexp_matches(available_date, '^\d{4}-\d{2}-\d{2}$')
-         THEN TRY_CAST(available_date AS DATE) END AS adate
+         THEN TRY_CAST(available_date AS DATE) END AS adate,
+    CASE WHEN lower(regexp_replace(top_floor, '^\s+|\s+$', '', 'g')) IN ('true', 't', '1', 'yes')
+           THEN true
+         WHEN lower(regexp_replace(top_floor, '^\s+|\s+$', '', 'g')) IN ('false', 'f', '0', 'no')
+           THEN false END AS top
   FROM unit_records),
 checked AS (
   SELECT *, CASE
@@ -252,7 +256,9 @@ FROM checked
 """
 
 
-ACCEPTED_UNIT_RECORDS_SQL = UNIT_RECORD_CHECKS_SQL + """,
+# Steps of the unit load: attach the property, resolve stored units (lowest
+# id, null buildings equal), drop stored price keys, rank within the batch.
+UNIT_LOAD_STEPS_SQL = UNIT_RECORD_CHECKS_SQL + """,
 attached AS (
   SELECT c.*, p.property_id
   FROM checked c
@@ -273,11 +279,14 @@ fresh AS (
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY ts, property_id, building_name, unit_number
                                ORDER BY fetched_at, record_id) AS rn
-  FROM fresh)
+  FROM fresh),
+accepted AS (SELECT * FROM ranked WHERE rn = 1)"""
+
+ACCEPTED_UNIT_RECORDS_SQL = UNIT_LOAD_STEPS_SQL + """
 SELECT record_id, property_id, building_name, unit_number, ts AS scraped_at, rent AS rent_usd,
        deposit AS deposit_usd, lease AS min_lease_term_months, avail AS is_available,
        adate AS available_date
-FROM ranked WHERE rn = 1
+FROM accepted
 """
 
 # The unit load's accepted records: every rule passed, exact property url,
@@ -309,3 +318,68 @@ FROM ranked r
 WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM floorplans f
                              WHERE f.property_id = r.property_id AND f.plan_name = r.plan_name)
 """
+
+# Conformed unit records with an exactly matching property, shared below.
+ATTACHED_UNIT_RECORDS_SQL = UNIT_RECORD_CHECKS_SQL + """,
+attached AS (
+  SELECT c.*, p.property_id
+  FROM checked c
+  JOIN (SELECT url, min(property_id) AS property_id FROM properties GROUP BY url) p
+    ON c.property_url = p.url
+  WHERE c.reason IS NULL),
+stored_units AS (
+  SELECT property_id, building_name, unit_number, min(unit_id) AS unit_id
+  FROM apartment_units GROUP BY property_id, building_name, unit_number),
+first_of_new_units AS (
+  SELECT * FROM (
+    SELECT a.*, row_number() OVER (PARTITION BY a.property_id, a.building_name, a.unit_number
+                                   ORDER BY a.fetched_at, a.record_id) AS rn
+    FROM attached a
+    WHERE NOT EXISTS (SELECT 1 FROM stored_units s
+                      WHERE s.property_id = a.property_id
+                        AND s.building_name IS NOT DISTINCT FROM a.building_name
+                        AND s.unit_number = a.unit_number))
+  WHERE rn = 1)"""
+
+GET_OR_CREATE_UNITS_SQL = ATTACHED_UNIT_RECORDS_SQL + """
+SELECT s.property_id, s.building_name, s.unit_number, f.plan_name, u.floor_number,
+       u.is_on_top_floor, false AS is_new
+FROM stored_units s
+JOIN apartment_units u ON u.unit_id = s.unit_id
+LEFT JOIN floorplans f ON f.floorplan_id = u.floorplan_id
+UNION ALL
+SELECT property_id, building_name, unit_number, floorplan_name, floor, top, true
+FROM first_of_new_units
+"""
+
+ASSIGN_IDS_SQL = ATTACHED_UNIT_RECORDS_SQL + """
+SELECT property_id, building_name, unit_number,
+       (SELECT max(unit_id) FROM apartment_units)
+         + row_number() OVER (ORDER BY fetched_at, record_id) AS unit_id
+FROM first_of_new_units
+"""
+
+LOAD_REPORT_SQL = UNIT_LOAD_STEPS_SQL + """
+SELECT 'read' AS metric, NULL AS reason, count(*) AS n FROM unit_records
+UNION ALL
+SELECT 'accepted', NULL, count(*) FROM accepted
+UNION ALL
+SELECT 'rejected', reason, count(*) FROM checked WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL
+SELECT 'rejected', 'unknown_property', count(*) FROM checked c
+WHERE reason IS NULL AND NOT EXISTS (SELECT 1 FROM properties p WHERE p.url = c.property_url)
+HAVING count(*) > 0
+UNION ALL
+SELECT 'rejected', 'duplicate_price', (SELECT count(*) FROM attached) - count(*) FROM accepted
+HAVING (SELECT count(*) FROM attached) > count(*)
+UNION ALL
+SELECT 'new_floorplans', NULL, count(*) FROM (
+  SELECT DISTINCT property_id, floorplan_name FROM accepted a
+  WHERE NOT EXISTS (SELECT 1 FROM floorplans f
+                    WHERE f.property_id = a.property_id AND f.plan_name = a.floorplan_name))
+UNION ALL
+SELECT 'new_units', NULL, count(*) FROM (
+  SELECT DISTINCT property_id, building_name, unit_number FROM accepted WHERE unit_id IS NULL)
+UNION ALL
+SELECT 'new_prices', NULL, count(*) FROM accepted
+"""
