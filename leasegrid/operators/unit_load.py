@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leasegrid.functions.numbers import iso_timestamp
 from leasegrid.operators.conform import conform_unit_records, with_defaults
 from leasegrid.operators.ids import assign_ids, max_id
 from leasegrid.operators.lookup import attach_property
@@ -77,17 +78,21 @@ def resolve_units(rows: DataFrame, units: DataFrame, null_building: str = "same"
             .withColumn("_solo", _solo(null_building)))
 
 
-def dedupe_prices(rows: DataFrame, prices: DataFrame) -> tuple[DataFrame, DataFrame]:
+def dedupe_prices(rows: DataFrame, prices: DataFrame,
+                  scrape_range: tuple | None = None) -> tuple[DataFrame, DataFrame]:
     """Keep records whose price key is new: not stored, and first in the batch.
 
     ``rows`` carry ``unit_id`` of existing units (null for new ones). The
     stored history is read only in the batch's scrape-time range (a pushed
-    scan filter) and only its two key columns.
+    scan filter) and only its two key columns. ``scrape_range`` is that
+    (earliest, latest) pair when the caller knows it already; any range that
+    covers the rows is correct.
     """
-    lo_hi = rows.agg(F.min("scraped_at"), F.max("scraped_at")).first()
+    if scrape_range is None:
+        scrape_range = tuple(rows.agg(F.min("scraped_at"), F.max("scraped_at")).first())
     stored = prices.select("scraped_at", "unit_id")
-    if lo_hi[0] is not None:
-        stored = stored.filter(F.col("scraped_at").between(lo_hi[0], lo_hi[1]))
+    if scrape_range[0] is not None:
+        stored = stored.filter(F.col("scraped_at").between(*scrape_range))
     known = rows.filter(F.col("unit_id").isNotNull())
     clash = known.join(stored, ["scraped_at", "unit_id"], "left_semi").select("record_id")
     fresh = rows.join(clash, "record_id", "left_anti")
@@ -151,15 +156,20 @@ def plan_unit_load(records: DataFrame, properties: DataFrame, floorplans: DataFr
     ranking) should neither run four times nor be recomputed after an
     executor loss.
     """
+    # One pass over the raw batch: its scrape-time range, which bounds the
+    # stored history read for the price-key check, and its latest fetch time.
+    lo, hi, latest = records.agg(
+        F.min(iso_timestamp(F.col("scraped_at"))), F.max(iso_timestamp(F.col("scraped_at"))),
+        F.max("fetched_at")).first()
+    if batch_time is None:
+        batch_time = latest
+
     screened, rejects = screen_records(records, properties, normalize_url)
     resolved = resolve_units(screened, units, null_building)
-    accepted, dup = dedupe_prices(resolved, prices)
+    accepted, dup = dedupe_prices(resolved, prices, (lo, hi))
     accepted = accepted.checkpoint(eager=True)
     rejects = rejects.unionByName(dup)
 
-    if batch_time is None:
-        batch_time = records.agg(F.max("fetched_at")).first()[0]
-
     plans = new_floorplans(accepted, floorplans)
     plans = assign_ids(plans, max_id(floorplans, "floorplan_id"),
                        ["first_fetched_at", "first_record_id"], "floorplan_id")
