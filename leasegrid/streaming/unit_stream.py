@@ -4,8 +4,9 @@ The stream reads the landing folder with the fixed record schema and hands
 each micro-batch to the batch unit load (``operators.unit_load``) with the
 load id ``stream-<epoch>``. A micro-batch becomes visible all at once when
 its commit marker is written; a replayed epoch that already committed is
-skipped, and one that died before committing rewrites its own folders. So a
-restart from the checkpoint neither loses nor doubles records.
+skipped, and one that died before committing writes a fresh attempt
+beside the invisible one. So a restart from the checkpoint neither loses
+nor doubles records.
 
 Landing files must arrive in record arrival order (each file one slice of
 arrival time): micro-batches then see records in the order the batch load

@@ -94,3 +94,18 @@ def test_property_upsert_keys_and_ids(spark, sf001):
     new = after.join(stored.select("property_id"), "property_id", "left_anti")
     assert new.filter(F.col("property_id") <= stored_max).count() == 0
     assert new.filter(F.col("updated_source") != "scrape").count() == 0
+
+
+def test_uncommitted_attempt_stays_invisible(spark, sf001):
+    wh = Warehouse(spark, sf001, new_work_dir(spark, "test-attempts"))
+    before = wh.table("floorplans").count()
+    rows = read_table(spark, sf001, "floorplans").limit(3)
+    # An attempt that wrote its rows and died before its commit marker.
+    rows.write.parquet(f"{wh.root}/floorplans/load_id=00000000/attempt=dead")
+    assert not wh.is_committed("00000000")
+    assert wh.table("floorplans").count() == before
+    wh.commit("00000000", {"floorplans": rows})
+    assert wh.table("floorplans").count() == before + 3
+    # A committed load id is not written again.
+    wh.commit("00000000", {"floorplans": rows})
+    assert wh.table("floorplans").count() == before + 3
