@@ -376,7 +376,7 @@ def extraction_counts(fp_lists: DataFrame, unit_lists: DataFrame) -> DataFrame:
     plans = with_tree(fp_lists).select(
         "snapshot_id", F.lit("property").alias("level"), "start_url",
         F.lit(None).cast("string").alias("floorplan_id"),
-        F.size(H.select(n, card_pred)).cast("long").alias("count"))
+        F.coalesce(F.size(H.select(n, card_pred)), F.lit(0)).cast("long").alias("count"))
     rows = with_tree(unit_lists, F.get_json_object("body", "$.str")).select(
         "snapshot_id", F.lit("floorplan").alias("level"), "start_url", "floorplan_id",
         F.coalesce(F.size(H.select(n, H.all_of(H.tag_is("tr"), H.has_class("unitlisting")))),
