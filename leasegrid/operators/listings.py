@@ -103,13 +103,13 @@ def view_model_units(models: DataFrame) -> DataFrame:
         ms_date_valid(u.earliestMoveInDate).alias("date_ok"),
         u.earliestMoveInDate.alias("raw_available_date"),
         u.isAvailable.alias("is_available"),
-        u.leaseTerm.cast("int").alias("min_lease_term_months"),
+        u.leaseTerm.try_cast("int").alias("min_lease_term_months"),
         F.when(u.building != "N/A", u.building).alias("building_name"),
-        u.floorNumber.cast("int").alias("floor_number"),
+        u.floorNumber.try_cast("int").alias("floor_number"),
         u.IsOnTopFloor.alias("top_floor"),
         u.floorplanName.alias("floorplan_name"), u.floorplanId.alias("floorplan_id"),
         u.bedrooms.alias("num_bedrooms"), u.bathrooms.alias("num_bathrooms"),
-        u.sqFt.cast("int").alias("square_footage"),
+        u.sqFt.try_cast("int").alias("square_footage"),
         u.marketingName.alias("unit_number"),
     )
 

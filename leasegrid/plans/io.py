@@ -109,3 +109,14 @@ FROM resource_requests r
 WHERE NOT EXISTS (SELECT 1 FROM types WHERE lower(r.resource_type) = types.t)
   AND NOT EXISTS (SELECT 1 FROM patterns WHERE lower(r.url) LIKE patterns.p ESCAPE '\')
 """
+
+ARCHIVE_PAGES_SQL = r"""
+WITH parsed AS (
+  SELECT snapshot_id, fetched_at, body,
+         CAST(try_strptime(regexp_replace(date_header, '^[A-Za-z]+, ', ''),
+                           '%d %b %Y %H:%M:%S GMT') AS TIMESTAMPTZ) AS sent_at
+  FROM page_snapshots)
+SELECT snapshot_id, 'listings' AS job, coalesce(sent_at, fetched_at) AS archived_at,
+       sent_at IS NULL AS used_fallback, length(body) AS body_length
+FROM parsed
+"""
