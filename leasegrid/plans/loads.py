@@ -184,9 +184,10 @@ SELECT record_id, t AS created_at, t AS updated_at, 'manual' AS updated_source
 FROM property_records, (SELECT max(fetched_at) AS t FROM property_records)
 """
 
-CONFORM_PROPERTY_RECORDS_SQL = """
+# Property records with the first failing rule, shared by the property-record SQL below.
+PROPERTY_RECORD_CHECKS_SQL = """
 WITH checked AS (
-  SELECT record_id, CASE
+  SELECT *, CASE
     WHEN company_name IS NULL OR company_name = '' THEN 'company_name'
     WHEN property_name IS NULL OR property_name = '' OR length(property_name) > 255 THEN 'property_name'
     WHEN url IS NULL OR url = '' THEN 'url'
@@ -196,7 +197,9 @@ WITH checked AS (
       THEN 'template_engine'
     WHEN length(postal_code) > 10 THEN 'postal_code'
   END AS reason
-  FROM property_records)
+  FROM property_records)"""
+
+CONFORM_PROPERTY_RECORDS_SQL = PROPERTY_RECORD_CHECKS_SQL + """
 SELECT record_id, reason IS NULL AS ok, reason FROM checked
 """
 
@@ -383,3 +386,40 @@ SELECT 'new_units', NULL, count(*) FROM (
 UNION ALL
 SELECT 'new_prices', NULL, count(*) FROM accepted
 """
+
+# The properties table after the upsert: per url key (trailing '/' removed) the
+# last accepted record sets the fields and the first one the company.
+LOAD_PROPERTY_RECORDS_SQL = PROPERTY_RECORD_CHECKS_SQL + """,
+accepted AS (
+  SELECT c.*, m.company_id, rtrim(c.url, '/') AS url_key
+  FROM checked c
+  JOIN (SELECT name, min(company_id) AS company_id FROM management_companies GROUP BY name) m
+    ON c.company_name = m.name
+  WHERE c.reason IS NULL),
+ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY url_key ORDER BY fetched_at DESC, record_id DESC)
+           AS last_rn,
+         row_number() OVER (PARTITION BY url_key ORDER BY fetched_at, record_id) AS first_rn
+  FROM accepted),
+last_rec AS (SELECT * FROM ranked WHERE last_rn = 1),
+first_rec AS (SELECT url_key, company_id, fetched_at, record_id FROM ranked WHERE first_rn = 1)
+SELECT s.property_id, s.url,
+       CASE WHEN l.url_key IS NULL THEN s.property_name ELSE l.property_name END AS property_name,
+       CASE WHEN l.url_key IS NULL THEN s.address ELSE l.address END AS address,
+       CASE WHEN l.url_key IS NULL THEN s.city ELSE l.city END AS city,
+       CASE WHEN l.url_key IS NULL THEN s.state ELSE l.state END AS state,
+       CASE WHEN l.url_key IS NULL THEN s.postal_code ELSE l.postal_code END AS postal_code,
+       CASE WHEN l.url_key IS NULL THEN s.template_engine ELSE l.template_engine END
+         AS template_engine,
+       s.company_id,
+       CASE WHEN l.url_key IS NULL THEN s.updated_source ELSE 'scrape' END AS updated_source
+FROM properties s LEFT JOIN last_rec l ON s.url = l.url_key
+UNION ALL
+SELECT (SELECT max(property_id) FROM properties)
+         + row_number() OVER (ORDER BY f.fetched_at, f.record_id),
+       l.url_key, l.property_name, l.address, l.city, l.state, l.postal_code, l.template_engine,
+       f.company_id, 'scrape'
+FROM last_rec l JOIN first_rec f ON f.url_key = l.url_key
+WHERE NOT EXISTS (SELECT 1 FROM properties s WHERE s.url = l.url_key)
+"""
