@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from leasegrid.sources.tables import read_snapshots, read_table
 
 FEED_RUN_TIME = dt.datetime(2026, 7, 4, 0, 0, 0)
 
+log = logging.getLogger(__name__)
+
 
 def read_snapshots_by_kind(spark: SparkSession, root: str, kind: str = "unit_list") -> DataFrame:
     """Page snapshots of one kind with the fixed snapshot schema."""
@@ -56,7 +59,10 @@ def write_item_feed(spark: SparkSession, root: str, job: str = "listings",
                              new_work_dir(spark, "feed"), job, run_time)
     if folder is None:
         return spark.createDataFrame([], _unit_feed_schema()).select(*FEED_COLUMNS)
-    good, _ = feed.split_corrupt(feed.read_feed(spark, folder, _unit_feed_schema()))
+    good, corrupt = feed.split_corrupt(feed.read_feed(spark, folder, _unit_feed_schema()))
+    n_corrupt = corrupt.count()
+    if n_corrupt:
+        log.warning("%d feed lines are not JSON objects", n_corrupt)
     return good.select(*FEED_COLUMNS)
 
 

@@ -9,6 +9,7 @@ from leasegrid.operators import conform, lookup, property_load, unit_load
 from leasegrid.operators.ids import assign_ids as assign_ids_op
 from leasegrid.operators.ids import max_id
 from leasegrid.session import ensure_utc, new_work_dir
+from leasegrid.sources.rejects import write_rejects
 from leasegrid.sources.tables import read_table
 from leasegrid.sources.warehouse import Warehouse
 
@@ -21,6 +22,8 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
 def conform_unit_records(spark: SparkSession, root: str) -> DataFrame:
     """Raw unit records cast to stored types; failing records carry their first failing column."""
     c = conform.conform_unit_records(_read(spark, root, "unit_records"))
+    write_rejects(spark, c.filter(~F.col("ok")).select("record_id", "reason"),
+                  "conform-unit-records")
     return c.select("record_id", "ok", "reason", "rent_usd", "deposit_usd", "num_bedrooms",
                     "num_bathrooms", "min_lease_term_months", "is_available", "available_date")
 
@@ -28,6 +31,8 @@ def conform_unit_records(spark: SparkSession, root: str) -> DataFrame:
 def conform_property_records(spark: SparkSession, root: str) -> DataFrame:
     """Raw property records checked against the properties table rules."""
     c = conform.conform_property_records(_read(spark, root, "property_records"))
+    write_rejects(spark, c.filter(~F.col("ok")).select("record_id", "reason"),
+                  "conform-property-records")
     return c.select("record_id", "ok", "reason")
 
 
@@ -47,15 +52,17 @@ def crawl_targets(spark: SparkSession, root: str, company_id: int = 1) -> DataFr
 
 def attach_company(spark: SparkSession, root: str) -> DataFrame:
     """Company id of each property record by exact company name."""
-    matched, _ = lookup.attach_company(_read(spark, root, "property_records"),
-                                       _read(spark, root, "management_companies"))
+    matched, rejects = lookup.attach_company(_read(spark, root, "property_records"),
+                                             _read(spark, root, "management_companies"))
+    write_rejects(spark, rejects.select("record_id", "reason"), "attach-company")
     return matched.select("record_id", "company_id")
 
 
 def attach_property(spark: SparkSession, root: str, normalize: bool = False) -> DataFrame:
     """Property id of each unit record by exact url."""
-    matched, _ = lookup.attach_property(_read(spark, root, "unit_records"),
-                                        _read(spark, root, "properties"), normalize)
+    matched, rejects = lookup.attach_property(_read(spark, root, "unit_records"),
+                                              _read(spark, root, "properties"), normalize)
+    write_rejects(spark, rejects.select("record_id", "reason"), "attach-property")
     return matched.select("record_id", "property_id")
 
 
@@ -90,9 +97,16 @@ def append_prices(spark: SparkSession, root: str) -> DataFrame:
     """Rent observations appended by a load: first per (scrape time, unit), none stored before."""
     rows = unit_load.resolve_units(_screened_units(spark, root),
                                    _read(spark, root, "apartment_units"))
-    accepted, _ = unit_load.dedupe_prices(rows, _read(spark, root, "price_history"))
-    return accepted.select("record_id", "scraped_at", "property_id", "building_name",
-                           "unit_number", "rent_usd")
+    accepted, rejects = unit_load.dedupe_prices(rows, _read(spark, root, "price_history"))
+    appended = accepted.select("record_id", "scraped_at", "property_id", "building_name",
+                               "unit_number", "rent_usd")
+    # The appended rows and the duplicate-key rejects become visible together;
+    # stored history rows are never rewritten.
+    wh = _warehouse(spark, root, "append-prices")
+    wh.commit("00000000", {"appended_prices": appended, "price_rejects": rejects})
+    return wh.written("appended_prices", "00000000",
+                      "record_id BIGINT, scraped_at TIMESTAMP, property_id BIGINT, "
+                      "building_name STRING, unit_number STRING, rent_usd DECIMAL(8,2)")
 
 
 def assign_ids(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leasegrid.operators import integrity, records
+from leasegrid.schemas import TABLE_DDL
 from leasegrid.session import ensure_utc, new_work_dir
 from leasegrid.sources.tables import read_table
 from leasegrid.sources.warehouse import Warehouse
@@ -52,6 +53,14 @@ def merge_split_units(spark: SparkSession, root: str) -> DataFrame:
     units, prices = integrity.merge_split_units(t["apartment_units"], t["price_history"])
     wh = Warehouse(spark, root, new_work_dir(spark, "merge-split-units"))
     wh.commit("00000000", {"apartment_units_merged": units, "price_history_merged": prices})
+    after = {
+        "apartment_units": wh.written("apartment_units_merged", "00000000",
+                                      TABLE_DDL["apartment_units"]),
+        "price_history": wh.written("price_history_merged", "00000000",
+                                    TABLE_DDL["price_history"]),
+    }
+    if not integrity.audit_unique(after).isEmpty():
+        raise RuntimeError("duplicate keys after merging split units")
     return wh.written("price_history_merged", "00000000",
                       "scraped_at TIMESTAMP, unit_id BIGINT, rent_usd DECIMAL(8,2), "
                       "deposit_usd DECIMAL(8,2), min_lease_term_months SMALLINT, "

@@ -9,6 +9,7 @@ from leasegrid.functions import html as H
 from leasegrid.operators import property_load
 from leasegrid.operators import property_pages as P
 from leasegrid.session import ensure_utc, new_work_dir
+from leasegrid.sources.rejects import write_rejects
 from leasegrid.sources.tables import read_snapshots, read_table
 from leasegrid.sources.warehouse import Warehouse
 
@@ -69,7 +70,11 @@ def tag_addresses(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_address(spark: SparkSession, root: str) -> DataFrame:
     """JSON-LD address, or all four parts from the footer when any is missing."""
-    merged = P.merge_address(_fields(spark, root))
+    merged = P.merge_address(_fields(spark, root)).select(
+        "snapshot_id", "address", "city", "state", "postal_code", "from_footer",
+        "address_ok").checkpoint(eager=True)
+    write_rejects(spark, merged.filter(~F.col("address_ok")).select(
+        "snapshot_id", F.lit("incomplete_address").alias("reason")), "merge-address")
     return merged.filter("address_ok").select("snapshot_id", "address", "city", "state",
                                               "postal_code", "from_footer")
 
@@ -114,7 +119,12 @@ def index_property_pages(spark: SparkSession, root: str,
 def index_location_cards(spark: SparkSession, root: str,
                          company_name: str = LOCATION_PAGE_COMPANY) -> DataFrame:
     """Property records of the community cards on company location pages."""
-    records, _ = P.location_cards(_kind(spark, root, "location"))
+    records, rejects = P.location_cards(_kind(spark, root, "location"))
+    records = records.checkpoint(eager=True)
+    wh = Warehouse(spark, root, new_work_dir(spark, "index-location-cards"))
+    rows = _record_rows(records.withColumn("company_name", F.lit(company_name)))
+    load_id = property_load.load_property_records(wh, rows)
+    wh.commit(f"{load_id}-cards", {"location_card_rejects": rejects})
     return records.drop("fetched_at")
 
 
