@@ -39,13 +39,15 @@ def url_key(c):
     return F.regexp_replace(c, "/+$", "")
 
 
-def attach_property(records: DataFrame, properties: DataFrame,
-                    normalize: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Property id by exact url (``normalize`` compares with trailing '/' removed).
-
-    Records with a null or empty url and urls of no stored property go to
-    rejects. A hot property url is handled by AQE's skew-join split of the
-    records side when the join is not broadcast.
+def with_property_id(records: DataFrame, properties: DataFrame,
+                     normalize: bool = False) -> DataFrame:
+    """Records with ``property_id`` of the stored property with their exact url
+    (``normalize`` compares with trailing '/' removed), and ``url_reason``: null
+    when found, else 'property_url' (null or empty url) or 'unknown_property'.
+
+    The property side is one row per url (lowest id), so the join is
+    many-to-one; a hot property url is handled by AQE's skew-join split of
+    the records side when the join is not broadcast.
     """
     key = url_key(F.col("url")) if normalize else F.col("url")
     urls = properties.groupBy(key.alias("_url")).agg(F.min("property_id").alias("property_id"))
@@ -53,10 +55,22 @@ def attach_property(records: DataFrame, properties: DataFrame,
     has_url = ~is_blank(F.col("property_url"))
     with_key = records.withColumn("_rurl", F.when(has_url, rkey))
     joined = with_key.join(urls, with_key._rurl == urls._url, "left").drop("_url", "_rurl")
-    matched = joined.filter(F.col("property_id").isNotNull())
-    rejects = (joined.filter(F.col("property_id").isNull()).drop("property_id")
-               .withColumn("reason", F.when(has_url, F.lit("unknown_property"))
-                           .otherwise(F.lit("property_url"))))
+    reason = F.when(F.col("property_id").isNull(),
+                    F.when(has_url, F.lit("unknown_property")).otherwise(F.lit("property_url")))
+    return joined.withColumn("url_reason", reason)
+
+
+def attach_property(records: DataFrame, properties: DataFrame,
+                    normalize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Property id by exact url (``normalize`` compares with trailing '/' removed).
+
+    Records with a null or empty url and urls of no stored property go to
+    rejects. Returns (matched, rejects).
+    """
+    joined = with_property_id(records, properties, normalize)
+    matched = joined.filter(F.col("url_reason").isNull()).drop("url_reason")
+    rejects = (joined.filter(F.col("url_reason").isNotNull()).drop("property_id")
+               .withColumnRenamed("url_reason", "reason"))
     return matched, rejects
 
 

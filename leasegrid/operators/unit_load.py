@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from leasegrid.functions.numbers import iso_timestamp
 from leasegrid.operators.conform import conform_unit_records, with_defaults
 from leasegrid.operators.ids import assign_ids, max_id
-from leasegrid.operators.lookup import attach_property
+from leasegrid.operators.lookup import attach_property, with_property_id
 
 ARRIVAL = ["fetched_at", "record_id"]
 UNIT_KEY = ["property_id", "building_name", "unit_number"]
@@ -164,11 +164,17 @@ def plan_unit_load(records: DataFrame, properties: DataFrame, floorplans: DataFr
     if batch_time is None:
         batch_time = latest
 
-    screened, rejects = screen_records(records, properties, normalize_url)
-    resolved = resolve_units(screened, units, null_building)
-    accepted, dup = dedupe_prices(resolved, prices, (lo, hi))
+    # Every record with its verdict (first failing conform rule, else the url
+    # lookup) and its stored unit, computed once: accepted rows and rejects
+    # are both read from this checkpoint.
+    keyed = with_property_id(conform_unit_records(records), properties, normalize_url)
+    verdict = keyed.withColumn("reason", F.coalesce("reason", "url_reason")).drop("url_reason")
+    screened = resolve_units(verdict, units, null_building).checkpoint(eager=True)
+    good = screened.filter(F.col("reason").isNull()).drop("ok", "reason")
+    accepted, dup = dedupe_prices(good, prices, (lo, hi))
     accepted = accepted.checkpoint(eager=True)
-    rejects = rejects.unionByName(dup)
+    rejects = (screened.filter(F.col("reason").isNotNull()).select("record_id", "reason")
+               .unionByName(dup))
 
     plans = new_floorplans(accepted, floorplans)
     plans = assign_ids(plans, max_id(floorplans, "floorplan_id"),
