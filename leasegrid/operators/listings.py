@@ -134,11 +134,11 @@ def with_tree(df: DataFrame, source: Column | None = None) -> DataFrame:
     return H.with_nodes(df, source)
 
 
-def widget_promos(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Promotion text of widget pages from the Base64 config on the header's parent.
+def widget_configs(listings: DataFrame) -> DataFrame:
+    """The Base64 config on the parent of the first div.headerWrapper of each page.
 
-    Returns (promos, rejects); pages whose config is not Base64 of a UTF-8
-    JSON object are rejected.
+    One row per page carrying the attribute: ``json`` is the decoded text and
+    ``ok`` is false when it is not Base64 of a UTF-8 JSON object.
     """
     tree = with_tree(listings.filter(F.col("body").contains("headerWrapper")))
     n = F.col("nodes")
@@ -149,9 +149,13 @@ def widget_promos(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
     text = raw.cast("string")
     ok = (raw.isNotNull() & F.is_valid_utf8(text) & strip_ws(text).startswith("{")
           & F.try_parse_json(text).isNotNull())
-    decoded = (tree.select("snapshot_id", "url", "fetched_at", config.alias("config"),
-                           ok.alias("ok"), text.alias("json"))
-               .filter(F.col("config").isNotNull()))
+    return (tree.select("snapshot_id", "url", "fetched_at", config.alias("config"),
+                        ok.alias("ok"), text.alias("json"))
+            .filter(F.col("config").isNotNull()))
+
+
+def promos_from_configs(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(promotion per page, rejected configs) of ``widget_configs`` rows."""
     fields = ["sliderTitle", "sliderDescription", "sliderDisclaimer"]
     parts = decoded.filter("ok").select(
         "snapshot_id", "url", "fetched_at",
@@ -169,6 +173,15 @@ def widget_promos(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return promos, rejects
 
 
+def widget_promos(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Promotion text of widget pages from the Base64 config on the header's parent.
+
+    Returns (promos, rejects); pages whose config is not Base64 of a UTF-8
+    JSON object are rejected.
+    """
+    return promos_from_configs(widget_configs(listings))
+
+
 def script_vars(scripts: DataFrame, names: list[str] | None = None) -> DataFrame:
     """First ``var <name> = '<value>'`` of each name in vendor script bodies ('' if absent)."""
     names = names or SCRIPT_VARIABLES

@@ -71,7 +71,9 @@ def crawl_widget_listings(spark: SparkSession, root: str) -> DataFrame:
     """
     ensure_utc(spark)
     work = new_work_dir(spark, "widget-crawl")
-    promos, promo_rejects = L.widget_promos(read_snapshots(spark, root, "listing"))
+    # Promotions and their rejects both read the decoded configs: parse once.
+    configs = L.widget_configs(read_snapshots(spark, root, "listing")).checkpoint(eager=True)
+    promos, promo_rejects = L.promos_from_configs(configs)
     items, rejects = widget_unit_items(spark, root)
     items = crawled_property_url(items, read_table(spark, root, "properties")).drop("start_url")
     wh = Warehouse(spark, root, f"{work}/tables")
