@@ -64,6 +64,28 @@ def remove_companies(companies: DataFrame, properties: DataFrame,
     return kept, props
 
 
+def removal_blockers(properties: DataFrame, floorplans: DataFrame, units: DataFrame,
+                     company_ids: list[int]) -> DataFrame:
+    """Properties of the removed companies that their own children keep in place.
+
+    Removing a company only clears its properties' reference; the properties
+    themselves could not be removed while floorplans or units point to them
+    (those references take no action on removal). One row per such property
+    and child table with the number of children.
+    """
+    affected = (properties.filter(F.col("company_id").isin(list(company_ids)))
+                .select("property_id"))
+    parts = []
+    for child_name, child in (("floorplans", floorplans), ("apartment_units", units)):
+        counts = (child.filter(F.col("property_id").isNotNull())
+                  .groupBy("property_id").agg(F.count("*").alias("n_children")))
+        parts.append(affected.join(counts, "property_id").select(
+            F.lit("properties").alias("parent_table"),
+            F.col("property_id").cast("long").alias("parent_id"),
+            F.lit(child_name).alias("child_table"), "n_children"))
+    return parts[0].unionByName(parts[1])
+
+
 def blocked_parents(parent: DataFrame, pk: str, child: DataFrame, fk: str,
                     parent_ids: list) -> DataFrame:
     """Parents among ``parent_ids`` that cannot be removed because children point to them."""

@@ -31,14 +31,19 @@ def audit_references(spark: SparkSession, root: str) -> DataFrame:
 def remove_companies(spark: SparkSession, root: str, company_ids: list[int] | None = None) -> DataFrame:
     """Remove companies (default: company 9); returns properties with references cleared.
 
-    The new companies and properties versions are committed as one load.
+    The new companies and properties versions are committed as one load,
+    together with the list of those properties that their floorplans and
+    units would block from removal.
     """
     company_ids = [9] if company_ids is None else company_ids
     t = _tables(spark, root)
     companies, props = integrity.remove_companies(t["management_companies"], t["properties"],
                                                   company_ids)
+    blockers = integrity.removal_blockers(t["properties"], t["floorplans"],
+                                          t["apartment_units"], company_ids)
     wh = Warehouse(spark, root, new_work_dir(spark, "remove-companies"))
-    wh.commit("00000000", {"management_companies": companies, "properties": props})
+    wh.commit("00000000", {"management_companies": companies, "properties": props,
+                           "removal_blockers": blockers})
     return wh.table("properties").select("property_id", "company_id")
 
 

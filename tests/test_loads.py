@@ -109,3 +109,15 @@ def test_uncommitted_attempt_stays_invisible(spark, sf001):
     # A committed load id is not written again.
     wh.commit("00000000", {"floorplans": rows})
     assert wh.table("floorplans").count() == before + 3
+
+
+def test_removal_blockers_count_children(spark, sf001):
+    t = {n: read_table(spark, sf001, n) for n in ("properties", "floorplans", "apartment_units")}
+    company = t["properties"].filter(F.col("company_id").isNotNull()).first().company_id
+    got = {(r.parent_id, r.child_table): r.n_children for r in integrity.removal_blockers(
+        t["properties"], t["floorplans"], t["apartment_units"], [company]).collect()}
+    ids = [r.property_id for r in t["properties"].filter(F.col("company_id") == company).collect()]
+    for child in ("floorplans", "apartment_units"):
+        expected = {r.property_id: r["count"] for r in
+                    t[child].filter(F.col("property_id").isin(ids)).groupBy("property_id").count().collect()}
+        assert {pid: n for (pid, c), n in got.items() if c == child} == expected
