@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leasegrid.session import checkpointed
+
 
 def asof_latest(targets: DataFrame, events: DataFrame, key: str, ts: str,
                 value: str, out: str) -> DataFrame:
@@ -24,7 +26,7 @@ def asof_latest(targets: DataFrame, events: DataFrame, key: str, ts: str,
     """
     ev = events.select(F.col(key).alias("_k"), F.col(ts).alias("_t"),
                        F.col(value).alias("_v"), F.lit(0).alias("_side"))
-    tg = targets.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    tg = targets.withColumn("_row", F.monotonically_increasing_id()).transform(checkpointed)
     tk = tg.select(F.col(key).alias("_k"), F.col(ts).alias("_t"),
                    F.lit(None).cast(ev.schema["_v"].dataType).alias("_v"),
                    F.lit(1).alias("_side"), F.col("_row"))

@@ -23,6 +23,7 @@ from leasegrid.functions.numbers import iso_timestamp
 from leasegrid.operators.conform import conform_unit_records, with_defaults
 from leasegrid.operators.ids import assign_ids, max_id
 from leasegrid.operators.lookup import attach_property, with_property_id
+from leasegrid.session import checkpointed
 
 ARRIVAL = ["fetched_at", "record_id"]
 UNIT_KEY = ["property_id", "building_name", "unit_number"]
@@ -169,10 +170,10 @@ def plan_unit_load(records: DataFrame, properties: DataFrame, floorplans: DataFr
     # are both read from this checkpoint.
     keyed = with_property_id(conform_unit_records(records), properties, normalize_url)
     verdict = keyed.withColumn("reason", F.coalesce("reason", "url_reason")).drop("url_reason")
-    screened = resolve_units(verdict, units, null_building).checkpoint(eager=True)
+    screened = resolve_units(verdict, units, null_building).transform(checkpointed)
     good = screened.filter(F.col("reason").isNull()).drop("ok", "reason")
     accepted, dup = dedupe_prices(good, prices, (lo, hi))
-    accepted = accepted.checkpoint(eager=True)
+    accepted = accepted.transform(checkpointed)
     rejects = (screened.filter(F.col("reason").isNotNull()).select("record_id", "reason")
                .unionByName(dup))
 

@@ -12,7 +12,7 @@ from leasegrid.operators import unit_load
 from leasegrid.operators.asof import asof_latest
 from leasegrid.operators.lookup import crawled_property_url
 from leasegrid.schemas import columns_of
-from leasegrid.session import ensure_utc, new_work_dir
+from leasegrid.session import checkpointed, ensure_utc, new_work_dir
 from leasegrid.sources import feed
 from leasegrid.sources.tables import read_snapshots, read_table
 from leasegrid.sources.warehouse import Warehouse
@@ -72,7 +72,7 @@ def crawl_widget_listings(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
     work = new_work_dir(spark, "widget-crawl")
     # Promotions and their rejects both read the decoded configs: parse once.
-    configs = L.widget_configs(read_snapshots(spark, root, "listing")).checkpoint(eager=True)
+    configs = L.widget_configs(read_snapshots(spark, root, "listing")).transform(checkpointed)
     promos, promo_rejects = L.promos_from_configs(configs)
     items, rejects = widget_unit_items(spark, root)
     items = crawled_property_url(items, read_table(spark, root, "properties")).drop("start_url")
@@ -82,7 +82,7 @@ def crawl_widget_listings(spark: SparkSession, root: str) -> DataFrame:
                                    "widget_unit_rejects": rejects})
     # The load reads its batch several times; checkpointing runs the page
     # extraction and the as-of link once.
-    raw = _as_raw_records(items).checkpoint(eager=True)
+    raw = _as_raw_records(items).transform(checkpointed)
     load_id = unit_load.load_unit_records(wh, raw)
     return wh.written("unit_load_accepted", load_id, unit_load.ACCEPTED_DDL)
 
@@ -92,7 +92,7 @@ def run_view_model_crawl(spark: SparkSession, root: str, job: str = "crestmark",
     """View-model crawl end to end: rejects, promos, item feed and the unit load."""
     ensure_utc(spark)
     work = new_work_dir(spark, "view-model-crawl")
-    models = L.view_models(read_snapshots(spark, root, "listing")).checkpoint(eager=True)
+    models = L.view_models(read_snapshots(spark, root, "listing")).transform(checkpointed)
     units = L.view_model_units(models)
     promos = L.view_model_promos(models)
     rejects = models.filter(~F.col("vm_ok")).select(
@@ -104,7 +104,7 @@ def run_view_model_crawl(spark: SparkSession, root: str, job: str = "crestmark",
         "record_id", F.col("snapshot_id") * 1000000 + F.col("plan_pos") * 1000 + F.col("unit_pos"))
         .withColumn("fetched_at", F.col("scraped_at"))
         .withColumn("available_date", F.date_format("available_date", "yyyy-MM-dd"))
-    ).checkpoint(eager=True)
+    ).transform(checkpointed)
     feed.write_feed(raw.drop("fetched_at"), f"{work}/feed", job, run_time)
     wh = Warehouse(spark, root, f"{work}/tables")
     wh.commit("extract-00000000", {"view_model_rejects": rejects, "view_model_promos": promos,

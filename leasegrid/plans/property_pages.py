@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leasegrid.functions import html as H
 from leasegrid.operators import property_load
 from leasegrid.operators import property_pages as P
-from leasegrid.session import ensure_utc, new_work_dir
+from leasegrid.session import checkpointed, ensure_utc, new_work_dir
 from leasegrid.sources.rejects import write_rejects
 from leasegrid.sources.tables import read_snapshots, read_table
 from leasegrid.sources.warehouse import Warehouse
@@ -72,7 +72,7 @@ def merge_address(spark: SparkSession, root: str) -> DataFrame:
     """JSON-LD address, or all four parts from the footer when any is missing."""
     merged = P.merge_address(_fields(spark, root)).select(
         "snapshot_id", "address", "city", "state", "postal_code", "from_footer",
-        "address_ok").checkpoint(eager=True)
+        "address_ok").transform(checkpointed)
     write_rejects(spark, merged.filter(~F.col("address_ok")).select(
         "snapshot_id", F.lit("incomplete_address").alias("reason")), "merge-address")
     return merged.filter("address_ok").select("snapshot_id", "address", "city", "state",
@@ -110,7 +110,7 @@ def index_property_pages(spark: SparkSession, root: str,
     items = P.property_items(_fields(spark, root), company_name)
     # The load reads its batch several times (load time, ids, table and
     # rejects writes); checkpointing runs the page extraction once.
-    rows = _record_rows(items).checkpoint(eager=True)
+    rows = _record_rows(items).transform(checkpointed)
     wh = Warehouse(spark, root, new_work_dir(spark, "index-property-pages"))
     property_load.load_property_records(wh, rows)
     return wh.table("properties")
@@ -120,7 +120,7 @@ def index_location_cards(spark: SparkSession, root: str,
                          company_name: str = LOCATION_PAGE_COMPANY) -> DataFrame:
     """Property records of the community cards on company location pages."""
     records, rejects = P.location_cards(_kind(spark, root, "location"))
-    records = records.checkpoint(eager=True)
+    records = records.transform(checkpointed)
     wh = Warehouse(spark, root, new_work_dir(spark, "index-location-cards"))
     rows = _record_rows(records.withColumn("company_name", F.lit(company_name)))
     load_id = property_load.load_property_records(wh, rows)
@@ -133,7 +133,7 @@ def load_location_cards(spark: SparkSession, root: str,
     """Upsert the location-card records into properties; returns the table after the load."""
     records, rejects = P.location_cards(_kind(spark, root, "location"))
     wh = Warehouse(spark, root, new_work_dir(spark, "index-location-cards"))
-    rows = _record_rows(records.withColumn("company_name", F.lit(company_name))).checkpoint(eager=True)
+    rows = _record_rows(records.withColumn("company_name", F.lit(company_name))).transform(checkpointed)
     load_id = property_load.load_property_records(wh, rows)
     wh.commit(f"{load_id}-cards", {"location_card_rejects": rejects})
     return wh.table("properties")

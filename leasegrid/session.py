@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -18,23 +18,23 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide shared folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide shared folder that jobs write their results to.
 
-    The checkpoint directory set on the context wins; otherwise the
-    configured value. Jobs write their tables, feeds and stream checkpoints
-    below it, never to a machine-local folder.
+    The checkpoint folder set on the context wins, then the value of
+    ``spark.checkpoint.dir``; where neither is set, a folder below the
+    session's warehouse, which the cluster shares as well.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir().rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
-    )
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, without its lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, _parse_datatype_string
 
+from leasegrid.session import checkpointed
+
 CORRUPT = "_corrupt_record"
 
 
@@ -44,7 +46,7 @@ def split_corrupt(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     Spark refuses a query over raw JSON that references only the corrupt
     column, so the rows are checkpointed first.
     """
-    df = df.checkpoint(eager=True)
+    df = df.transform(checkpointed)
     good = df.filter(F.col(CORRUPT).isNull()).drop(CORRUPT)
     bad = df.filter(F.col(CORRUPT).isNotNull()).select(CORRUPT)
     return good, bad
