@@ -10,8 +10,8 @@ agree in a register about as often as their sets overlap.
    compared with its bucket's smallest id: first by the likelihood of the overlap
    given both sketches, then on the full sets.
 3. Members of a bucket that this leaves in different components are compared with
-   each other too, in blocks, so that no link within a bucket is lost. What such
-   blocks hand on are only pairs that their sketches let pass.
+   each other too, in blocks that hold the full sets, so that no link within a
+   bucket is lost. A block hands on only links that join components.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasegrid.llm import words
+from leasegrid.llm.blocks import in_blocks, runs, together
 from leasegrid.llm.bloom import bloom_filter, maybe_in, without
 from leasegrid.llm.components import components
 from leasegrid.llm.store import saved
@@ -41,8 +42,9 @@ BASE, RATE, LAST = 1.001, 20.0, 2**16 - 1
 #: Sketches that put the overlap below this are not compared on full sets; it is
 #: 4.5 standard deviations of the estimate below the threshold.
 LEAST_LIKELY = 0.63
-#: Members of a bucket compared with each other at a time.
+#: Members of a bucket, and shingles in them, that a block holds of either side.
 BLOCK = 512
+BLOCK_SHINGLES = 2_000_000
 
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(0, 2**32, REGISTERS, dtype=np.uint32) | np.uint32(1)
@@ -173,57 +175,45 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keep = []
-        for a, b in zip(batch["shingles_a"], batch["shingles_b"], strict=True):
-            a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-            both = np.sort(np.concatenate([a, b]), kind="stable")
-            common = int(np.count_nonzero(both[1:] == both[:-1]))
-            keep.append(100 * common >= PERCENT * (len(both) - common))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+def _linked(a: pa.Scalar, b: pa.Scalar) -> bool:
+    """Whether two full shingle sets overlap enough."""
+    both = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b)])
+    both.sort(kind="stable")
+    common = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * common >= PERCENT * (len(both) - common)
 
 
-def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Groups of rows that agree in ``keys``, from batches sorted by them."""
-    rest = None
+def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = table if rest is None else pa.concat_tables([rest, table]).combine_chunks()
-        if not len(table):
-            continue
-        at = np.stack([table[k].to_numpy() for k in keys])
-        cuts = np.flatnonzero((at[:, 1:] != at[:, :-1]).any(0)) + 1
-        start = 0
-        for cut in cuts:
-            yield table.slice(start, cut - start)
-            start = cut
-        rest = table.slice(start)
-    if rest is not None and len(rest):
-        yield rest
+        keep = [_linked(a, b) for a, b in zip(batch["shingles_a"], batch["shingles_b"], strict=True)]
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Likely pairs between different components of a bucket's block pair."""
-    for group in _runs(batches, ["bucket", "i", "j"]):
-        group = group.combine_chunks()
-        ids, part, component, size = (group[c].to_numpy() for c in ("id", "part", "component", "n"))
+    """Links that join different components within a bucket's pair of blocks."""
+    for group in runs(batches):
+        ids, part, size = (group[c].to_numpy() for c in ("id", "part", "n"))
+        component = group["component"].to_numpy().copy()
+        sets = group["shingles"].chunk(0)
         sketches = _matrix(group["registers"].chunk(0), np.uint16)
         bands = np.ascontiguousarray(sketches[:, :BANDS * BAND_REGISTERS]).view(np.uint64)
-        band = group["band"][0].as_py()
-        pairs: list[tuple[int, int]] = []
+        band, one_block = group["band"][0].as_py(), group["i"][0] == group["j"][0]
+        links: list[tuple[int, int]] = []
         for row in range(len(ids) - 1):
             other = np.flatnonzero(component[row + 1:] != component[row]) + row + 1
-            if group["i"][0] != group["j"][0]:
+            if not one_block:
                 other = other[part[other] != part[row]]
+            # A pair that shares several buckets is compared in the first.
+            other = other[(bands[other] == bands[row]).argmax(1) == band]
             if len(other):
                 other = other[may_overlap(sketches[other], sketches[row], (size[other], np.full(len(other), size[row])))]
-                # A pair that shares several buckets is reported by the first.
-                other = other[(bands[other] == bands[row]).argmax(1) == band]
-                pairs += [(ids[row], ids[o]) for o in other]
-        if pairs:
-            a, b = np.array(pairs, np.int64).T
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            for o in other:
+                if component[o] != component[row] and _linked(sets[int(o)], sets[row]):
+                    component[component == component[o]] = component[row]
+                    links.append((ids[row], ids[o]))
+        if links:
+            a, b = np.array(links, np.int64).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
 def _sides(pairs: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
@@ -233,13 +223,11 @@ def _sides(pairs: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
     return pairs
 
 
-def _confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets overlap enough."""
-    pairs = saved(pairs, "likely-pairs")
-    ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "likely-ids")
+def _sets_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """``id`` and full shingle set of the documents with the given ids, and of a few others."""
+    ids = saved(ids.distinct(), "wanted-ids")
     wanted = maybe_in(docs.select("doc_id", "text"), "doc_id", bloom_filter(ids, "id", ids.count()), "_maybe")
-    sets = saved(wanted.where("_maybe").select("doc_id", "text").mapInArrow(_sets, "id long, shingles binary"), "shingle-sets")
-    return saved(_sides(pairs, sets, ["shingles"]).mapInArrow(_confirmed, "a long, b long"), "near-links")
+    return saved(wanted.where("_maybe").select("doc_id", "text").mapInArrow(_sets, "id long, shingles binary"), "shingle-sets")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -260,19 +248,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     hubs = banded.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
     members = saved(banded.join(hubs, "bucket").where("id <> hub"), "buckets")
     stars = members.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    likely = _sides(stars, classes, ["n", "registers"]).mapInArrow(_likely, "a long, b long")
-    links = _confirm(likely, docs)
+    likely = saved(_sides(stars, classes, ["n", "registers"]).mapInArrow(_likely, "a long, b long"), "likely-pairs")
+    sets = _sets_of(likely.select(F.explode(F.array("a", "b")).alias("id")), docs)
+    links = saved(_sides(likely, sets, ["shingles"]).mapInArrow(_confirmed, "a long, b long"), "near-links")
 
-    found = components(links)
-    placed = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = members.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("bucket").agg(
-        F.min("component").alias("_low"), F.max("component").alias("_high"),
-        F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")).where("_low < _high").select("bucket", "parts")
-    part, other = F.col("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    blocks = placed.join(mixed, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")).select("*", other).select(
-        "bucket", F.least(part, "other").alias("i"), F.greatest(part, "other").alias("j"), "band", "id", "part", "component")
-    blocks = blocks.join(classes, "id").repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
-    links = links.unionByName(_confirm(blocks.mapInArrow(_across, "a long, b long").distinct(), docs))
+        F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high").select("bucket")
+    apart = saved(placed.join(mixed, "bucket").join(classes.select("id", "n"), "id").select(
+        F.col("bucket").alias("group"), "band", "id", "n", "component"), "mixed-buckets")
+    blocks = in_blocks(apart, F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES))
+    blocks = blocks.join(classes.select("id", "registers"), "id").join(_sets_of(apart.select("id"), docs), "id")
+    links = links.unionByName(together(blocks).mapInArrow(_across, "a long, b long"))
 
     found = saved(classes.select("set_key", "id").join(components(links), "id", "left").select(
         "set_key", F.coalesce("component", "id").alias("component_id")), "near-components")
