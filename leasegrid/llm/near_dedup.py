@@ -43,7 +43,7 @@ BASE, RATE, LAST = 1.001, 20.0, 2**16 - 1
 #: 4.5 standard deviations of the estimate below the threshold.
 LEAST_LIKELY = 0.63
 #: Members of a bucket, and shingles in them, that a block holds of either side.
-BLOCK = 512
+BLOCK = 2048
 BLOCK_SHINGLES = 2_000_000
 
 _rng = np.random.default_rng(20)

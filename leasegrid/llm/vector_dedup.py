@@ -29,13 +29,14 @@ COSINE = 0.98
 #: Distance of two unit vectors with that cosine, and room for rounding.
 REACH = (2 - 2 * COSINE) ** 0.5 + 1e-9
 #: Members of a cell that a block holds of either side.
-BLOCK = 1024
+BLOCK = 4096
 #: Pivots are broadcast: at most this many vectors.
 MAX_PIVOTS = 4096
 #: Covering radii of the tree's levels.
 RADII = (1.0, 0.5, 0.25, 0.125)
-#: Pairs whose cosines are computed at a time.
-PAIRS = 1 << 17
+#: Pairs that are followed down the tree, and those compared, at a time.
+PAIRS = 1 << 18
+COMPARED = 1 << 14
 
 _CELL = "group long, id long, copies long, guest boolean, embedding array<float>"
 
@@ -71,6 +72,22 @@ def _cells(pivots: dict[str, tuple[int, np.ndarray]]) -> Callable:
     return deal
 
 
+def _net(points: np.ndarray, members: np.ndarray, radius: float) -> list[np.ndarray]:
+    """Cells of ``members`` within ``radius`` of their first one; these centres are further apart."""
+    cells, least = [], 1 - radius * radius / 2
+    while len(members):
+        near = points[members[:64]] @ points[members].T >= least
+        free = np.ones(len(members), bool)
+        for row in range(len(near)):
+            if free[row]:
+                own = near[row] & free
+                own[row] = True
+                cells.append(members[own])
+                free ^= own
+        members = members[free]
+    return cells
+
+
 def cover_tree(points: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Levels of a cover tree: centres, covering radii, and where each node's children start.
 
@@ -79,22 +96,20 @@ def cover_tree(points: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndar
     """
     cells, levels = [np.arange(len(points))], []
     for radius in RADII:
-        found, starts = [], [0]
-        for members in cells:
-            while len(members):
-                apart = np.linalg.norm(points[members] - points[members[0]], axis=1)
-                found.append(members[apart <= radius])
-                members = members[apart > radius]
-            starts.append(len(found))
+        found = [_net(points, c, radius) if len(c) > 1 else [c] for c in cells]
         if levels:
-            levels[-1] = (*levels[-1][:2], np.array(starts))
-        centres = np.array([c[0] for c in found])
-        reach = np.array([np.linalg.norm(points[c] - points[c[0]], axis=1).max() for c in found])
-        levels.append((centres, reach, np.zeros(0, np.int64)))
-        cells = found
-    levels[-1] = (*levels[-1][:2], np.cumsum([0, *map(len, cells)]))
-    levels.append((np.concatenate(cells), np.zeros(len(points)), np.zeros(0, np.int64)))
-    return levels
+            levels[-1][2] = np.cumsum([0, *map(len, found)])
+        cells = [c for own in found for c in own]
+        reach = np.zeros(len(cells))
+        for i, c in enumerate(cells):
+            if len(c) > 1:
+                reach[i] = np.sqrt(max(0, 2 - 2 * (points[c] @ points[c[0]]).min()))
+        levels.append([np.array([c[0] for c in cells]), reach, None])
+        if len(cells) == len(points):
+            break
+    levels[-1][2] = np.cumsum([0, *map(len, cells)])
+    levels.append([np.concatenate(cells), np.zeros(len(points)), None])
+    return [tuple(level) for level in levels]
 
 
 def close_pairs(points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -118,7 +133,9 @@ def close_pairs(points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             once = (x <= y) if depth + 2 < len(levels) else (x < y)
             once |= a[pair] != b[pair]
             x, y = x[once], y[once]
-            cosine = np.einsum("ij,ij->i", points[below[x]], points[below[y]])
+            cosine = np.concatenate([np.zeros(0), *(
+                np.einsum("ij,ij->i", points[below[x[i:i + COMPARED]]], points[below[y[i:i + COMPARED]]])
+                for i in range(0, len(x), COMPARED))])
             if depth + 2 == len(levels):
                 yield below[x[cosine >= COSINE]], below[y[cosine >= COSINE]]
             else:
@@ -128,9 +145,12 @@ def close_pairs(points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             at = stop
 
     centres, reach, _ = levels[0]
-    apart = np.sqrt(np.maximum(2 - 2 * points[centres] @ points[centres].T, 0))
-    p, q = np.nonzero(np.triu(apart <= REACH + reach[:, None] + reach + 1e-7))
-    yield from descend(0, p, q)
+    for first in range(0, len(centres), 256):
+        rows = slice(first, first + 256)
+        cosine = points[centres[rows]] @ points[centres[first:]].T
+        most = REACH + 1e-7 + reach[rows, None] + reach[first:]
+        p, q = np.nonzero(np.triu(2 - 2 * cosine <= most * most))
+        yield from descend(0, p + first, q + first)
 
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

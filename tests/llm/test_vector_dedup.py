@@ -41,7 +41,7 @@ def brute(rows):
     return out
 
 
-@pytest.mark.parametrize("block", [1024, 60])
+@pytest.mark.parametrize("block", [4096, 60])
 def test_links_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(vector_dedup, "BLOCK", block)
     out = vector_dedup.near_vectors(spark.createDataFrame(made_up(), SCHEMA))
