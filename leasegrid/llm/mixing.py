@@ -164,6 +164,13 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHAR
         "doc_id", "sources", "size", copies.alias("copies"), (copies * F.col("size")).alias("taken"), "source_size", "target")
 
 
+def mixed(docs: DataFrame) -> DataFrame:
+    """``docs``, whose ``source`` names one source each, as often as the mix takes them."""
+    copies = mix(docs.select("doc_id", "text", F.array("source").alias("sources"))).groupBy("doc_id").agg(
+        F.max("copies").alias("_copies")).where("_copies > 0")
+    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*docs.columns)
+
+
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     """The mix of the ``documents`` table, whose documents have one source each."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
