@@ -95,10 +95,12 @@ class Tables:
 
 
 def windows(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First words, ends and rows of overlapping windows that cover each row's words."""
-    counts = np.diff(offsets)
-    many = np.where(counts > 0, np.maximum(1, -(-(counts - WINDOW) // STRIDE) + 1), 0)
-    row = np.repeat(np.arange(len(counts)), many)
+    """First words, ends and rows of overlapping windows that cover each row's words.
+
+    The last words stand in two windows as well, the second one a short one.
+    """
+    many = -(-np.diff(offsets) // STRIDE)
+    row = np.repeat(np.arange(len(many)), many)
     number = np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many)
     starts = offsets[row] + number * STRIDE
     return starts, np.minimum(starts + WINDOW, offsets[row + 1]), row
@@ -212,7 +214,9 @@ class Classifier:
             best = np.lexsort((worst, row))[np.append(first[1:], len(row)) - 1]
             for part in np.array_split(rng.permutation(best), max(1, len(best) // 256)):
                 step += 1
-                found = self.network.gradients(x[:, part], there[:, part], labels[row[part]])
+                # Mirrored windows count too: a word tells as much at either end.
+                found = self.network.gradients(*(np.concatenate([v[:, part], v[::-1, part]], 1) for v in (x, there)),
+                                               np.tile(labels[row[part]], 2))
                 for k, gradient in found.items():
                     mean, square = moments[k]
                     mean += 0.1 * (gradient - mean)
