@@ -235,7 +235,9 @@ class Classifier:
             worst = np.full(len(offsets) - 1, -np.inf)
             for i in range(0, len(row), BATCH):
                 part = slice(i, i + BATCH)
-                np.maximum.at(worst, row[part], self.network.score(*gather(inputs, starts[part], ends[part])))
+                x, there = gather(inputs, starts[part], ends[part])
+                for order in (1, -1):  # as trained: a word tells as much at either end
+                    np.maximum.at(worst, row[part], self.network.score(x[::order], there[::order]))
             read = np.flatnonzero(worst > -np.inf)
             out[chunk.first + read] = _sigmoid(worst[read])
         return out
