@@ -36,7 +36,7 @@ VIEW_MODEL_SCHEMA = (
 
 # Cell labels of a unit-list row, per field, in the order they are tried.
 UNIT_LABELS = {
-    "rent_usd": ["Starting At", "Total Monthly Leasing Price Starting At"],
+    "rent_usd": ["Starting At"],
     "deposit_usd": ["Deposit"],
     "available_date": ["Availability"],
     "building_name": ["Building Number"],
@@ -75,7 +75,9 @@ def view_models(listings: DataFrame, variable: str = VIEW_MODEL_VARIABLE) -> Dat
 def ms_date(c: Column) -> Column:
     """UTC date of '/Date(ms)/' or '/Date(ms+hhmm)/' (either sign; the zone is ignored)."""
     ms = F.regexp_extract(c, r"^/Date\((-?\d+)([+-]\d+)?\)/$", 1)
-    return F.when(ms != "", F.to_date(F.timestamp_millis(ms.try_cast("long"))))
+    ms = ms.try_cast("long")
+    # Years 1 to 9999; anything beyond is no date.
+    return F.when(ms.between(-62_135_596_800_000, 253_402_300_799_999), F.to_date(F.timestamp_millis(ms)))
 
 
 def ms_date_valid(c: Column) -> Column:

@@ -118,6 +118,12 @@ def first_floorplans(rows: DataFrame) -> DataFrame:
                     F.col("f.record_id").alias("first_record_id")))
 
 
+def stored_floorplans(floorplans: DataFrame) -> DataFrame:
+    """One stored plan per (property, plan name): the one with the lowest id."""
+    return (floorplans.groupBy("property_id", "plan_name")
+            .agg(F.min_by(F.struct(*floorplans.columns), "floorplan_id").alias("f")).select("f.*"))
+
+
 def new_floorplans(rows: DataFrame, floorplans: DataFrame) -> DataFrame:
     """(property, plan name) keys of ``rows`` absent from the stored floorplans."""
     stored = floorplans.select("property_id", "plan_name")
@@ -185,7 +191,7 @@ def plan_unit_load(records: DataFrame, properties: DataFrame, floorplans: DataFr
                      "square_footage", F.lit(None).cast("string").alias("external_floorplan_id")),
         batch_time).drop("updated_source")
 
-    all_plans = floorplans.select("property_id", "plan_name", "floorplan_id").unionByName(
+    all_plans = stored_floorplans(floorplans).select("property_id", "plan_name", "floorplan_id").unionByName(
         plans_out.select("property_id", "plan_name", "floorplan_id"))
     fresh_units = first_units(accepted).join(all_plans, ["property_id", "plan_name"], "left")
     fresh_units = assign_ids(fresh_units, max_id(units, "unit_id"),

@@ -50,7 +50,7 @@ def widget_unit_items(spark: SparkSession, root: str) -> tuple[DataFrame, DataFr
     joined = linked.join(c, ["floorplan_list_id", "floorplan_id"], "left")
     ok = F.col("availability_ok") & F.col("floorplan_name").isNotNull()
     items = joined.filter(ok).select(
-        (F.col("snapshot_id") * 10000 + F.col("row_pos")).alias("record_id"),
+        (F.shiftleft("snapshot_id", 24) + F.col("row_pos")).alias("record_id"),
         "fetched_at", F.col("fetched_at").alias("scraped_at"),
         "start_url", "rent_usd", "deposit_usd",
         F.date_format("available_date", "yyyy-MM-dd").alias("available_date"),
@@ -88,11 +88,12 @@ def crawl_widget_listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_view_model_crawl(spark: SparkSession, root: str, job: str = "crestmark",
-                         run_time: dt.datetime = RUN_TIME) -> tuple[Warehouse, str, DataFrame]:
+                         run_time: dt.datetime = RUN_TIME,
+                         variable: str = L.VIEW_MODEL_VARIABLE) -> tuple[Warehouse, str, DataFrame]:
     """View-model crawl end to end: rejects, promos, item feed and the unit load."""
     ensure_utc(spark)
     work = new_work_dir(spark, "view-model-crawl")
-    models = L.view_models(read_snapshots(spark, root, "listing")).transform(checkpointed)
+    models = L.view_models(read_snapshots(spark, root, "listing"), variable).transform(checkpointed)
     units = L.view_model_units(models)
     promos = L.view_model_promos(models)
     rejects = models.filter(~F.col("vm_ok")).select(
@@ -101,7 +102,8 @@ def run_view_model_crawl(spark: SparkSession, root: str, job: str = "crestmark",
         "snapshot_id", "plan_pos", "unit_pos", F.lit("earliestMoveInDate").alias("reason"))
     good = units.filter("date_ok")
     raw = _as_raw_records(good.withColumn(
-        "record_id", F.col("snapshot_id") * 1000000 + F.col("plan_pos") * 1000 + F.col("unit_pos"))
+        "record_id", F.shiftleft("snapshot_id", 32) + F.shiftleft(F.col("plan_pos").cast("long"), 20)
+        + F.col("unit_pos"))  # room for a million units in each of 4096 plans
         .withColumn("fetched_at", F.col("scraped_at"))
         .withColumn("available_date", F.date_format("available_date", "yyyy-MM-dd"))
     ).transform(checkpointed)

@@ -77,7 +77,7 @@ def get_or_create_floorplans(spark: SparkSession, root: str) -> DataFrame:
     stored = _read(spark, root, "floorplans")
     new = unit_load.new_floorplans(_screened_units(spark, root), stored)
     cols = ["property_id", "plan_name", "bedrooms", "bathrooms", "square_footage"]
-    return (stored.select(*cols, F.lit(False).alias("is_new"))
+    return (unit_load.stored_floorplans(stored).select(*cols, F.lit(False).alias("is_new"))
             .unionByName(new.select(*cols, F.lit(True).alias("is_new"))))
 
 

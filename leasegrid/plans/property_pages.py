@@ -57,7 +57,7 @@ def extract_contacts(spark: SparkSession, root: str) -> DataFrame:
     """Phone, e-mail and remaining address lines of property page footers."""
     pages = P.footer_lines(P.with_tree(_kind(spark, root, "property")))
     c = P.contacts(F.col("footer"))
-    return pages.filter(F.col("footer").isNotNull()).select(
+    return pages.filter(F.size("footer") > 0).select(
         "snapshot_id", c.phone.alias("phone"), c.email.alias("email"),
         F.array_join(c.address_lines, "\n").alias("address_lines"))
 
@@ -96,7 +96,7 @@ def _record_rows(items: DataFrame) -> DataFrame:
     """Property records in the raw record layout, keyed by snapshot and position."""
     pos = F.col("card_pos") if "card_pos" in items.columns else F.lit(0)
     return items.select(
-        (F.col("snapshot_id") * 1000 + pos).alias("record_id"), "fetched_at",
+        (F.shiftleft("snapshot_id", 24) + pos).alias("record_id"), "fetched_at",
         F.lit(None).cast("string").alias("scraped_at"), "template_engine", "company_name",
         "property_name", "url", "address", "city", "state", "postal_code")
 

@@ -28,12 +28,12 @@ def snapshots(spark, rows):
 
 UNIT_ROW = (
     '<tr class="unitlisting">'
-    '<td><span>Unit Number</span><div>101</div></td>'
-    '<td><span>Starting At</span>$1,200</td>'
-    '<td><span>Deposit</span>$500</td>'
+    '<td><span>Unit Number</span><div>K-38</div></td>'
+    '<td><span>Starting At</span>$1,875</td>'
+    '<td><span>Deposit</span>$340</td>'
     '<td><span>Availability</span>{avail}</td>'
-    '<td><span>Building Number</span>7</td>'
-    '<td><a id="goto_lease_101" href="/lease?BuildingID=2&amp;Term=12">Apply</a></td>'
+    '<td><span>Building Number</span>4</td>'
+    '<td><a id="goto_lease_K38" href="/lease?BuildingID=9&amp;Term=15">Apply</a></td>'
     '</tr>'
 )
 
@@ -45,15 +45,15 @@ def unit_list_body(*avail):
 
 def test_unit_row_labels_lease_link_and_availability(spark):
     df = snapshots(spark, [{"kind": "unit_list", "floorplan_id": "fp1",
-                            "body": unit_list_body("12-01-2025", "available NOW", "3-9-2026",
+                            "body": unit_list_body("10-17-2025", "available NOW", "3-9-2026",
                                                    "soon", "")}])
     rows = L.normalize_availability(L.unit_rows(df)).orderBy("row_pos").collect()
     assert len(rows) == 5
     first = rows[0]
-    assert (first.unit_number, first.rent_usd, first.deposit_usd) == ("101", "1200", "500")
+    assert (first.unit_number, first.rent_usd, first.deposit_usd) == ("K-38", "1875", "340")
     # The lease link's BuildingID overrides the labelled building cell.
-    assert (first.building_name, first.min_lease_term_months) == ("2", "12")
-    assert first.available_date == dt.date(2025, 12, 1) and first.is_available is True
+    assert (first.building_name, first.min_lease_term_months) == ("9", "15")
+    assert first.available_date == dt.date(2025, 10, 17) and first.is_available is True
     assert rows[1].available_date == FETCHED.date() and rows[1].is_available is True
     assert rows[2].available_date == dt.date(2026, 3, 9) and rows[2].availability_ok
     assert rows[3].available_date is None and not rows[3].availability_ok
@@ -65,7 +65,7 @@ def test_floorplan_cards_attributes_replace_text(spark):
         '<div id="all_available_tab">'
         '<div class="rracFloorplan" data-id="B2A" data-fpname="Birch" data-bed="2" data-size="900">'
         '<div class="decp"><p>3 Bed | 2 Bath | 950 Sq. Ft. | 4 Units Available</p></div>'
-        '<div class="right-sec"><a onclick="getUnitListByFloor(this, \'B2A\' , 2 , 2221,``);">'
+        '<div class="right-sec"><a onclick="getUnitListByFloor(this, \'B2A\' , 3 , 4508,``);">'
         'See</a></div></div>'
         '<div class="rracFloorplan"><div class="decp"><p>Studio | 1 Bath</p></div></div>'
         '</div>'
@@ -136,11 +136,11 @@ def test_widget_promo_decoding_and_rejects(spark):
 
 
 def test_script_vars_first_match_or_empty(spark):
-    body = "var site_id = '2221';\nvar site_id = '9';\nvar desiredMoveinDate='03/01/2026';"
+    body = "var site_id = '7306';\nvar site_id = '9';\nvar desiredMoveinDate='03/01/2026';"
     df = snapshots(spark, [{"kind": "vendor_script", "body": body},
                            {"kind": "vendor_script", "body": "var other = 'x';"}])
     got = sorted((r.site_id, r.desired_movein_date) for r in L.script_vars(df).collect())
-    assert got == [("", ""), ("2221", "03/01/2026")]
+    assert got == [("", ""), ("7306", "03/01/2026")]
 
 
 def test_pick_jsonld_last_accepted_block_wins(spark):

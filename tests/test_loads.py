@@ -121,3 +121,10 @@ def test_removal_blockers_count_children(spark, sf001):
         expected = {r.property_id: r["count"] for r in
                     t[child].filter(F.col("property_id").isin(ids)).groupBy("property_id").count().collect()}
         assert {pid: n for (pid, c), n in got.items() if c == child} == expected
+
+
+def test_repeated_stored_plans_count_once(spark):
+    plans = spark.createDataFrame([(7, 1, "A"), (3, 1, "A"), (5, 1, "B"), (9, 2, "A")],
+                                  "floorplan_id long, property_id long, plan_name string")
+    from leasegrid.operators.unit_load import stored_floorplans
+    assert sorted(map(tuple, stored_floorplans(plans).collect())) == [(3, 1, "A"), (5, 1, "B"), (9, 2, "A")]
