@@ -160,25 +160,10 @@ def build_nodes(html: str | None) -> list[dict] | None:
     return builder.nodes
 
 
-def spread_for_parse(pages: DataFrame, key: str = "snapshot_id") -> DataFrame:
-    """Pages hashed over the cluster's cores when the scan yields fewer tasks.
-
-    A page table stored in few large row groups reads as few partitions, and
-    the parse, the one Python step, would then run in those few tasks. With
-    fewer input partitions than the default parallelism the pages are hashed
-    by ``key`` into that many partitions first; a large table already reads
-    as many splits and passes through unchanged.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores, key)
-    return pages
-
-
 def with_nodes(pages: DataFrame, source: Column | None = None) -> DataFrame:
     """Add the node array of ``source`` (default: body) and drop the body."""
     src = F.col("body") if source is None else source
-    return spread_for_parse(pages).withColumn("nodes", parse_nodes(src)).drop("body")
+    return pages.withColumn("nodes", parse_nodes(src)).drop("body")
 
 
 def _parse_batch(bodies: pd.Series) -> pd.Series:
@@ -186,21 +171,15 @@ def _parse_batch(bodies: pd.Series) -> pd.Series:
     return bodies.map(build_nodes)
 
 
-# Marked non-deterministic so Catalyst keeps the parse where it is written:
-# a filter on its output is then not pushed below the spreading shuffle
-# (which would pull the parse back into the few scan tasks), and the parse
-# is never duplicated into several projections.
+# Marked non-deterministic so that Catalyst never repeats the parse in several projections.
 parse_nodes = F.pandas_udf(_parse_batch, NODE_TYPE).asNondeterministic()
 
 
 # Node predicates ---------------------------------------------------------
 
 def node_at(nodes: Column, index: Column) -> Column:
-    return F.element_at(nodes, index + 1)
-
-
-def is_element(n: Column) -> Column:
-    return n.tag != TEXT
+    """The node at page position ``index``; ``nodes`` is a page or one subtree of it."""
+    return F.element_at(nodes, index - nodes[0].pre + 1)
 
 
 def tag_is(name: str):
@@ -268,32 +247,32 @@ def subtree(nodes: Column, element: Column) -> Column:
 
     Nodes are stored in document order, so a subtree is the contiguous
     slice after the element up to its ``post``: selecting inside an element
-    costs the size of the element, not of the page.
+    costs the size of the element, not of the page. ``nodes`` is a page or a
+    subtree that :func:`cut_out` made.
     """
-    inner = F.slice(nodes, element.pre + 2, element.post - element.pre)
+    inner = F.slice(nodes, element.pre - F.get(nodes, F.lit(0)).pre + 2, element.post - element.pre)
     return F.coalesce(inner, F.slice(nodes, 1, 0))
 
 
+def cut_out(nodes: Column, pred) -> Column:
+    """Each matching element with its descendants, as an array of its own.
+
+    Explode this rather than the elements: a row then carries its own part of
+    the page only. The element itself is the first node of its array.
+    """
+    return F.transform(select(nodes, pred), lambda e: F.slice(nodes, e.pre + 1, e.post - e.pre + 1))
+
+
 def within(nodes: Column, element: Column, pred) -> Column:
     """Nodes inside ``element`` (descendants) satisfying ``pred``, in document order."""
     return F.filter(subtree(nodes, element), lambda d: pred(d))
 
 
-def children_of(nodes: Column, element: Column, pred=None) -> Column:
-    if pred is None:
-        return F.filter(nodes, lambda d: d.parent == element.pre)
-    return F.filter(nodes, lambda d: (d.parent == element.pre) & pred(d))
-
-
 def texts(node_list: Column) -> Column:
     """Text values of the text nodes of a node array."""
     return F.transform(F.filter(node_list, lambda d: d.tag == TEXT), lambda d: d.text)
 
 
-def descendant_texts(nodes: Column, element: Column) -> Column:
-    return texts(within(nodes, element, lambda d: d.tag == TEXT))
-
-
 def own_texts(element: Column) -> Column:
     """Direct text children of an element, in order (kept on the node by the parse)."""
     return element.own_texts

@@ -16,10 +16,6 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, rf"^{_WS}+|{_WS}+$", "")
 
 
-def blank_to_null(c: Column) -> Column:
-    return F.when(c != "", c)
-
-
 def is_blank(c: Column) -> Column:
     """True when null or the empty string."""
     return c.isNull() | (c == "")

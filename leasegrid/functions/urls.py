@@ -28,8 +28,17 @@ def path(u: Column) -> Column:
     return F.regexp_extract(u, _PATH, 1)
 
 
-def strip_trailing_slashes(u: Column) -> Column:
-    return F.regexp_replace(u, "/+$", "")
+def _without_dots(u: Column) -> Column:
+    """An absolute url without the segments ``.`` and ``..`` in its path."""
+    p = path(u)
+    steps = F.aggregate(
+        F.split(F.substr(p, F.lit(2)), "/"), F.array().cast("array<string>"),
+        lambda kept, step: F.when(step == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0))))
+        .when(step == ".", kept).otherwise(F.concat(kept, F.array(step))))
+    folder = F.when(p.rlike(r"/\.\.?$") & (F.size(steps) > 0), "/").otherwise("")
+    head = F.concat(scheme(u), F.lit("://"), authority(u))
+    tail = F.substr(u, F.length(head) + F.length(p) + 1)
+    return F.when(p.rlike(r"/\.\.?(/|$)"), F.concat(head, F.lit("/"), F.array_join(steps, "/"), folder, tail)).otherwise(u)
 
 
 def resolve_url(base: Column, ref: Column) -> Column:
@@ -37,8 +46,8 @@ def resolve_url(base: Column, ref: Column) -> Column:
 
     Absolute refs are kept; '//host' takes the base scheme; '/path' the base
     origin; '?q' and '#f' replace the base query or fragment; anything else
-    is taken relative to the base path up to its last '/'. Dot segments are
-    not collapsed.
+    is taken relative to the base path up to its last '/', and '.' and '..'
+    steps are followed.
     """
     origin = F.concat(scheme(base), F.lit("://"), authority(base))
     p = path(base)
@@ -49,20 +58,19 @@ def resolve_url(base: Column, ref: Column) -> Column:
         F.when(ref.isNull(), F.lit(None).cast("string"))
         .when(ref.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), ref)
         .when(ref.startswith("//"), F.concat(scheme(base), F.lit(":"), ref))
-        .when(ref.startswith("/"), F.concat(origin, ref))
+        .when(ref.startswith("/"), _without_dots(F.concat(origin, ref)))
         .when(ref == "", no_frag)
         .when(ref.startswith("?"), F.concat(no_query, ref))
         .when(ref.startswith("#"), F.concat(no_frag, ref))
-        .otherwise(F.concat(origin, directory, ref))
+        .otherwise(_without_dots(F.concat(origin, directory, ref)))
     )
 
 
 def collapse_path_slashes(u: Column) -> Column:
     """Replace runs of '/' by one '/' in the path of an absolute url only."""
     head = F.regexp_extract(u, r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)", 1)
-    rest = F.substring(u, F.length(head) + 1, 1 << 30)
-    p = F.regexp_extract(rest, r"^([^?#]*)", 1)
-    tail = F.substring(rest, F.length(p) + 1, 1 << 30)
+    p = path(u)
+    tail = F.substr(u, F.length(head) + F.length(p) + 1)
     return F.when(head != "", F.concat(head, F.regexp_replace(p, "/{2,}", "/"), tail)).otherwise(u)
 
 

@@ -21,10 +21,11 @@ def asof_latest(targets: DataFrame, events: DataFrame, key: str, ts: str,
     """Add column ``out`` to ``targets``: ``value`` of the latest event with the
     same ``key`` and ``ts`` at or before the target's ``ts`` (null if none).
 
-    Events win ties with targets at the same instant. ``targets`` must not
-    already hold a column named ``out``.
+    Events win ties with targets at the same instant; of several events at one
+    instant, the one with the greatest ``value`` is the latest. Null keys match
+    nothing. ``targets`` must not already hold a column named ``out``.
     """
-    ev = events.select(F.col(key).alias("_k"), F.col(ts).alias("_t"),
+    ev = events.filter(F.col(key).isNotNull()).select(F.col(key).alias("_k"), F.col(ts).alias("_t"),
                        F.col(value).alias("_v"), F.lit(0).alias("_side"))
     tg = targets.withColumn("_row", F.monotonically_increasing_id()).transform(checkpointed)
     tk = tg.select(F.col(key).alias("_k"), F.col(ts).alias("_t"),
@@ -32,7 +33,7 @@ def asof_latest(targets: DataFrame, events: DataFrame, key: str, ts: str,
                    F.lit(1).alias("_side"), F.col("_row"))
     both = ev.withColumn("_row", F.lit(None).cast("long")).unionByName(tk)
     both = both.withColumn("_day", F.to_date("_t"))
-    order = [F.col("_t"), F.col("_side")]
+    order = [F.col("_t"), F.col("_side"), F.col("_v")]
     in_day = Window.partitionBy("_k", "_day").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     carried = both.withColumn("_same_day", F.last("_v", ignorenulls=True).over(in_day))
@@ -41,7 +42,7 @@ def asof_latest(targets: DataFrame, events: DataFrame, key: str, ts: str,
     # targets; a target day's row sorts before the same day's event row, so
     # it carries only strictly earlier days forward.
     event_days = (ev.withColumn("_day", F.to_date("_t")).groupBy("_k", "_day")
-                  .agg(F.max_by("_v", F.struct("_t")).alias("_day_last"))
+                  .agg(F.max_by("_v", F.struct("_t", "_v")).alias("_day_last"))
                   .withColumn("_dside", F.lit(1)))
     target_days = (carried.filter("_side = 1").select("_k", "_day").distinct()
                    .withColumn("_day_last", F.lit(None).cast(ev.schema["_v"].dataType))

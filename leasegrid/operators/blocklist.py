@@ -2,46 +2,51 @@
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasegrid.sources.blocklist import read_blocklist
 
 DEFAULT_LISTS = ["resource_types", "url_patterns"]
 
-# Rule lists are configuration; up to this many values are inlined into one
-# expression, beyond it the match runs as a join.
-MAX_INLINE_RULES = 5000
 
+def pattern_regex(pattern: Column) -> Column:
+    """Whole-url regex of a wildcard pattern: '*' is any text, the rest literal, case is ignored."""
+    literal = F.regexp_replace(pattern, r"([\\.\[\]{}()+?^$|])", r"\\$1")
+    return F.concat(F.lit("(?is)^"), F.replace(literal, F.lit("*"), F.lit(".*")), F.lit("$"))
+
+
+def pattern_token(pattern: Column) -> Column:
+    """The longest run of letters and digits that every matching url holds as a whole.
+
+    Runs next to a '*' may continue in the url, so they don't count. Null if
+    the pattern has none.
+    """
+    runs = F.regexp_extract_all(F.lower(pattern), F.lit(r"(?<![a-z0-9*])([a-z0-9]+)(?![a-z0-9*])"), F.lit(1))
+    return F.array_max(F.transform(runs, lambda r: F.struct(F.length(r).alias("n"), r.alias("run")))).run
+
+
+def blocked_urls(urls: DataFrame, patterns: DataFrame) -> DataFrame:
+    """The ``url`` values that match a ``pattern``.
 
-def wildcard_regex(pattern: str) -> str:
-    """Whole-url regex of a wildcard pattern: '*' is any text, the rest literal."""
-    return "^" + ".*".join(re.escape(p) for p in pattern.split("*")) + "$"
+    A pattern meets only urls that hold its token; those few without a token
+    are held against every url.
+    """
+    urls = urls.select("url").distinct()
+    rules = patterns.select(pattern_token(F.col("pattern")).alias("token"), pattern_regex(F.col("pattern")).alias("rx"))
+    tokens = F.array_distinct(F.regexp_extract_all(F.lower("url"), F.lit("([a-z0-9]+)"), F.lit(1)))
+    matches = F.rlike("url", F.col("rx"))
+    by_token = urls.select("url", F.explode(tokens).alias("token")).join(rules, "token").filter(matches)
+    anywhere = urls.join(rules.filter(F.col("token").isNull()), matches, "left_semi")
+    return by_token.select("url").unionByName(anywhere).distinct()
 
 
 def block_resources(requests: DataFrame, rules: DataFrame,
                     lists: list[str] | None = None) -> DataFrame:
     """Requests kept after the blocklist: type match (case-insensitive) first,
     else whole-url wildcard match (case-insensitive)."""
-    lists = lists or DEFAULT_LISTS
-    entries = read_blocklist(rules).filter(F.col("list_name").isin(lists))
-    small = entries.limit(MAX_INLINE_RULES + 1).collect()
-    if len(small) <= MAX_INLINE_RULES:
-        types = sorted({r.value.lower() for r in small if r.kind == "type"})
-        patterns = sorted({r.value for r in small if r.kind == "pattern"})
-        blocked = F.lit(False)
-        if types:
-            blocked = blocked | F.coalesce(F.lower("resource_type").isin(types), F.lit(False))
-        if patterns:
-            rx = "(?i)(?:" + "|".join(wildcard_regex(p) for p in patterns) + ")"
-            blocked = blocked | F.coalesce(F.col("url").rlike(rx), F.lit(False))
-        return requests.filter(~blocked)
-    types = entries.filter("kind = 'type'").select(F.lower("value").alias("_t")).distinct()
-    pats = entries.filter("kind = 'pattern'").select("value").distinct()
-    rx = F.concat(F.lit("(?i)^"), F.regexp_replace(
-        F.regexp_replace("value", r"([\\.\[\]{}()+?^$|])", r"\\$1"), r"\*", ".*"), F.lit("$"))
-    pats = pats.select(rx.alias("_rx"))
-    kept = requests.join(types, F.lower(requests.resource_type) == F.col("_t"), "left_anti")
-    return kept.join(pats, F.col("url").rlike(F.col("_rx")), "left_anti")
+    entries = read_blocklist(rules).filter(F.col("list_name").isin(lists or DEFAULT_LISTS))
+    types = entries.filter("kind = 'type'").select(F.lower("value").alias("_type")).distinct()
+    kept = requests.join(types, F.lower(requests.resource_type) == F.col("_type"), "left_anti")
+    patterns = entries.filter("kind = 'pattern'").select(F.col("value").alias("pattern")).distinct()
+    return kept.join(blocked_urls(kept, patterns), "url", "left_anti").select(*requests.columns)

@@ -86,13 +86,6 @@ def removal_blockers(properties: DataFrame, floorplans: DataFrame, units: DataFr
     return parts[0].unionByName(parts[1])
 
 
-def blocked_parents(parent: DataFrame, pk: str, child: DataFrame, fk: str,
-                    parent_ids: list) -> DataFrame:
-    """Parents among ``parent_ids`` that cannot be removed because children point to them."""
-    wanted = parent.filter(F.col(pk).isin(list(parent_ids)))
-    return wanted.join(child.select(F.col(fk).alias(pk)).distinct(), pk, "left_semi")
-
-
 def colliding_urls(properties: DataFrame) -> DataFrame:
     """Upsert keys (url without trailing '/') held by two or more properties."""
     return (properties.groupBy(url_key(F.col("url")).alias("url_key"))

@@ -64,7 +64,7 @@ def view_models(listings: DataFrame, variable: str = VIEW_MODEL_VARIABLE) -> Dat
     line = H.first(F.filter(lines, lambda l: l.contains(variable)))
     text = F.regexp_replace(strip_ws(line), r"^;+|;+$", "")
     prefix = f"{variable} = "
-    text = F.when(text.startswith(prefix), F.substring(text, len(prefix) + 1, 1 << 30)).otherwise(text)
+    text = F.when(text.startswith(prefix), F.substr(text, F.lit(len(prefix) + 1))).otherwise(text)
     ok = F.try_parse_json(text).isNotNull() & strip_ws(text).startswith("{")
     return (listings.filter(F.col("body").contains(variable))
             .select("snapshot_id", "url", "start_url", "fetched_at",
@@ -204,16 +204,17 @@ def floorplan_cards(fp_lists: DataFrame) -> DataFrame:
     n = F.col("nodes")
     card_pred = H.all_of(H.has_class("rracFloorplan"),
                          H.has_ancestor(n, H.id_is("all_available_tab")))
-    cards = tree.select("snapshot_id", "start_url", "fetched_at", "nodes",
-                        F.posexplode(H.select(n, card_pred)).alias("card_pos", "card"))
-    card = F.col("card")
+    cards = tree.select("snapshot_id", "start_url", "fetched_at",
+                        F.posexplode(H.cut_out(n, card_pred)).alias("card_pos", "part"))
+    part = F.col("part")
+    card = part[0]
 
-    def in_card(pred):
-        return H.within(n, card, pred)
+    def first_below(tag: str, class_name: str) -> Column:
+        """The card's first ``tag`` inside an element of the given class, the card included."""
+        return H.first(H.within(part, card, lambda d: (d.tag == tag) & F.exists(
+            F.filter(d.anc, lambda a: a >= card.pre), lambda a: H.has_class(class_name)(H.node_at(part, a)))))
 
-    decp_p = H.first(in_card(H.all_of(
-        H.tag_is("p"),
-        lambda d: F.exists(d.anc, lambda a: (a >= card.pre) & H.has_class("decp")(H.node_at(n, a))))))
+    decp_p = first_below("p", "decp")
     desc = H.first_own_text(decp_p)
     parts = F.transform(F.split(desc, r"\|"), lambda p: strip_ws(p))
 
@@ -222,9 +223,7 @@ def floorplan_cards(fp_lists: DataFrame) -> DataFrame:
         return F.split(part, " ")[0]
 
     bath = word_of(lambda p: ~p.contains("Bed") & p.contains("Bath"))
-    right_a = H.first(in_card(H.all_of(
-        H.tag_is("a"),
-        lambda d: F.exists(d.anc, lambda a: (a >= card.pre) & H.has_class("right-sec")(H.node_at(n, a))))))
+    right_a = first_below("a", "right-sec")
     return cards.select(
         "snapshot_id", F.col("card_pos").cast("int"), "start_url", "fetched_at",
         H.attr(card, "data-id").alias("floorplan_id"),
@@ -236,15 +235,16 @@ def floorplan_cards(fp_lists: DataFrame) -> DataFrame:
     )
 
 
-def unit_list_requests(cards: DataFrame, scripts: DataFrame) -> DataFrame:
+def unit_list_requests(fp_lists: DataFrame, scripts: DataFrame) -> DataFrame:
     """One unit-list request per card with an onclick, with its page's script values.
 
     Each floorplan list takes the vendor script of the same start_url fetched
     most recently at or before it (the script of its own crawl).
     """
+    cards = floorplan_cards(fp_lists)
     vars_ = script_vars(scripts).withColumn(
         "_vals", F.struct("snapshot_id", "site_id", "desired_movein_date"))
-    lists = cards.select("snapshot_id", "start_url", "fetched_at").distinct()
+    lists = fp_lists.select("snapshot_id", "start_url", "fetched_at")
     linked = asof_latest(lists, vars_, "start_url", "fetched_at", "_vals", "script")
     args = F.split(
         F.regexp_replace(F.regexp_replace("onclick", r"^getUnitListByFloor\(", ""), r"\);$", ""), ",")
@@ -267,42 +267,43 @@ def _clean_value(v: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(strip_ws(v), r"^\$+|\$+$", ""), ",", "")
 
 
-def _label_span(label: str):
-    """Predicate: a span whose first own text contains ``label``."""
-    return lambda d: (d.tag == "span") & F.coalesce(H.first_own_text(d).contains(label), F.lit(False))
-
-
 def _matrix_span(d: Column) -> Column:
     return (d.tag == "span") & F.coalesce(
         H.attr(d, "class").contains("term_plan_matrix_wrapper"), F.lit(False))
 
 
-def labelled_value(n: Column, row: Column, labels: list[str]) -> Column:
-    """Value of the first label found in the row's cells (see module docs).
+def row_cells(part: Column) -> Column:
+    """Labels and candidate values of every table cell in a row's subtree.
 
-    Every search runs over the subtree slice of the row or of one cell, so
-    the work per row grows with the row's size only.
+    A cell's ``labels`` are the first own texts of its spans. Its value stands
+    in its own text (``direct``), in price-matrix spans (``matrix``), or in the
+    first text below another element (``nested``).
     """
-    inner = H.subtree(n, row)
+    def cell(c: Column) -> Column:
+        inside = H.subtree(part, c)
+        children = F.filter(inside, lambda d: (d.parent == c.pre) & (d.tag != H.TEXT))
+        return F.struct(
+            F.transform(F.filter(children, H.tag_is("span")), H.first_own_text).alias("labels"),
+            F.filter(c.own_texts, lambda t: strip_ws(t) != "").alias("direct"),
+            F.flatten(F.transform(F.filter(inside, _matrix_span), lambda m: m.own_texts)).alias("matrix"),
+            H.first(F.flatten(F.transform(F.filter(children, lambda d: d.tag != "span"),
+                                          lambda d: H.texts(H.subtree(part, d))))).alias("nested"))
+
+    return F.transform(H.within(part, part[0], H.tag_is("td")), cell)
+
+
+def labelled_value(cells: Column, labels: list[str]) -> Column:
+    """Value of the cells that carry the first label found."""
     values = []
     for label in labels:
-        spans = F.filter(inner, _label_span(label))
-        cell_ids = F.array_distinct(F.transform(spans, lambda s: s.parent))
-        cells = F.filter(F.transform(cell_ids, lambda i: H.node_at(n, i)), lambda c: c.tag == "td")
-        direct = F.flatten(F.transform(cells, lambda c: F.filter(c.own_texts, lambda t: strip_ws(t) != "")))
-        matrix = F.flatten(F.transform(cells, lambda c: F.flatten(F.transform(
-            F.filter(H.subtree(n, c), _matrix_span), lambda m: m.own_texts))))
-        # First text under a non-span element child of a cell.
-        nested = H.first(F.flatten(F.transform(cells, lambda c: F.flatten(F.transform(
-            F.filter(H.subtree(n, c), lambda d: (d.parent == c.pre) & (d.tag != H.TEXT)
-                     & (d.tag != "span")),
-            lambda ch: H.texts(H.subtree(n, ch)))))))
-        value = (F.when(F.size(cells) == 0, F.lit(None).cast("string"))
-                 .when(F.size(direct) > 0, _clean_value(F.array_join(direct, " ")))
-                 .when(F.size(matrix) > 0, _clean_value(F.array_join(matrix, " ")))
-                 .when(nested.isNotNull() & (nested != ""), strip_ws(nested)))
-        values.append(value)
-    return F.coalesce(*values) if len(values) > 1 else values[0]
+        found = F.filter(cells, lambda c: F.exists(c.labels, lambda t: F.coalesce(t.contains(label), F.lit(False))))
+        direct = F.flatten(F.transform(found, lambda c: c.direct))
+        matrix = F.flatten(F.transform(found, lambda c: c.matrix))
+        nested = H.first(F.filter(F.transform(found, lambda c: c.nested), lambda t: t.isNotNull()))
+        values.append(F.when(F.size(direct) > 0, _clean_value(F.array_join(direct, " ")))
+                      .when(F.size(matrix) > 0, _clean_value(F.array_join(matrix, " ")))
+                      .when(nested != "", strip_ws(nested)))
+    return F.coalesce(*values)
 
 
 def unit_rows(unit_lists: DataFrame, labels: dict[str, list[str]] | None = None) -> DataFrame:
@@ -310,14 +311,16 @@ def unit_rows(unit_lists: DataFrame, labels: dict[str, list[str]] | None = None)
     labels = labels or UNIT_LABELS
     tree = with_tree(unit_lists, F.get_json_object("body", "$.str"))
     n = F.col("nodes")
-    rows = tree.select("snapshot_id", "start_url", "floorplan_id", "fetched_at", "nodes",
-                       F.posexplode(H.select(n, H.all_of(H.tag_is("tr"), H.has_class("unitlisting"))))
-                       .alias("row_pos", "row"))
-    row = F.col("row")
-    values = {k: labelled_value(n, row, v) for k, v in labels.items()}
-    lease = H.first(H.within(n, row, H.all_of(H.tag_is("a"), H.attr_starts("id", "goto_lease_"),
-                                             H.has_attr("href"))))
-    href = H.attr(lease, "href")
+    rows = tree.select("snapshot_id", "start_url", "floorplan_id", "fetched_at",
+                       F.posexplode(H.cut_out(n, H.all_of(H.tag_is("tr"), H.has_class("unitlisting"))))
+                       .alias("row_pos", "part"))
+    part = F.col("part")
+    lease = H.first(H.within(part, part[0], H.all_of(H.tag_is("a"), H.attr_starts("id", "goto_lease_"),
+                                                     H.has_attr("href"))))
+    rows = rows.select("snapshot_id", "row_pos", "start_url", "floorplan_id", "fetched_at",
+                       row_cells(part).alias("cells"), H.attr(lease, "href").alias("href"))
+    values = {k: labelled_value(F.col("cells"), v) for k, v in labels.items()}
+    href = F.col("href")
     link_ok = F.coalesce(href.contains("?"), F.lit(False))
     building = F.coalesce(F.when(link_ok, query_param(href, "BuildingID")), values["building_name"])
     term = F.when(link_ok, query_param(href, "Term"))
@@ -358,29 +361,28 @@ def normalize_availability(rows: DataFrame, text: str = "availability",
     })
 
 
-def link_chain(listings: DataFrame, scripts: DataFrame, cards: DataFrame,
+def link_chain(listings: DataFrame, scripts: DataFrame, fp_lists: DataFrame,
                unit_lists: DataFrame) -> DataFrame:
     """Tie each unit-list response to its crawl's listing, vendor script and card.
 
-    Every response takes the latest response of each earlier kind with the
-    same start_url fetched at or before it, so each crawl links to its own
-    pages; the card is the one of that floorplan list whose data-id equals
+    The responses of a crawl follow each other on one start_url, so the chain
+    is walked backwards: the unit list takes the latest floorplan list at or
+    before it, that list its latest vendor script, and that script its latest
+    listing. The card is the one of that floorplan list whose data-id equals
     the unit list's floorplan id. Responses missing any link give no row.
     """
-    ul = unit_lists.select(F.col("snapshot_id").alias("unit_list_id"), "start_url",
-                           "floorplan_id", "fetched_at")
-    lists = cards.select("snapshot_id", "start_url", "fetched_at").distinct()
-    ul = asof_latest(ul, lists, "start_url", "fetched_at", "snapshot_id", "floorplan_list_id")
-    ul = asof_latest(ul, scripts.select("snapshot_id", "start_url", "fetched_at"),
-                     "start_url", "fetched_at", "snapshot_id", "script_id")
-    ul = asof_latest(ul, listings.select("snapshot_id", "start_url", "fetched_at"),
-                     "start_url", "fetched_at", "snapshot_id", "listing_id")
-    c = cards.select(F.col("snapshot_id").alias("floorplan_list_id"), "card_pos",
-                     F.col("floorplan_id"))
-    return (ul.filter(F.col("listing_id").isNotNull() & F.col("script_id").isNotNull())
-            .join(c, ["floorplan_list_id", "floorplan_id"])
-            .select("unit_list_id", "listing_id", "script_id", "floorplan_list_id",
-                    "card_pos", "start_url", "floorplan_id"))
+    ids = ["unit_list_id"]
+    chain = unit_lists.select(F.col("snapshot_id").alias("unit_list_id"), "start_url", "floorplan_id", "fetched_at")
+    for name, earlier in (("floorplan_list_id", fp_lists), ("script_id", scripts), ("listing_id", listings)):
+        events = earlier.select("start_url", "fetched_at", F.struct("snapshot_id", "fetched_at").alias("_response"))
+        found = asof_latest(chain, events, "start_url", "fetched_at", "_response", "_found")
+        chain = found.filter(F.col("_found").isNotNull()).select(
+            *ids, F.col("_found.snapshot_id").alias(name), "start_url", "floorplan_id", "_found.fetched_at")
+        ids.append(name)
+    cards = floorplan_cards(fp_lists).select(
+        F.col("snapshot_id").alias("floorplan_list_id"), "card_pos", "floorplan_id")
+    return chain.join(cards, ["floorplan_list_id", "floorplan_id"]).select(
+        "unit_list_id", "listing_id", "script_id", "floorplan_list_id", "card_pos", "start_url", "floorplan_id")
 
 
 def extraction_counts(fp_lists: DataFrame, unit_lists: DataFrame) -> DataFrame:

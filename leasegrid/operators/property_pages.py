@@ -35,6 +35,8 @@ MARKER_TEMPLATES = {
 
 # JSON-LD types that identify a property block.
 JSONLD_TYPES = ["Apartment", "ApartmentComplex", "LocalBusiness", "WebSite"]
+# The same types by how closely they describe the property, best first.
+JSONLD_RANKS = [["Apartment", "ApartmentComplex", "LocalBusiness"], ["WebSite"]]
 
 # Templates whose footer layout has an address rule.
 FOOTER_TEMPLATES = ["repli360"]
@@ -84,13 +86,25 @@ def classify_pages(pages: DataFrame, domains: dict | None = None,
                             template_engine(F.col("url"), F.col("nodes"), domains, markers))
 
 
-def discover_links(index_pages: DataFrame, allowed_domains: list[str] | None = None) -> DataFrame:
-    """Property links (.community-list article[data-comp='property'] a[href]), resolved."""
+def in_community_list(nodes: Column):
+    """Predicate: a property's article in the community list of an index page."""
+    return H.all_of(H.tag_is("article"), H.attr_equals("data-comp", "property"),
+                    H.has_ancestor(nodes, H.has_class("community-list")))
+
+
+def in_location_list(nodes: Column):
+    """Predicate: an entry of a search page's list of locations."""
+    return H.has_class("location-list__item")
+
+
+def discover_links(index_pages: DataFrame, allowed_domains: list[str] | None = None,
+                   place=in_community_list) -> DataFrame:
+    """Links inside elements that ``place`` accepts, resolved against the page's url.
+
+    With ``allowed_domains``, only links to these domains and those below them.
+    """
     n = F.col("nodes")
-    pred = H.all_of(
-        H.tag_is("a"), H.has_attr("href"),
-        H.has_ancestor(n, H.all_of(H.tag_is("article"), H.attr_equals("data-comp", "property"),
-                                   H.has_ancestor(n, H.has_class("community-list")))))
+    pred = H.all_of(H.tag_is("a"), H.has_attr("href"), H.has_ancestor(n, place(n)))
     links = (with_tree(index_pages)
              .select("snapshot_id", "url", F.posexplode(H.select(n, pred)).alias("link_pos", "a"))
              .select("snapshot_id", F.col("link_pos").cast("int"),
@@ -105,27 +119,48 @@ def discover_links(index_pages: DataFrame, allowed_domains: list[str] | None = N
     return links
 
 
-def pick_jsonld(pages: DataFrame, accepted: list[str] | None = None) -> DataFrame:
-    """Metadata of the last accepted JSON-LD block per page (pages carry ``nodes``).
+def follow_location_links(search_pages: DataFrame, location_pages: DataFrame,
+                          allowed_domains: list[str] | None = None) -> DataFrame:
+    """Each location page that a search page links to, with the cards it last showed.
+
+    Only the latest snapshot of each location url is parsed.
+    """
+    links = discover_links(search_pages, allowed_domains, in_location_list).select(
+        "snapshot_id", F.col("url").alias("location_url"))
+    links = links.join(search_pages.select("snapshot_id", F.col("url").alias("search_url")), "snapshot_id").select(
+        "search_url", "location_url").distinct()
+    latest = location_pages.groupBy("url").agg(F.max(F.struct("fetched_at", "snapshot_id")).alias("_last"))
+    pages = location_pages.join(latest.select("_last.snapshot_id"), "snapshot_id", "left_semi")
+    cards = with_tree(pages).select(
+        F.col("url").alias("location_url"), "snapshot_id", "fetched_at",
+        F.coalesce(F.size(H.select(F.col("nodes"), H.has_class("community-card"))), F.lit(0)).cast("long").alias("n_cards"))
+    return links.join(cards, "location_url").select("search_url", "location_url", "snapshot_id", "fetched_at", "n_cards")
+
+
+def jsonld_blocks(n: Column, accepted: list[str]) -> Column:
+    """The accepted JSON-LD blocks of a page in document order.
 
     Blocks that are not JSON objects or lack ``@type`` are skipped; ``@type``
-    may be a string or a list.
+    may be a string or a list. ``rank`` is the block's best place in
+    ``JSONLD_RANKS``, 0 for the best.
     """
-    accepted = accepted or JSONLD_TYPES
-    n = F.col("nodes")
     scripts = H.select(n, H.all_of(H.tag_is("script"),
                                    H.attr_equals("type", "application/ld+json")))
     blocks = F.transform(scripts, lambda s: F.array_join(s.own_texts, ""))
 
-    def block_info(text: Column) -> Column:
+    def has_type(types: Column, names: list[str]) -> Column:
+        return F.coalesce(F.arrays_overlap(types, F.array(*[F.lit(a) for a in names])), F.lit(False))
+
+    def block_info(text: Column, pos: Column) -> Column:
         is_obj = strip_ws(text).startswith("{") & F.try_parse_json(text).isNotNull()
         t = F.get_json_object(text, "$['@type']")
         types = F.when(strip_ws(t).startswith("["), F.from_json(t, "array<string>")) \
             .otherwise(F.array(t))
-        ok = is_obj & t.isNotNull() & F.coalesce(
-            F.arrays_overlap(types, F.array(*[F.lit(a) for a in accepted])), F.lit(False))
+        ok = is_obj & t.isNotNull() & has_type(types, accepted)
+        rank = F.coalesce(*(F.when(has_type(types, names), F.lit(i)) for i, names in enumerate(JSONLD_RANKS)),
+                          F.lit(len(JSONLD_RANKS)))
         return F.struct(
-            ok.alias("ok"),
+            ok.alias("ok"), rank.alias("rank"), pos.alias("pos"),
             F.get_json_object(text, "$.name").alias("name"),
             F.get_json_object(text, "$.address.streetAddress").alias("street_address"),
             F.get_json_object(text, "$.address.addressLocality").alias("locality"),
@@ -133,8 +168,27 @@ def pick_jsonld(pages: DataFrame, accepted: list[str] | None = None) -> DataFram
             F.get_json_object(text, "$.address.postalCode").alias("postal_code"),
         )
 
-    winner = H.last(F.filter(F.transform(blocks, block_info), lambda b: b.ok))
-    return pages.withColumn("jsonld", winner)
+    return F.filter(F.transform(blocks, block_info), lambda b: b.ok)
+
+
+def pick_jsonld(pages: DataFrame, accepted: list[str] | None = None) -> DataFrame:
+    """Metadata of the last accepted JSON-LD block per page (pages carry ``nodes``)."""
+    return pages.withColumn("jsonld", H.last(jsonld_blocks(F.col("nodes"), accepted or JSONLD_TYPES)))
+
+
+def jsonld_by_priority(pages: DataFrame) -> DataFrame:
+    """The block of the best-ranked type per page, the last one if several share it.
+
+    ``differs`` tells whether :func:`pick_jsonld` takes another block. Pages
+    without an accepted block give no row (pages carry ``nodes``).
+    """
+    found = pages.select("snapshot_id", jsonld_blocks(F.col("nodes"), JSONLD_TYPES).alias("blocks")).filter(
+        F.size("blocks") > 0)
+    best = F.array_min(F.transform("blocks", lambda b: b["rank"]))
+    return found.withColumn("best", best).withColumn(
+        "block", H.last(F.filter("blocks", lambda b: b["rank"] == F.col("best")))).select(
+        "snapshot_id", "block.name", "block.street_address", "block.locality", "block.region", "block.postal_code",
+        (F.col("block.pos") != H.last(F.col("blocks")).pos).alias("differs"))
 
 
 def footer_lines(pages: DataFrame) -> DataFrame:
@@ -269,12 +323,12 @@ def location_cards(location_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     n = F.col("nodes")
     cards = (with_tree(location_pages)
-             .select("snapshot_id", "url", "fetched_at", "nodes",
-                     F.posexplode(H.select(n, H.has_class("community-card"))).alias("card_pos", "card")))
-    card = F.col("card")
+             .select("snapshot_id", "url", "fetched_at",
+                     F.posexplode(H.cut_out(n, H.has_class("community-card"))).alias("card_pos", "part")))
+    part = F.col("part")
 
     def first_in_card(pred):
-        return H.first(H.within(n, card, pred))
+        return H.first(H.within(part, part[0], pred))
 
     link = first_in_card(H.all_of(H.tag_is("a"), H.has_class("community-card__title"), H.has_attr("href")))
     href = H.attr(link, "href")

@@ -41,9 +41,9 @@ def widget_unit_items(spark: SparkSession, root: str) -> tuple[DataFrame, DataFr
     Returns (items, rejects): rows with unreadable availability, or without a
     floorplan card of their crawl, are rejected with a reason.
     """
-    cards = L.floorplan_cards(read_snapshots(spark, root, "floorplan_list"))
+    lists = read_snapshots(spark, root, "floorplan_list")
+    cards = L.floorplan_cards(lists)
     rows = L.normalize_availability(L.unit_rows(read_snapshots(spark, root, "unit_list")))
-    lists = cards.select("snapshot_id", "start_url", "fetched_at").distinct()
     linked = asof_latest(rows, lists, "start_url", "fetched_at", "snapshot_id", "floorplan_list_id")
     c = cards.select(F.col("snapshot_id").alias("floorplan_list_id"), "floorplan_id",
                      "floorplan_name", "num_bedrooms", "num_bathrooms", "square_footage")

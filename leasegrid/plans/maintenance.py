@@ -57,20 +57,12 @@ def merge_split_units(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     units, prices = integrity.merge_split_units(t["apartment_units"], t["price_history"])
     wh = Warehouse(spark, root, new_work_dir(spark, "merge-split-units"))
-    wh.commit("00000000", {"apartment_units_merged": units, "price_history_merged": prices})
-    after = {
-        "apartment_units": wh.written("apartment_units_merged", "00000000",
-                                      TABLE_DDL["apartment_units"]),
-        "price_history": wh.written("price_history_merged", "00000000",
-                                    TABLE_DDL["price_history"]),
-    }
-    if not integrity.audit_unique(after).isEmpty():
+    wh.commit("00000000", {"apartment_units": units, "price_history": prices},
+              replaced=["apartment_units", "price_history"])
+    if not integrity.audit_unique({n: wh.table(n) for n in ("apartment_units", "price_history")}).isEmpty():
         raise RuntimeError("duplicate keys after merging split units")
-    return wh.written("price_history_merged", "00000000",
-                      "scraped_at TIMESTAMP, unit_id BIGINT, rent_usd DECIMAL(8,2), "
-                      "deposit_usd DECIMAL(8,2), min_lease_term_months SMALLINT, "
-                      "is_available BOOLEAN, available_date DATE, original_unit_id BIGINT"
-                      ).select("scraped_at", "unit_id", "rent_usd", "original_unit_id")
+    return wh.written("price_history", "00000000", f"{TABLE_DDL['price_history']}, original_unit_id BIGINT").select(
+        "scraped_at", "unit_id", "rent_usd", "original_unit_id")
 
 
 def raw_unit_dedup(spark: SparkSession, root: str) -> DataFrame:

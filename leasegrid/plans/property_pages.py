@@ -116,27 +116,36 @@ def index_property_pages(spark: SparkSession, root: str,
     return wh.table("properties")
 
 
-def index_location_cards(spark: SparkSession, root: str,
-                         company_name: str = LOCATION_PAGE_COMPANY) -> DataFrame:
-    """Property records of the community cards on company location pages."""
+def _upsert_location_cards(spark: SparkSession, root: str, company_name: str) -> tuple[DataFrame, Warehouse]:
+    """Read all location pages and upsert their cards; returns the card records and the tables."""
     records, rejects = P.location_cards(_kind(spark, root, "location"))
     records = records.transform(checkpointed)
-    wh = Warehouse(spark, root, new_work_dir(spark, "index-location-cards"))
+    wh = Warehouse(spark, root, new_work_dir(spark, "location-cards"))
     rows = _record_rows(records.withColumn("company_name", F.lit(company_name)))
     load_id = property_load.load_property_records(wh, rows)
     wh.commit(f"{load_id}-cards", {"location_card_rejects": rejects})
+    return records, wh
+
+
+def index_location_cards(spark: SparkSession, root: str,
+                         company_name: str = LOCATION_PAGE_COMPANY) -> DataFrame:
+    """Property records of the community cards on company location pages."""
+    records, _ = _upsert_location_cards(spark, root, company_name)
     return records.drop("fetched_at")
 
 
 def load_location_cards(spark: SparkSession, root: str,
                         company_name: str = LOCATION_PAGE_COMPANY) -> DataFrame:
-    """Upsert the location-card records into properties; returns the table after the load."""
-    records, rejects = P.location_cards(_kind(spark, root, "location"))
-    wh = Warehouse(spark, root, new_work_dir(spark, "index-location-cards"))
-    rows = _record_rows(records.withColumn("company_name", F.lit(company_name))).transform(checkpointed)
-    load_id = property_load.load_property_records(wh, rows)
-    wh.commit(f"{load_id}-cards", {"location_card_rejects": rejects})
-    return wh.table("properties")
+    """The properties table after the location pages' cards were upserted into it."""
+    _, wh = _upsert_location_cards(spark, root, company_name)
+    return wh.table("properties").select(
+        "property_id", "url", "property_name", "address", "city", "state", "postal_code", "template_engine",
+        "company_id", "updated_source")
+
+
+def jsonld_by_priority(spark: SparkSession, root: str) -> DataFrame:
+    """Metadata block of the best-ranked type on every property page."""
+    return P.jsonld_by_priority(P.with_tree(_kind(spark, root, "property")))
 
 
 def page_tag_counts(spark: SparkSession, root: str) -> DataFrame:

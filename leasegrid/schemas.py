@@ -79,12 +79,6 @@ REFERENCES = [
      "apartment_units", "unit_id"),
 ]
 
-# Text fields of a raw promotion record in the item feed.
-PROMO_DDL = (
-    "scraped_at STRING, ext_promo_id STRING, property_url STRING, text STRING, "
-    "ext_floorplan_id STRING, has_available_units STRING"
-)
-
 
 def schema_of(name: str) -> StructType:
     """StructType of a stored table or raw record table by name."""

@@ -45,21 +45,21 @@ def stream_load(spark: SparkSession, landing: str, warehouse: Warehouse, checkpo
         load_unit_records(warehouse, batch, load_id=stream_load_id(epoch_id),
                           null_building=null_building)
 
+    start = len(_stream_loads(warehouse))
     query = (records.writeStream.foreachBatch(load_batch)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
-    start = len(_stream_commits(warehouse))
     if max_batches is None:
         query.awaitTermination()
     else:
-        while query.isActive and len(_stream_commits(warehouse)) - start < max_batches:
+        while query.isActive and len(_stream_loads(warehouse)) - start < max_batches:
             time.sleep(0.2)
         query.stop()
     if query.exception() is not None:
         raise query.exception()
-    return len(_stream_commits(warehouse)) - start
+    return len(_stream_loads(warehouse)) - start
 
 
-def _stream_commits(warehouse: Warehouse) -> list[dict]:
-    return [m for m in warehouse.commits() if m["load_id"].startswith("stream-")]
+def _stream_loads(warehouse: Warehouse) -> list[str]:
+    return [load_id for load_id in warehouse.load_ids() if load_id.startswith("stream-")]

@@ -160,6 +160,35 @@ def test_pick_jsonld_last_accepted_block_wins(spark):
         "Second", "2 B St", "Springfield", "VA", "22150")
 
 
+def test_jsonld_by_priority_prefers_the_closest_type(spark):
+    def page(i, *blocks):
+        return {"kind": "property", "snapshot_id": i, "body": "".join(
+            f'<script type="application/ld+json">{json.dumps(b)}</script>' for b in blocks)}
+
+    home, site = {"@type": "Apartment", "name": "Home"}, {"@type": ["WebSite", "Thing"], "name": "Site"}
+    pages = snapshots(spark, [page(1, home, site), page(2, site, home), page(3, site), page(4, {"@type": "Person"}),
+                              page(5, home, {**home, "name": "Later"}), page(6)])
+    got = P.jsonld_by_priority(P.with_tree(pages)).collect()
+    assert sorted((r.snapshot_id, r.name, r.differs) for r in got) == [
+        (1, "Home", True), (2, "Home", False), (3, "Site", False), (5, "Later", False)]
+
+
+def test_location_links_show_the_latest_page(spark):
+    search = snapshots(spark, [{"kind": "search", "url": "https://a.example/find/", "body": (
+        '<a href="/out">x</a><div class="location-list__item"><a href="../va/">VA</a><a href="/va/">again</a></div>'
+        '<div class="location-list__item"><a href="https://b.example/md/">MD</a><a href="/never-fetched">?</a></div>')}])
+    card = '<div class="community-card"></div>'
+    places = snapshots(spark, [
+        {"kind": "location", "snapshot_id": 1, "url": "https://a.example/va/", "body": card},
+        {"kind": "location", "snapshot_id": 2, "url": "https://a.example/va/", "body": card * 2},
+        {"kind": "location", "snapshot_id": 3, "url": "https://b.example/md/", "body": "none"}])
+    got = P.follow_location_links(search, places).collect()
+    assert sorted((r.location_url, r.snapshot_id, r.n_cards) for r in got) == [
+        ("https://a.example/va/", 2, 2), ("https://b.example/md/", 3, 0)]
+    only_a = P.follow_location_links(search, places, ["a.example"]).collect()
+    assert [r.location_url for r in only_a] == ["https://a.example/va/"]
+
+
 def test_footer_lines_contacts_and_address(spark):
     body = (
         '<div class="dmFooterResp"><div class="dmRespColsWrapper">'
@@ -244,3 +273,55 @@ def test_unit_row_value_fallbacks(spark):
     # here (the <b>), and a blank value is null.
     assert r.unit_number is None
     assert (r.rent_usd, r.deposit_usd, r.availability) == ("1300", "20 50", None)
+
+
+def test_resolved_urls_follow_dot_steps(spark):
+    refs = ["../x", "./y?q=../z", "../../../w", "/r/./s/..", ".."]
+    df = spark.createDataFrame([(r,) for r in refs], "ref STRING")
+    got = [r.u for r in df.select(urls.resolve_url(F.lit("https://h.example/a/b/page"), F.col("ref")).alias("u")).collect()]
+    assert got == ["https://h.example/a/x", "https://h.example/a/b/y?q=../z", "https://h.example/w",
+                   "https://h.example/r/", "https://h.example/a/"]
+
+
+def _card_list(*ids):
+    cards = "".join(
+        f'<div class="rracFloorplan" data-id="{i}"><div class="right-sec">'
+        f'<a onclick="getUnitListByFloor(this, \'{i}\' , 2 , 77,``);">See</a></div></div>' for i in ids)
+    return f'<p>head</p><div id="all_available_tab">{cards}</div>'
+
+
+def _two_crawls(spark):
+    """Two made-up crawls of one start url; in the second, two scripts came at the same instant."""
+    def at(hour, minute=0):
+        return FETCHED.replace(hour=hour, minute=minute)
+
+    script = "var site_id = '{}'; var desiredMoveinDate='03/01/2026';"
+    return snapshots(spark, [
+        {"snapshot_id": 1, "kind": "listing", "fetched_at": at(1), "body": ""},
+        {"snapshot_id": 2, "kind": "vendor_script", "fetched_at": at(1, 1), "body": script.format(2)},
+        {"snapshot_id": 3, "kind": "floorplan_list", "fetched_at": at(1, 2), "body": _card_list("A", "B")},
+        {"snapshot_id": 4, "kind": "unit_list", "fetched_at": at(1, 3), "floorplan_id": "B", "body": "{}"},
+        {"snapshot_id": 5, "kind": "listing", "fetched_at": at(5), "body": ""},
+        {"snapshot_id": 7, "kind": "vendor_script", "fetched_at": at(5, 1), "body": script.format(7)},
+        {"snapshot_id": 6, "kind": "vendor_script", "fetched_at": at(5, 1), "body": script.format(6)},
+        {"snapshot_id": 8, "kind": "floorplan_list", "fetched_at": at(5, 2), "body": _card_list("B", "B", "C")},
+        {"snapshot_id": 9, "kind": "listing", "fetched_at": at(5, 3), "body": ""},
+        {"snapshot_id": 10, "kind": "unit_list", "fetched_at": at(5, 4), "floorplan_id": "B", "body": "{}"},
+        {"snapshot_id": 11, "kind": "unit_list", "fetched_at": at(5, 4), "floorplan_id": "A", "body": "{}"},
+        {"snapshot_id": 12, "kind": "unit_list", "fetched_at": at(0), "floorplan_id": "B", "body": "{}"},
+    ])
+
+
+def test_chain_links_responses_of_one_crawl(spark):
+    pages = _two_crawls(spark)
+    kinds = [pages.filter(F.col("kind") == k) for k in ("listing", "vendor_script", "floorplan_list", "unit_list")]
+    got = sorted(tuple(r)[:5] for r in L.link_chain(*kinds).collect())
+    assert got == [(4, 1, 2, 3, 1), (10, 5, 7, 8, 0), (10, 5, 7, 8, 1)]
+
+
+def test_unit_list_requests_use_their_own_crawls_script(spark):
+    pages = _two_crawls(spark)
+    got = L.unit_list_requests(pages.filter("kind = 'floorplan_list'"), pages.filter("kind = 'vendor_script'"))
+    assert sorted((r.snapshot_id, r.card_pos, r.floorplan_code, r.bedrooms_arg, r.site_id) for r in got.collect()) == [
+        (3, 0, "A", "2", "2"), (3, 1, "B", "2", "2"),
+        (8, 0, "B", "2", "7"), (8, 1, "B", "2", "7"), (8, 2, "C", "2", "7")]

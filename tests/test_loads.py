@@ -128,3 +128,15 @@ def test_repeated_stored_plans_count_once(spark):
                                   "floorplan_id long, property_id long, plan_name string")
     from leasegrid.operators.unit_load import stored_floorplans
     assert sorted(map(tuple, stored_floorplans(plans).collect())) == [(3, 1, "A"), (5, 1, "B"), (9, 2, "A")]
+
+
+def test_merged_units_are_gone_from_the_current_tables(spark, sf001):
+    units = read_table(spark, sf001, "apartment_units").limit(5)
+    wh = Warehouse(spark, sf001, new_work_dir(spark, "test-replace"))
+    wh.commit("a", {"apartment_units": units.limit(2)})
+    wh.commit("b", {"apartment_units": units}, replaced=["apartment_units"])
+    assert wh.table("apartment_units").count() == 5
+    wh.commit("c", {"apartment_units": units.limit(1)})
+    assert wh.table("apartment_units").count() == 6
+    assert wh.written("apartment_units", "a").count() == 2
+    assert wh.load_ids() == ["a", "b", "c"]
