@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType, _parse_datatype_string
+from pyspark.sql.types import BooleanType, DataType, StructType, TimestampType, _parse_datatype_string
 
 NULL_TEXT = "\\N"
 END_MARKER = "\\."
@@ -31,17 +31,27 @@ def _unescape(c: Column) -> Column:
     return F.replace(c, F.lit(_HOLD), F.lit("\\"))
 
 
-def write_copy_text(df: DataFrame, path: str) -> None:
-    """Write ``df`` as dump text under ``path`` (data parts plus an end-marker part)."""
+def copy_lines(df: DataFrame) -> DataFrame:
+    """Each row as one line of dump text, in the column ``value``."""
     fields = []
     for f in df.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, TimestampType):
-            text = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSSXXX")
-        else:
-            text = c.cast("string")
-        fields.append(F.coalesce(_escape(text), F.lit(NULL_TEXT)))
-    df.select(F.concat_ws("\t", *fields).alias("value")).write.mode("errorifexists").text(path)
+            c = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSSx")
+        elif isinstance(f.dataType, BooleanType):
+            c = F.when(c, "t").when(~c, "f")
+        fields.append(F.coalesce(_escape(c.cast("string")), F.lit(NULL_TEXT)))
+    return df.select(F.concat_ws("\t", *fields).alias("value"))
+
+
+def copy_value(raw: Column, data_type: DataType) -> Column:
+    """A field of dump text as a value of the given type."""
+    return F.when(raw != NULL_TEXT, _unescape(raw)).try_cast(data_type)
+
+
+def write_copy_text(df: DataFrame, path: str) -> None:
+    """Write ``df`` as dump text under ``path`` (data parts plus an end-marker part)."""
+    copy_lines(df).write.mode("errorifexists").text(path)
     spark = df.sparkSession
     spark.createDataFrame([(END_MARKER,)], "value STRING").write.mode("append").text(path)
 
@@ -53,7 +63,5 @@ def read_copy_text(spark: SparkSession, path: str, schema: str | StructType) ->
     parts = F.split(F.col("value"), "\t")
     cols = []
     for i, f in enumerate(st.fields):
-        raw = F.try_element_at(parts, F.lit(i + 1))
-        text = F.when(raw != NULL_TEXT, _unescape(raw))
-        cols.append(text.try_cast(f.dataType).alias(f.name))
+        cols.append(copy_value(F.get(parts, F.lit(i)), f.dataType).alias(f.name))
     return lines.select(*cols)

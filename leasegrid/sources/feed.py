@@ -11,6 +11,8 @@ from pyspark.sql.types import StringType, StructField, StructType, _parse_dataty
 from leasegrid.session import checkpointed
 
 CORRUPT = "_corrupt_record"
+# Feeds keep the microseconds that decide the order of arrival.
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def feed_folder(root: str, job: str, run_time: dt.datetime) -> str:
@@ -27,7 +29,7 @@ def write_feed(df: DataFrame, root: str, job: str, run_time: dt.datetime) -> str
         return None
     out = feed_folder(root, job, run_time)
     (df.write.mode("errorifexists").option("ignoreNullFields", "true")
-     .option("encoding", "UTF-8").json(out))
+     .option("timestampFormat", TIME_FORMAT).option("encoding", "UTF-8").json(out))
     return out
 
 

@@ -1,65 +1,56 @@
-"""Continuous unit load: landing files of raw unit records, one load per micro-batch.
-
-The stream reads the landing folder with the fixed record schema and hands
-each micro-batch to the batch unit load (``operators.unit_load``) with the
-load id ``stream-<epoch>``. A micro-batch becomes visible all at once when
-its commit marker is written; a replayed epoch that already committed is
-skipped, and one that died before committing writes a fresh attempt
-beside the invisible one. So a restart from the checkpoint neither loses
-nor doubles records.
-
-Landing files must arrive in record arrival order (each file one slice of
-arrival time): micro-batches then see records in the order the batch load
-would, and the stream's result equals one batch load of everything. No
-watermark applies; late records load like any other.
+"""Continuous loads: records that land as files, one load per micro-batch.
+
+Each micro-batch is handed to a batch load with the load id
+``stream-<epoch>`` and becomes visible all at once when its commit marker is
+written; a replayed epoch that already committed is skipped, and one that died
+before committing writes a fresh attempt beside the invisible one. So a restart
+from the checkpoint neither loses nor doubles records.
+
+A run takes all files that landed since the last one as one micro-batch. They
+may be many and in any order among themselves; only what lands for a later run
+must have arrived later. The result then equals one batch load of everything.
+No watermark applies; late records load like any other.
 """
 
 from __future__ import annotations
 
-import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leasegrid.operators.listing_load import load_listing_records
 from leasegrid.operators.unit_load import load_unit_records
 from leasegrid.schemas import TABLE_DDL
 from leasegrid.sources.warehouse import Warehouse
 
+#: A landed record of either kind; the other kind's field is null.
+LISTING_DDL = f"property STRUCT<{TABLE_DDL['property_records']}>, unit STRUCT<{TABLE_DDL['unit_records']}>"
+
 
 def stream_load_id(epoch_id: int) -> str:
     return f"stream-{epoch_id:010d}"
 
 
+def _run(spark: SparkSession, landing: str, schema: str, checkpoint: str,
+         load: Callable[[DataFrame, int], None]) -> None:
+    query = (spark.readStream.schema(schema).parquet(landing).writeStream.foreachBatch(load)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
 def stream_load(spark: SparkSession, landing: str, warehouse: Warehouse, checkpoint: str,
-                max_files_per_trigger: int = 1, max_batches: int | None = None,
-                null_building: str = "same") -> int:
-    """Load every landing file present now, then stop; returns committed micro-batches.
-
-    ``max_batches`` stops the query once that many micro-batches have
-    committed (a later run resumes from ``checkpoint``).
-    """
-    records = (spark.readStream.schema(TABLE_DDL["unit_records"])
-               .option("maxFilesPerTrigger", max_files_per_trigger)
-               .parquet(landing))
-
-    def load_batch(batch: DataFrame, epoch_id: int) -> None:
-        load_unit_records(warehouse, batch, load_id=stream_load_id(epoch_id),
-                          null_building=null_building)
-
-    start = len(_stream_loads(warehouse))
-    query = (records.writeStream.foreachBatch(load_batch)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    if max_batches is None:
-        query.awaitTermination()
-    else:
-        while query.isActive and len(_stream_loads(warehouse)) - start < max_batches:
-            time.sleep(0.2)
-        query.stop()
-    if query.exception() is not None:
-        raise query.exception()
-    return len(_stream_loads(warehouse)) - start
-
-
-def _stream_loads(warehouse: Warehouse) -> list[str]:
-    return [load_id for load_id in warehouse.load_ids() if load_id.startswith("stream-")]
+                null_building: str = "same") -> None:
+    """Load the unit records that landed since the last run, then stop."""
+    def load(batch: DataFrame, epoch_id: int) -> None:
+        load_unit_records(warehouse, batch, load_id=stream_load_id(epoch_id), null_building=null_building)
+
+    _run(spark, landing, TABLE_DDL["unit_records"], checkpoint, load)
+
+
+def stream_load_listings(spark: SparkSession, landing: str, warehouse: Warehouse, checkpoint: str) -> None:
+    """Load the property and unit records that landed since the last run, then stop."""
+    def load(batch: DataFrame, epoch_id: int) -> None:
+        load_listing_records(warehouse, batch.filter("property IS NOT NULL").select("property.*"),
+                             batch.filter("unit IS NOT NULL").select("unit.*"), stream_load_id(epoch_id))
+
+    _run(spark, landing, LISTING_DDL, checkpoint, load)
