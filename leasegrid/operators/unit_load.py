@@ -19,7 +19,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leasegrid.functions.numbers import iso_timestamp
 from leasegrid.operators.conform import conform_unit_records, with_defaults
 from leasegrid.operators.ids import assign_ids, max_id
 from leasegrid.operators.lookup import attach_property, with_property_id
@@ -79,18 +78,14 @@ def resolve_units(rows: DataFrame, units: DataFrame, null_building: str = "same"
             .withColumn("_solo", _solo(null_building)))
 
 
-def dedupe_prices(rows: DataFrame, prices: DataFrame,
-                  scrape_range: tuple | None = None) -> tuple[DataFrame, DataFrame]:
+def dedupe_prices(rows: DataFrame, prices: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Keep records whose price key is new: not stored, and first in the batch.
 
     ``rows`` carry ``unit_id`` of existing units (null for new ones). The
     stored history is read only in the batch's scrape-time range (a pushed
-    scan filter) and only its two key columns. ``scrape_range`` is that
-    (earliest, latest) pair when the caller knows it already; any range that
-    covers the rows is correct.
+    scan filter) and only its two key columns.
     """
-    if scrape_range is None:
-        scrape_range = tuple(rows.agg(F.min("scraped_at"), F.max("scraped_at")).first())
+    scrape_range = rows.agg(F.min("scraped_at"), F.max("scraped_at")).first()
     stored = prices.select("scraped_at", "unit_id")
     if scrape_range[0] is not None:
         stored = stored.filter(F.col("scraped_at").between(*scrape_range))
@@ -163,13 +158,8 @@ def plan_unit_load(records: DataFrame, properties: DataFrame, floorplans: DataFr
     ranking) should neither run four times nor be recomputed after an
     executor loss.
     """
-    # One pass over the raw batch: its scrape-time range, which bounds the
-    # stored history read for the price-key check, and its latest fetch time.
-    lo, hi, latest = records.agg(
-        F.min(iso_timestamp(F.col("scraped_at"))), F.max(iso_timestamp(F.col("scraped_at"))),
-        F.max("fetched_at")).first()
     if batch_time is None:
-        batch_time = latest
+        batch_time = records.agg(F.max("fetched_at")).first()[0]
 
     # Every record with its verdict (first failing conform rule, else the url
     # lookup) and its stored unit, computed once: accepted rows and rejects
@@ -178,7 +168,7 @@ def plan_unit_load(records: DataFrame, properties: DataFrame, floorplans: DataFr
     verdict = keyed.withColumn("reason", F.coalesce("reason", "url_reason")).drop("url_reason")
     screened = resolve_units(verdict, units, null_building).transform(checkpointed)
     good = screened.filter(F.col("reason").isNull()).drop("ok", "reason")
-    accepted, dup = dedupe_prices(good, prices, (lo, hi))
+    accepted, dup = dedupe_prices(good, prices)
     accepted = accepted.transform(checkpointed)
     rejects = (screened.filter(F.col("reason").isNotNull()).select("record_id", "reason")
                .unionByName(dup))

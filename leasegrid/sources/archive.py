@@ -36,6 +36,8 @@ def archive_pages(snapshots: DataFrame, root: str, job: str) -> str:
     """
     out = f"{root.rstrip('/')}"
     staged = with_archive_time(snapshots, job).withColumn("dt", F.to_date("archived_at"))
+    # Brings a day's pages together, in as many files as their size asks for.
+    staged = staged.hint("rebalance", "dt")
     staged.write.mode("errorifexists").partitionBy("job", "dt").parquet(out)
     fallbacks = (snapshots.sparkSession.read.parquet(out)
                  .filter(F.col("used_fallback")).count())
