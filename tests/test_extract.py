@@ -325,3 +325,36 @@ def test_unit_list_requests_use_their_own_crawls_script(spark):
     assert sorted((r.snapshot_id, r.card_pos, r.floorplan_code, r.bedrooms_arg, r.site_id) for r in got.collect()) == [
         (3, 0, "A", "2", "2"), (3, 1, "B", "2", "2"),
         (8, 0, "B", "2", "7"), (8, 1, "B", "2", "7"), (8, 2, "C", "2", "7")]
+
+
+def test_discover_links_only_in_the_list_and_on_allowed_domains(spark):
+    body = ('<a href="/menu">m</a><div class="community-list"><article data-comp="property"><a href="oak/">Oak</a>'
+            '<a>no link</a></article><article data-comp="advert"><a href="/ad">ad</a></article>'
+            '<article data-comp="property"><a href="https://www.b.example/elm">Elm</a>'
+            '<a href="https://notb.example/x">X</a></article></div>')
+    pages = snapshots(spark, [{"kind": "index", "url": "https://a.example/homes/", "body": body}])
+    assert [r.url for r in P.discover_links(pages).orderBy("link_pos").collect()] == [
+        "https://a.example/homes/oak/", "https://www.b.example/elm", "https://notb.example/x"]
+    assert [r.url for r in P.discover_links(pages, ["b.example"]).collect()] == ["https://www.b.example/elm"]
+
+
+def test_address_comes_whole_from_one_source(spark):
+    def page(i, postal_code, marker="rentwidget360.example"):
+        block = {"@type": "Apartment", "name": "Oak", "address": {
+            "streetAddress": "9 Meta Rd", "addressLocality": "Metaville", "addressRegion": "MD", "postalCode": postal_code}}
+        return {"kind": "property", "snapshot_id": i, "url": "https://a.example/oak/", "body": (
+            f'<script src="https://{marker}/w.js"></script><script type="application/ld+json">{json.dumps(block)}</script>'
+            '<div class="dmFooterResp"><div class="dmRespColsWrapper"><div class="dmRespCol">x</div><div class="dmRespCol">'
+            '<p>Oak Homes</p><p>120 N Main St, Apt 4</p><p>Reston, VA 20190</p><p>(555) 010-4477</p></div></div></div>')}
+
+    pages = snapshots(spark, [page(1, "20001"), page(2, ""), page(3, None), page(4, "", "other.example")])
+    got = {r.snapshot_id: r for r in P.merge_address(P.property_page_fields(pages)).collect()}
+    assert (got[1].address, got[1].city, got[1].state, got[1].postal_code, got[1].from_footer) == (
+        "9 Meta Rd", "Metaville", "MD", "20001", False)
+    for i in (2, 3):
+        assert (got[i].address, got[i].city, got[i].state, got[i].postal_code, got[i].address_ok) == (
+            "120 N Main St Apt 4", "Reston", "VA", "20190", True)
+    assert not got[4].address_ok
+    tagged = got[2].tagged
+    assert (tagged.address_number, tagged.street_pre_directional, tagged.street_name, tagged.street_post_type,
+            tagged.occupancy_type, tagged.occupancy_identifier) == ("120", "N", "Main", "St", "Apt", "4")
