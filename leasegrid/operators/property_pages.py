@@ -61,22 +61,21 @@ def with_tree(df: DataFrame) -> DataFrame:
     return H.with_nodes(df)
 
 
+def engine_of_host(url: Column, domains: dict | None = None) -> Column:
+    """Engine of the first domain of ``domains`` contained in the url's host, else null."""
+    domains = DOMAIN_TEMPLATES if domains is None else domains
+    h = host(url)
+    return F.coalesce(*(F.when(h.contains(domain), F.lit(engine)) for domain, engine in domains.items()),
+                      F.lit(None).cast("string"))
+
+
 def template_engine(url: Column, nodes: Column, domains: dict | None = None,
                     markers: dict | None = None) -> Column:
     """First domain of ``domains`` contained in the url's host, else first engine
     of ``markers`` with a marker node in the page, else null."""
-    domains = DOMAIN_TEMPLATES if domains is None else domains
     markers = MARKER_TEMPLATES if markers is None else markers
-    h = host(url)
-    out = None
-    for domain, engine in domains.items():
-        cond = F.coalesce(h.contains(domain), F.lit(False))
-        out = F.when(cond, F.lit(engine)) if out is None else out.when(cond, F.lit(engine))
-    for engine, preds in markers.items():
-        for pred in preds:
-            cond = F.exists(nodes, pred)
-            out = F.when(cond, F.lit(engine)) if out is None else out.when(cond, F.lit(engine))
-    return out.otherwise(F.lit(None).cast("string")) if out is not None else F.lit(None).cast("string")
+    marked = [F.when(F.exists(nodes, pred), F.lit(engine)) for engine, preds in markers.items() for pred in preds]
+    return F.coalesce(engine_of_host(url, domains), *marked)
 
 
 def classify_pages(pages: DataFrame, domains: dict | None = None,
@@ -86,6 +85,14 @@ def classify_pages(pages: DataFrame, domains: dict | None = None,
                             template_engine(F.col("url"), F.col("nodes"), domains, markers))
 
 
+def classify_unparsed(pages: DataFrame, domains: dict | None = None,
+                      markers: dict | None = None) -> DataFrame:
+    """Template engine of each page (pages carry ``body``); only pages that their
+    host leaves open are parsed, the others have null ``nodes``."""
+    undecided = F.when(engine_of_host(F.col("url"), domains).isNull(), F.col("body"))
+    return classify_pages(H.with_nodes(pages, undecided), domains, markers)
+
+
 def in_community_list(nodes: Column):
     """Predicate: a property's article in the community list of an index page."""
     return H.all_of(H.tag_is("article"), H.attr_equals("data-comp", "property"),

@@ -89,15 +89,12 @@ def dedupe_prices(rows: DataFrame, prices: DataFrame) -> tuple[DataFrame, DataFr
     stored = prices.select("scraped_at", "unit_id")
     if scrape_range[0] is not None:
         stored = stored.filter(F.col("scraped_at").between(*scrape_range))
-    known = rows.filter(F.col("unit_id").isNotNull())
-    clash = known.join(stored, ["scraped_at", "unit_id"], "left_semi").select("record_id")
-    fresh = rows.join(clash, "record_id", "left_anti")
+    stored = stored.distinct().withColumn("_stored", F.lit(True))
     w = Window.partitionBy("scraped_at", *UNIT_KEY, "_solo").orderBy(*ARRIVAL)
-    ranked = fresh.withColumn("_rank", F.row_number().over(w))
-    accepted = ranked.filter("_rank = 1").drop("_rank")
-    later = ranked.filter("_rank > 1").select("record_id")
-    rejects = clash.unionByName(later).withColumn("reason", F.lit("duplicate_price"))
-    return accepted, rejects
+    ranked = rows.join(stored, ["scraped_at", "unit_id"], "left").withColumn("_rank", F.row_number().over(w))
+    new = F.col("_stored").isNull() & (F.col("_rank") == 1)
+    rejects = ranked.filter(~new).select("record_id", F.lit("duplicate_price").alias("reason"))
+    return ranked.filter(new).drop("_rank", "_stored"), rejects
 
 
 def first_floorplans(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leasegrid.operators import listings as L
 from leasegrid.operators import unit_load
 from leasegrid.operators.asof import asof_latest
+from leasegrid.operators.ids import assign_ids
 from leasegrid.operators.lookup import crawled_property_url
 from leasegrid.schemas import columns_of
 from leasegrid.session import checkpointed, ensure_utc, new_work_dir
@@ -20,8 +21,13 @@ from leasegrid.sources.warehouse import Warehouse
 RUN_TIME = dt.datetime(2026, 7, 4, 0, 0, 0)
 
 
-def _as_raw_records(units: DataFrame) -> DataFrame:
-    """Extracted unit items in the raw record layout (all text), ready for a load."""
+def _as_raw_records(units: DataFrame, place: list[str]) -> DataFrame:
+    """Extracted unit items in the raw record layout (all text), ready for a load.
+
+    Records are numbered by their place in the pages. The feed and the load read
+    them several times; checkpointing runs the extraction once.
+    """
+    units = assign_ids(units.transform(checkpointed), None, place, "record_id")
     cols = []
     for name in columns_of("unit_records"):
         if name in ("record_id", "fetched_at"):
@@ -50,8 +56,7 @@ def widget_unit_items(spark: SparkSession, root: str) -> tuple[DataFrame, DataFr
     joined = linked.join(c, ["floorplan_list_id", "floorplan_id"], "left")
     ok = F.col("availability_ok") & F.col("floorplan_name").isNotNull()
     items = joined.filter(ok).select(
-        (F.shiftleft("snapshot_id", 24) + F.col("row_pos")).alias("record_id"),
-        "fetched_at", F.col("fetched_at").alias("scraped_at"),
+        "snapshot_id", "row_pos", "fetched_at", F.col("fetched_at").alias("scraped_at"),
         "start_url", "rent_usd", "deposit_usd",
         F.date_format("available_date", "yyyy-MM-dd").alias("available_date"),
         F.col("is_available").cast("string").alias("is_available"),
@@ -80,9 +85,7 @@ def crawl_widget_listings(spark: SparkSession, root: str) -> DataFrame:
     wh.commit("extract-00000000", {"widget_promos": promos,
                                    "widget_promo_rejects": promo_rejects,
                                    "widget_unit_rejects": rejects})
-    # The load reads its batch several times; checkpointing runs the page
-    # extraction and the as-of link once.
-    raw = _as_raw_records(items).transform(checkpointed)
+    raw = _as_raw_records(items, ["snapshot_id", "row_pos"])
     load_id = unit_load.load_unit_records(wh, raw)
     return wh.written("unit_load_accepted", load_id, unit_load.ACCEPTED_DDL)
 
@@ -101,12 +104,10 @@ def run_view_model_crawl(spark: SparkSession, root: str, job: str = "crestmark",
     bad_dates = units.filter(~F.col("date_ok")).select(
         "snapshot_id", "plan_pos", "unit_pos", F.lit("earliestMoveInDate").alias("reason"))
     good = units.filter("date_ok")
-    raw = _as_raw_records(good.withColumn(
-        "record_id", F.shiftleft("snapshot_id", 32) + F.shiftleft(F.col("plan_pos").cast("long"), 20)
-        + F.col("unit_pos"))  # room for a million units in each of 4096 plans
-        .withColumn("fetched_at", F.col("scraped_at"))
-        .withColumn("available_date", F.date_format("available_date", "yyyy-MM-dd"))
-    ).transform(checkpointed)
+    raw = _as_raw_records(
+        good.withColumn("fetched_at", F.col("scraped_at"))
+        .withColumn("available_date", F.date_format("available_date", "yyyy-MM-dd")),
+        ["snapshot_id", "plan_pos", "unit_pos"])
     feed.write_feed(raw.drop("fetched_at"), f"{work}/feed", job, run_time)
     wh = Warehouse(spark, root, f"{work}/tables")
     wh.commit("extract-00000000", {"view_model_rejects": rejects, "view_model_promos": promos,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leasegrid.functions import html as H
 from leasegrid.operators import property_load
 from leasegrid.operators import property_pages as P
+from leasegrid.operators.ids import assign_ids
 from leasegrid.session import checkpointed, ensure_utc, new_work_dir
 from leasegrid.sources.rejects import write_rejects
 from leasegrid.sources.tables import read_snapshots, read_table
@@ -30,7 +31,7 @@ def classify_template(spark: SparkSession, root: str) -> DataFrame:
     """Template engine of every property and listing page."""
     ensure_utc(spark)
     pages = read_snapshots(spark, root).filter(F.col("kind").isin("property", "listing"))
-    return P.classify_pages(P.with_tree(pages)).select("snapshot_id", "template_engine")
+    return P.classify_unparsed(pages).select("snapshot_id", "template_engine")
 
 
 def discover_links(spark: SparkSession, root: str, allowed_domains: list[str] | None = None) -> DataFrame:
@@ -81,7 +82,7 @@ def merge_address(spark: SparkSession, root: str) -> DataFrame:
 
 def listing_url(spark: SparkSession, root: str) -> DataFrame:
     """Listing-page url of every property page with a known template."""
-    pages = P.classify_pages(P.with_tree(_kind(spark, root, "property")))
+    pages = P.classify_unparsed(_kind(spark, root, "property"))
     return pages.filter(F.col("template_engine").isNotNull()).select(
         "snapshot_id", P.listing_url(F.col("url"), F.col("template_engine")).alias("listing_url"))
 
@@ -93,10 +94,13 @@ def extract_property_items(spark: SparkSession, root: str,
 
 
 def _record_rows(items: DataFrame) -> DataFrame:
-    """Property records in the raw record layout, keyed by snapshot and position."""
-    pos = F.col("card_pos") if "card_pos" in items.columns else F.lit(0)
-    return items.select(
-        (F.shiftleft("snapshot_id", 24) + pos).alias("record_id"), "fetched_at",
+    """Property records in the raw record layout, numbered by snapshot and position.
+
+    Pass checkpointed items: numbering reads them more than once.
+    """
+    place = [c for c in ("snapshot_id", "card_pos") if c in items.columns]
+    return assign_ids(items, None, place, "record_id").select(
+        "record_id", "fetched_at",
         F.lit(None).cast("string").alias("scraped_at"), "template_engine", "company_name",
         "property_name", "url", "address", "city", "state", "postal_code")
 
@@ -110,7 +114,7 @@ def index_property_pages(spark: SparkSession, root: str,
     items = P.property_items(_fields(spark, root), company_name)
     # The load reads its batch several times (load time, ids, table and
     # rejects writes); checkpointing runs the page extraction once.
-    rows = _record_rows(items).transform(checkpointed)
+    rows = _record_rows(items.transform(checkpointed))
     wh = Warehouse(spark, root, new_work_dir(spark, "index-property-pages"))
     property_load.load_property_records(wh, rows)
     return wh.table("properties")

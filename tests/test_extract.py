@@ -235,6 +235,9 @@ def test_classify_template_domain_map_then_markers(spark):
     got = {r.snapshot_id: r.template_engine
            for r in P.classify_pages(P.with_tree(df)).collect()}
     assert got == {1: "udr", 2: "repli360", 3: "udr", 4: None}
+    lazily = P.classify_unparsed(df).collect()
+    assert {r.snapshot_id: r.template_engine for r in lazily} == got
+    assert [r.snapshot_id for r in lazily if r.nodes is None] == [1]  # its host decides
 
 
 def test_resolve_url_forms(spark):

@@ -1,10 +1,16 @@
 """Laws of the unit and property loads on the sf0.01 tables."""
 
+import datetime as dt
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from leasegrid.operators import integrity, property_load, unit_load
+from leasegrid.operators.listings import VIEW_MODEL_VARIABLE
+from leasegrid.plans.crawls import run_view_model_crawl
 from leasegrid.plans.loads import unit_load_report
+from leasegrid.schemas import TABLE_DDL
 from leasegrid.session import new_work_dir
 from leasegrid.sources.tables import read_table
 from leasegrid.sources.warehouse import Warehouse
@@ -140,3 +146,38 @@ def test_merged_units_are_gone_from_the_current_tables(spark, sf001):
     assert wh.table("apartment_units").count() == 6
     assert wh.written("apartment_units", "a").count() == 2
     assert wh.load_ids() == ["a", "b", "c"]
+
+
+def _page_of_units(count: int) -> str:
+    """A made-up listing page with all its units in one floor plan."""
+    units = [{"rent": 1500.0 + i, "isAvailable": True, "floorplanName": "Aspen", "bedrooms": 1, "bathrooms": 1,
+              "marketingName": f"U{i}"} for i in range(count)]
+    model = json.dumps({"floorPlans": [{"id": "7", "units": units}]})
+    return f"<script>\n{VIEW_MODEL_VARIABLE} = {model};\n</script>"
+
+
+def test_a_page_with_very_many_units_loads_whole(spark, sf001, tmp_path):
+    names = ("management_companies", "properties", "floorplans", "apartment_units", "price_history")
+    tables = {name: read_table(spark, sf001, name).limit(0) for name in names}
+    home = read_table(spark, sf001, "properties").limit(1)
+    url = home.first().url
+    tables["properties"] = home
+    tables["page_snapshots"] = spark.createDataFrame(
+        [(1 << 40, "listing", url, url, None, dt.datetime(2026, 3, 1), None, _page_of_units(1001))],
+        TABLE_DDL["page_snapshots"])
+
+    def crawled(folder):
+        for name, rows in tables.items():
+            rows.write.parquet(f"{folder}/{name}.parquet")
+        wh, load_id, _ = run_view_model_crawl(spark, str(folder))
+        return wh, wh.written("price_history", load_id)
+
+    wh, prices = crawled(tmp_path / "new")
+    assert prices.select("unit_id").distinct().count() == prices.count() == 1001
+    # The same page, when a part of its units and prices is stored already.
+    tables["floorplans"] = wh.table("floorplans")
+    for name in ("apartment_units", "price_history"):
+        tables[name] = wh.table(name).where("unit_id <= 300")
+    again, prices = crawled(tmp_path / "known")
+    assert prices.count() == 701
+    assert again.table("price_history").select("unit_id").distinct().count() == 1001
