@@ -165,10 +165,13 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHAR
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """``docs``, whose ``source`` names one source each, as often as the mix takes them."""
+    """``docs``, whose ``source`` names one source each, as often as the mix takes them.
+
+    Rows that share an id, or have none, are taken equally often.
+    """
     copies = mix(docs.select("doc_id", "text", F.array("source").alias("sources"))).groupBy("doc_id").agg(
-        F.max("copies").alias("_copies")).where("_copies > 0")
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*docs.columns)
+        F.max("copies").alias("_copies")).where("_copies > 0").withColumnRenamed("doc_id", "_taken_id")
+    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_taken_id"))).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*docs.columns)
 
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -237,7 +237,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by
     links, its own included) and ``kept`` (whether it is that one). Documents
     without words are linked with nothing. Rows with a null id are linked with
-    nothing either; rows that share an id count as one document.
+    nothing either and are kept; rows that share an id count as one document.
     """
     sketches = saved(docs.select("doc_id", "text").mapInArrow(
         _sketch, "doc_id long, n_shingles long, set_key binary, registers binary"), "sketches")
@@ -265,10 +265,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "set_key", F.coalesce("component", "id").alias("component_id")), "near-components")
     # The second join column lets Spark split a class that holds very many rows.
     key = F.when(F.col("n_shingles") > 0, F.col("set_key"))
-    component = F.coalesce("component_id", "doc_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return sketches.withColumn("set_key", key).withColumn("_short", F.substring("set_key", 1, 4)).join(
         found.withColumn("_short", F.substring("set_key", 1, 4)), ["set_key", "_short"], "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"),
+        "doc_id", "n_shingles", component.alias("component_id"),
         component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from leasegrid.llm.mixing import mix, route, target_sizes
+from leasegrid.llm.mixing import mix, mixed, route, target_sizes
 
 SCHEMA = "doc_id long, text string, sources array<string>, size string, pattern string"
 
@@ -65,3 +65,10 @@ def test_sources_come_near_their_targets(spark):
 
 def test_empty_table(spark):
     assert mix(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_documents_without_an_id_are_taken_too(spark):
+    docs = spark.createDataFrame([(None, "one two", "a"), (1, "three four", "a")], "doc_id long, text string, source string")
+    out = mixed(docs)
+    assert out.columns == docs.columns
+    assert {r.text for r in out.collect()} == {"one two", "three four"}

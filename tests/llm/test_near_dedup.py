@@ -92,3 +92,12 @@ def test_long_chains_are_one_component(spark):
     links = [(i + 1, i) for i in range(60)] + [(100, 101), (101, 100), (7, 7)]
     out = components(spark.createDataFrame(links, "a long, b long"))
     assert sorted(map(tuple, out.collect())) == [(i, 0) for i in range(1, 61)] + [(101, 100)]
+
+
+def test_documents_without_an_id_are_kept(spark):
+    text = "one two three four five six"
+    docs = spark.createDataFrame([(None, text), (None, text), (1, text), (2, text)], "doc_id long, text string")
+    found = near_dedup.near_duplicates(docs).where("doc_id IS NULL")
+    assert [(r.component_id, r.kept) for r in found.collect()] == [(None, True)] * 2
+    left = near_dedup.drop_near_duplicates(docs).collect()
+    assert sorted(r.doc_id or 0 for r in left) == [0, 0, 1]
