@@ -66,30 +66,46 @@ def prefix_targets(turns: DataFrame) -> DataFrame:
     return grouped.select("conv_id", "example", F.concat_ws("", "pieces.piece").alias("context"), "reply")
 
 
-def with_full_context(examples: DataFrame) -> DataFrame:
+def with_full_context(examples: DataFrame, endings: bool = False) -> DataFrame:
     """Examples with their whole context: ``conv_id``, ``example``, ``context``, ``reply``.
 
-    The output grows with the square of a conversation's length.
+    With ``endings``, the rows with a null reply stay as they are: no example has
+    what follows the last reply. The output grows with the square of a
+    conversation's length.
     """
     before = Window.partitionBy("conv_id").orderBy("example").rowsBetween(Window.unboundedPreceding, -1)
     shared = F.concat_ws("", F.collect_list(F.concat("context", F.coalesce("reply", F.lit("")))).over(before))
-    return examples.select("conv_id", "example", F.concat(shared, "context").alias("context"), "reply").where(
-        "reply IS NOT NULL")
+    full = examples.select(
+        "conv_id", "example",
+        F.when(F.col("reply").isNull(), F.col("context")).otherwise(F.concat(shared, "context")).alias("context"), "reply")
+    return full if endings else full.where("reply IS NOT NULL")
 
 
 def read_back(examples: DataFrame) -> DataFrame:
     """Recover each conversation from its examples, with digests of what they hold.
 
+    ``examples`` share their prefixes or have their whole context, and come with
+    the endings. A context that begins with a turn has everything before its
+    reply; one that begins with a closing mark continues the row before. So a
+    conversation is the last row of the first kind and all rows of the second.
+
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (over role, line break,
     text, line break of every turn), ``loss_chars`` and ``loss_sha256`` (over all
-    trainable text) and ``formatted_chars``.
+    trainable text) and ``formatted_chars`` (of all rows as they are, repeated
+    context included).
     """
-    whole = examples.groupBy("conv_id").agg(
-        F.array_sort(F.collect_list(F.struct("example", "context", "reply"))).alias("examples"))
+    rows = examples.select(
+        "conv_id", "example", "reply", F.startswith("context", F.lit(START)).alias("begins"),
+        F.concat("context", F.coalesce("reply", F.lit(""))).alias("said"))
+    whole = rows.groupBy("conv_id").agg(
+        F.max_by(F.when(F.col("begins"), F.col("said")), F.when(F.col("begins"), F.col("example"))).alias("beginning"),
+        F.array_sort(F.collect_list(F.when(~F.col("begins"), F.struct("example", "said")))).alias("continued"),
+        F.array_sort(F.collect_list(F.when(F.col("reply").isNotNull(), F.struct("example", "reply")))).alias("replies"),
+        F.sum(F.char_length("said")).alias("formatted_chars"))
     texts = whole.select(
-        "conv_id",
-        F.concat_ws("", F.transform("examples", lambda e: F.concat(e.context, F.coalesce(e.reply, F.lit(""))))).alias("formatted"),
-        F.concat_ws("", F.transform("examples", lambda e: unescaped(e.reply))).alias("loss"))
+        "conv_id", "formatted_chars",
+        F.concat("beginning", F.concat_ws("", "continued.said")).alias("formatted"),
+        F.concat_ws("", F.transform("replies", lambda e: unescaped(e.reply))).alias("loss"))
     bare = F.replace("formatted", F.lit(START), F.lit(""))
     turns = unescaped(F.replace(F.replace(bare, F.lit(END), F.lit("")), F.lit(ROLE_BREAK), F.lit("\n")))
     return texts.select(
@@ -98,4 +114,4 @@ def read_back(examples: DataFrame) -> DataFrame:
         F.sha2(turns, 256).alias("turns_sha256"),
         F.char_length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
-        F.char_length("formatted").cast("long").alias("formatted_chars"))
+        "formatted_chars")

@@ -1,5 +1,7 @@
 import hashlib
 
+from pyspark.sql import functions as F
+
 from leasegrid.llm.chat import prefix_targets, read_back, with_full_context
 
 SCHEMA = "conv_id long, turn long, role string, text string, extra string, example string"
@@ -44,5 +46,25 @@ def test_each_reply_has_all_earlier_turns_as_context(spark):
     assert full[1].reply == "| done"
 
 
+def test_whole_examples_are_read_back(spark):
+    shared = prefix_targets(spark.createDataFrame(TURNS, SCHEMA)).cache()
+    full = with_full_context(shared, endings=True)
+    got = {r.conv_id: r for r in read_back(full).collect()}
+    assert {c: (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) for c, r in got.items()} == {
+        c: expected([t for t in TURNS if t[0] == c]) for c in (1, 2, 3, 4, 5)}
+    first, second = with_full_context(shared.where("conv_id = 1")).orderBy("example").collect()
+    written = [first.context, first.reply, second.context, second.reply, "<|im_end|>\n<|im_start|>user\nbye<|im_end|>\n"]
+    assert got[1].formatted_chars == sum(map(len, written))
+
+
+def test_a_turn_missing_from_the_last_context_is_noticed(spark):
+    turns = spark.createDataFrame(TURNS, SCHEMA).where("conv_id = 1")
+    full = with_full_context(prefix_targets(turns), endings=True)
+    # A context damaged on purpose, made up for the test.
+    damaged = F.when(F.col("example") == 1, F.replace("context", F.lit("be brief"), F.lit(""))).otherwise(F.col("context"))
+    cut = full.withColumn("context", damaged)
+    assert read_back(cut).first().turns_sha256 != read_back(full).first().turns_sha256
+
+
 def test_empty_table(spark):
     assert read_back(prefix_targets(spark.createDataFrame([], SCHEMA))).count() == 0
