@@ -14,6 +14,7 @@ every task before its single final merge.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +24,7 @@ from leasegrid.operators.conform import conform_unit_records, with_defaults
 from leasegrid.operators.ids import assign_ids, max_id
 from leasegrid.operators.lookup import attach_property, with_property_id
 from leasegrid.session import checkpointed
+from leasegrid.sources.warehouse import Snapshot, Warehouse
 
 ARRIVAL = ["fetched_at", "record_id"]
 UNIT_KEY = ["property_id", "building_name", "unit_number"]
@@ -78,18 +80,20 @@ def resolve_units(rows: DataFrame, units: DataFrame, null_building: str = "same"
             .withColumn("_solo", _solo(null_building)))
 
 
+def scrape_days(rows: DataFrame) -> list[dt.date]:
+    """The UTC days that records were scraped on."""
+    days = rows.select(F.to_date("scraped_at").alias("day")).where("day IS NOT NULL").distinct()
+    return sorted(row.day for row in days.collect())
+
+
 def dedupe_prices(rows: DataFrame, prices: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Keep records whose price key is new: not stored, and first in the batch.
 
-    ``rows`` carry ``unit_id`` of existing units (null for new ones). The
-    stored history is read only in the batch's scrape-time range (a pushed
-    scan filter) and only its two key columns.
+    ``rows`` carry ``unit_id`` of existing units (null for new ones). Of the
+    stored history only the two key columns are read, and only the days of
+    :func:`scrape_days` are needed.
     """
-    scrape_range = rows.agg(F.min("scraped_at"), F.max("scraped_at")).first()
-    stored = prices.select("scraped_at", "unit_id")
-    if scrape_range[0] is not None:
-        stored = stored.filter(F.col("scraped_at").between(*scrape_range))
-    stored = stored.distinct().withColumn("_stored", F.lit(True))
+    stored = prices.select("scraped_at", "unit_id").distinct().withColumn("_stored", F.lit(True))
     w = Window.partitionBy("scraped_at", *UNIT_KEY, "_solo").orderBy(*ARRIVAL)
     ranked = rows.join(stored, ["scraped_at", "unit_id"], "left").withColumn("_rank", F.row_number().over(w))
     new = F.col("_stored").isNull() & (F.col("_rank") == 1)
@@ -145,10 +149,11 @@ class UnitLoad:
     prices: DataFrame
 
 
-def plan_unit_load(records: DataFrame, properties: DataFrame, floorplans: DataFrame,
-                   units: DataFrame, prices: DataFrame, batch_time=None,
+def plan_unit_load(records: DataFrame, properties: DataFrame, state: Snapshot, batch_time=None,
                    null_building: str = "same", normalize_url: bool = False) -> UnitLoad:
-    """Compute the rows a load of ``records`` adds to each table.
+    """Compute the rows a load of ``records`` adds to each table of ``state``.
+
+    ``properties`` are given apart, since a load may bring new ones along.
 
     ``accepted`` is checkpointed: it feeds the floorplan, unit and price
     outputs and the load's own log, and its lineage (conform, joins,
@@ -158,6 +163,8 @@ def plan_unit_load(records: DataFrame, properties: DataFrame, floorplans: DataFr
     if batch_time is None:
         batch_time = records.agg(F.max("fetched_at")).first()[0]
 
+    floorplans, units = state.table("floorplans"), state.table("apartment_units")
+
     # Every record with its verdict (first failing conform rule, else the url
     # lookup) and its stored unit, computed once: accepted rows and rejects
     # are both read from this checkpoint.
@@ -165,7 +172,7 @@ def plan_unit_load(records: DataFrame, properties: DataFrame, floorplans: DataFr
     verdict = keyed.withColumn("reason", F.coalesce("reason", "url_reason")).drop("url_reason")
     screened = resolve_units(verdict, units, null_building).transform(checkpointed)
     good = screened.filter(F.col("reason").isNull()).drop("ok", "reason")
-    accepted, dup = dedupe_prices(good, prices)
+    accepted, dup = dedupe_prices(good, state.on_days("price_history", scrape_days(good)))
     accepted = accepted.transform(checkpointed)
     rejects = (screened.filter(F.col("reason").isNotNull()).select("record_id", "reason")
                .unionByName(dup))
@@ -201,25 +208,25 @@ def plan_unit_load(records: DataFrame, properties: DataFrame, floorplans: DataFr
     return UnitLoad(accepted_out, rejects, plans_out, units_out, prices_out)
 
 
-def load_unit_records(warehouse, records: DataFrame, load_id: str | None = None,
+def load_tables(plan: UnitLoad) -> dict[str, DataFrame]:
+    """The rows of a unit load by the table they go to."""
+    return {
+        "floorplans": plan.floorplans,
+        "apartment_units": plan.units,
+        "price_history": plan.prices,
+        "unit_load_accepted": plan.accepted,
+        "unit_load_rejects": plan.rejects,
+    }
+
+
+def load_unit_records(warehouse: Warehouse, records: DataFrame, load_id: str | None = None,
                       batch_time=None, null_building: str = "same",
                       normalize_url: bool = False) -> str:
     """Load ``records`` into the warehouse as one visible load; returns the load id.
 
-    A load id that is already committed is skipped, so replaying a batch
+    Loads may run at the same time: one that finds its tables changed is planned
+    anew. A load id that is already committed is skipped, so replaying a batch
     changes nothing.
     """
-    load_id = load_id or warehouse.next_load_id()
-    if warehouse.is_committed(load_id):
-        return load_id
-    plan = plan_unit_load(records, warehouse.table("properties"), warehouse.table("floorplans"),
-                          warehouse.table("apartment_units"), warehouse.table("price_history"),
-                          batch_time, null_building, normalize_url)
-    warehouse.commit(load_id, {
-        "floorplans": plan.floorplans,
-        "apartment_units": plan.units,
-        "price_history": plan.prices,
-        "unit_load_accepted": plan.accepted,
-        "unit_load_rejects": plan.rejects,
-    })
-    return load_id
+    return warehouse.load(load_id, lambda state: load_tables(plan_unit_load(
+        records, state.table("properties"), state, batch_time, null_building, normalize_url)))

@@ -11,7 +11,7 @@ from leasegrid.operators.ids import max_id
 from leasegrid.session import ensure_utc, new_work_dir
 from leasegrid.sources.rejects import write_rejects
 from leasegrid.sources.tables import read_table
-from leasegrid.sources.warehouse import Warehouse
+from leasegrid.sources.warehouse import Warehouse, on_days
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -97,7 +97,8 @@ def append_prices(spark: SparkSession, root: str) -> DataFrame:
     """Rent observations appended by a load: first per (scrape time, unit), none stored before."""
     rows = unit_load.resolve_units(_screened_units(spark, root),
                                    _read(spark, root, "apartment_units"))
-    accepted, rejects = unit_load.dedupe_prices(rows, _read(spark, root, "price_history"))
+    stored = on_days(_read(spark, root, "price_history"), "scraped_at", unit_load.scrape_days(rows))
+    accepted, rejects = unit_load.dedupe_prices(rows, stored)
     appended = accepted.select("record_id", "scraped_at", "property_id", "building_name",
                                "unit_number", "rent_usd")
     # The appended rows and the duplicate-key rejects become visible together;

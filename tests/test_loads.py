@@ -11,9 +11,9 @@ from leasegrid.operators.listings import VIEW_MODEL_VARIABLE
 from leasegrid.plans.crawls import run_view_model_crawl
 from leasegrid.plans.loads import unit_load_report
 from leasegrid.schemas import TABLE_DDL
-from leasegrid.session import new_work_dir
+from leasegrid.session import checkpointed, new_work_dir
 from leasegrid.sources.tables import read_table
-from leasegrid.sources.warehouse import Warehouse
+from leasegrid.sources.warehouse import Conflict, Warehouse
 
 UNIT_KEY = ["property_id", "building_name", "unit_number"]
 
@@ -181,3 +181,58 @@ def test_a_page_with_very_many_units_loads_whole(spark, sf001, tmp_path):
     again, prices = crawled(tmp_path / "known")
     assert prices.count() == 701
     assert again.table("price_history").select("unit_id").distinct().count() == 1001
+
+
+def test_loads_at_the_same_time_keep_all_rows(spark, sf001):
+    """The second load runs from start to end while the first one is being planned."""
+    records = read_table(spark, sf001, "unit_records").limit(800).transform(checkpointed)
+    halves = [records.filter(F.col("record_id") % 2 == i) for i in (0, 1)]
+    wh = Warehouse(spark, sf001, new_work_dir(spark, "test-two-loads"))
+    attempts = []
+
+    def plan(state):
+        attempts.append(state.number)
+        tables = unit_load.load_tables(unit_load.plan_unit_load(halves[0], state.table("properties"), state))
+        if len(attempts) == 1:
+            unit_load.load_unit_records(wh, halves[1], load_id="second")
+        return tables
+
+    wh.load("first", plan)
+    assert attempts == [-1, 0] and wh.load_ids() == ["second", "first"]
+
+    one = Warehouse(spark, sf001, new_work_dir(spark, "test-one-load"))
+    unit_load.load_unit_records(one, records)
+    keys = {}
+    for name, both in (("two", wh), ("one", one)):
+        units = both.table("apartment_units").select("unit_id", "property_id", "building_name", "unit_number")
+        prices = both.written("price_history").join(units, "unit_id")
+        keys[name] = sorted(prices.select("property_id", "building_name", "unit_number", "scraped_at").collect(), key=str)
+        for table, key in (("floorplans", "floorplan_id"), ("apartment_units", "unit_id")):
+            assert both.table(table).groupBy(key).count().filter("count > 1").isEmpty()
+    assert keys["two"] == keys["one"] and keys["one"]
+
+
+def test_unrelated_loads_do_not_wait_for_each_other(spark, sf001):
+    plans = read_table(spark, sf001, "floorplans").limit(3)
+    wh = Warehouse(spark, sf001, new_work_dir(spark, "test-unrelated"))
+    state = wh.snapshot()
+    state.table("properties")
+    wh.commit("other", {"floorplans": plans})
+    wh.commit("own", {"floorplans": plans}, read=state)
+    assert wh.load_ids() == ["other", "own"]
+    state.table("floorplans")
+    with pytest.raises(Conflict):
+        wh.commit("late", {"floorplans": plans}, read=state)
+
+
+def test_a_load_reads_only_the_days_it_adds_to(spark, sf001):
+    prices = read_table(spark, sf001, "price_history")
+    wh = Warehouse(spark, None, new_work_dir(spark, "test-days"))
+    wh.commit("history", {"price_history": prices})
+    day = prices.select(F.to_date("scraped_at").alias("d")).first().d
+    read = wh.snapshot().on_days("price_history", [day])
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "utc_day" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    expected = prices.filter(F.to_date("scraped_at") == day)
+    assert sorted(map(tuple, read.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    assert wh.snapshot().on_days("price_history", []).count() == 0
