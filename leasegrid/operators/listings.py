@@ -192,9 +192,15 @@ def script_vars(scripts: DataFrame, names: list[str] | None = None) -> DataFrame
     return scripts.select("snapshot_id", "start_url", "fetched_at", *cols)
 
 
-def floorplan_cards(fp_lists: DataFrame) -> DataFrame:
+def _exploded(keep_empty: bool):
+    return F.posexplode_outer if keep_empty else F.posexplode
+
+
+def floorplan_cards(fp_lists: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Floor plan cards (#all_available_tab .rracFloorplan) of floorplan-list pages.
 
+    With ``keep_empty`` a page without cards gives one row without ``card_pos``.
+
     Bathrooms come from the card text ('2 Bed | 2 Bath | 900 Sq. Ft.');
     id, name, bedrooms and size come from the data-* attributes, which
     replace the text values even when absent. ``onclick`` of the card's
@@ -205,7 +211,7 @@ def floorplan_cards(fp_lists: DataFrame) -> DataFrame:
     card_pred = H.all_of(H.has_class("rracFloorplan"),
                          H.has_ancestor(n, H.id_is("all_available_tab")))
     cards = tree.select("snapshot_id", "start_url", "fetched_at",
-                        F.posexplode(H.cut_out(n, card_pred)).alias("card_pos", "part"))
+                        _exploded(keep_empty)(H.cut_out(n, card_pred)).alias("card_pos", "part"))
     part = F.col("part")
     card = part[0]
 
@@ -306,13 +312,16 @@ def labelled_value(cells: Column, labels: list[str]) -> Column:
     return F.coalesce(*values)
 
 
-def unit_rows(unit_lists: DataFrame, labels: dict[str, list[str]] | None = None) -> DataFrame:
-    """One row per tr.unitlisting of unit-list responses (HTML in the JSON field 'str')."""
+def unit_rows(unit_lists: DataFrame, labels: dict[str, list[str]] | None = None, keep_empty: bool = False) -> DataFrame:
+    """One row per tr.unitlisting of unit-list responses (HTML in the JSON field 'str').
+
+    With ``keep_empty`` a response without units gives one row without ``row_pos``.
+    """
     labels = labels or UNIT_LABELS
     tree = with_tree(unit_lists, F.get_json_object("body", "$.str"))
     n = F.col("nodes")
     rows = tree.select("snapshot_id", "start_url", "floorplan_id", "fetched_at",
-                       F.posexplode(H.cut_out(n, H.all_of(H.tag_is("tr"), H.has_class("unitlisting"))))
+                       _exploded(keep_empty)(H.cut_out(n, H.all_of(H.tag_is("tr"), H.has_class("unitlisting"))))
                        .alias("row_pos", "part"))
     part = F.col("part")
     lease = H.first(H.within(part, part[0], H.all_of(H.tag_is("a"), H.attr_starts("id", "goto_lease_"),

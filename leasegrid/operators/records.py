@@ -1,4 +1,4 @@
-"""Checks of raw unit records before loading: repeats, conflicts and late arrivals."""
+"""Raw unit records before loading: their layout, and checks for repeats, conflicts and late arrivals."""
 
 from __future__ import annotations
 
@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasegrid.functions.numbers import iso_timestamp
+from leasegrid.operators.ids import assign_ids
+from leasegrid.schemas import columns_of
+from leasegrid.session import checkpointed
 
 OBSERVATION_KEY = ["property_url", "building_name", "unit_number", "scraped_at"]
 
@@ -35,3 +38,26 @@ def late_records(records: DataFrame, threshold_hours: float = 24.0) -> DataFrame
             .filter(F.col("_us") > limit_us)
             .select("record_id", "scraped_at", "fetched_at",
                     F.floor(F.col("_us") / 1_000_000).cast("long").alias("delay_s")))
+
+
+def raw_layout(units: DataFrame) -> DataFrame:
+    """Extracted unit items with a ``record_id`` in the raw record layout: all other values as text."""
+    cols = []
+    for name in columns_of("unit_records"):
+        if name in ("record_id", "fetched_at"):
+            cols.append(F.col(name))
+        elif name == "scraped_at":
+            cols.append(F.date_format("scraped_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias(name))
+        elif name in units.columns:
+            cols.append(F.col(name).cast("string").alias(name))
+        else:
+            cols.append(F.lit(None).cast("string").alias(name))
+    return units.select(*cols)
+
+
+def as_raw_records(units: DataFrame, place: list[str]) -> DataFrame:
+    """Extracted unit items, numbered by their place in the pages, ready for a load.
+
+    The feed and the load read them several times; checkpointing runs the extraction once.
+    """
+    return raw_layout(assign_ids(units.transform(checkpointed), None, place, "record_id"))

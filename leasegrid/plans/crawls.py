@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from leasegrid.operators import listings as L
 from leasegrid.operators import unit_load
 from leasegrid.operators.asof import asof_latest
-from leasegrid.operators.ids import assign_ids
 from leasegrid.operators.lookup import crawled_property_url
-from leasegrid.schemas import columns_of
+from leasegrid.operators.records import as_raw_records
 from leasegrid.session import checkpointed, ensure_utc, new_work_dir
 from leasegrid.sources import feed
 from leasegrid.sources.tables import read_snapshots, read_table
@@ -21,26 +20,6 @@ from leasegrid.sources.warehouse import Warehouse
 RUN_TIME = dt.datetime(2026, 7, 4, 0, 0, 0)
 
 
-def _as_raw_records(units: DataFrame, place: list[str]) -> DataFrame:
-    """Extracted unit items in the raw record layout (all text), ready for a load.
-
-    Records are numbered by their place in the pages. The feed and the load read
-    them several times; checkpointing runs the extraction once.
-    """
-    units = assign_ids(units.transform(checkpointed), None, place, "record_id")
-    cols = []
-    for name in columns_of("unit_records"):
-        if name in ("record_id", "fetched_at"):
-            cols.append(F.col(name))
-        elif name == "scraped_at":
-            cols.append(F.date_format("scraped_at", "yyyy-MM-dd'T'HH:mm:ssXXX").alias(name))
-        elif name in units.columns:
-            cols.append(F.col(name).cast("string").alias(name))
-        else:
-            cols.append(F.lit(None).cast("string").alias(name))
-    return units.select(*cols)
-
-
 def widget_unit_items(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Unit items of widget crawls: each unit-list row joined to its crawl's card.
 
@@ -85,7 +64,7 @@ def crawl_widget_listings(spark: SparkSession, root: str) -> DataFrame:
     wh.commit("extract-00000000", {"widget_promos": promos,
                                    "widget_promo_rejects": promo_rejects,
                                    "widget_unit_rejects": rejects})
-    raw = _as_raw_records(items, ["snapshot_id", "row_pos"])
+    raw = as_raw_records(items, ["snapshot_id", "row_pos"])
     load_id = unit_load.load_unit_records(wh, raw)
     return wh.written("unit_load_accepted", load_id, unit_load.ACCEPTED_DDL)
 
@@ -104,7 +83,7 @@ def run_view_model_crawl(spark: SparkSession, root: str, job: str = "crestmark",
     bad_dates = units.filter(~F.col("date_ok")).select(
         "snapshot_id", "plan_pos", "unit_pos", F.lit("earliestMoveInDate").alias("reason"))
     good = units.filter("date_ok")
-    raw = _as_raw_records(
+    raw = as_raw_records(
         good.withColumn("fetched_at", F.col("scraped_at"))
         .withColumn("available_date", F.date_format("available_date", "yyyy-MM-dd")),
         ["snapshot_id", "plan_pos", "unit_pos"])

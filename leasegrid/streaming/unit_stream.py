@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from leasegrid.operators.listing_load import load_listing_records
+from leasegrid.operators.page_load import load_pages
 from leasegrid.operators.unit_load import load_unit_records
 from leasegrid.schemas import TABLE_DDL
 from leasegrid.sources.warehouse import Warehouse
@@ -54,3 +55,11 @@ def stream_load_listings(spark: SparkSession, landing: str, warehouse: Warehouse
                              batch.filter("unit IS NOT NULL").select("unit.*"), stream_load_id(epoch_id))
 
     _run(spark, landing, LISTING_DDL, checkpoint, load)
+
+
+def stream_load_pages(spark: SparkSession, landing: str, warehouse: Warehouse, checkpoint: str) -> None:
+    """Load the units on the crawled pages that landed since the last run, then stop."""
+    def load(batch: DataFrame, epoch_id: int) -> None:
+        load_pages(warehouse, batch, stream_load_id(epoch_id))
+
+    _run(spark, landing, TABLE_DDL["page_snapshots"], checkpoint, load)
