@@ -46,14 +46,20 @@ FOOTER_TEMPLATES = ["repli360"]
 PHONE_PATTERN = r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
 EMAIL_PATTERN = r"[\w.%+-]+@(?:[\w-]+\.)+\p{Alpha}{2,}"
 
-# US address line shapes: 'City, ST 12345[-6789]' and a numbered street line
-# with optional directionals, street type and unit.
-CITY_LINE = r"^(.+?),\s*([A-Za-z]{2})\.?\s+(\d{5}(?:-\d{4})?)$"
+# The line that ends an address: '[street,] city, ST 12345[-6789]'. The part before the
+# last comma may also run street and city together.
+ADDRESS_END = r"^(?:(.*\S)\s*,\s*)?([^,]+?)\s*,\s*([A-Za-z]{2})\.?\s+(\d{5}(?:-\d{4})?)$"
+# A numbered street with optional directionals, street type and unit.
 DIRECTIONS = r"N|S|E|W|NE|NW|SE|SW|North|South|East|West"
 STREET_TYPES = (r"St|Street|Ave|Avenue|Blvd|Boulevard|Dr|Drive|Rd|Road|Ln|Lane|Way|Ct|Court|"
                 r"Pl|Place|Pkwy|Parkway|Cir|Circle|Ter|Terrace|Hwy|Highway|Trl|Trail|Sq|Square|Loop|Row")
+UNIT = r"(?:,?\s+(Apt|Unit|Suite|Ste|#)\.?\s*([\w-]+))?"
 STREET_LINE = (rf"^(\d+[A-Za-z]?)\s+(?:({DIRECTIONS})\.?\s+)?(.+?)(?:\s+({STREET_TYPES})\.?)?"
-               rf"(?:\s+({DIRECTIONS})\.?)?(?:,?\s+(Apt|Unit|Suite|Ste|#)\.?\s*([\w-]+))?$")
+               rf"(?:\s+({DIRECTIONS})\.?)?{UNIT}$")
+# Street and city run together: the city starts after the last street type.
+RUN_TOGETHER = rf"^(\d.*\s(?:{STREET_TYPES})\b\.?{UNIT})\s+(\S.*)$"
+
+_ADDRESS = "address STRING, city STRING, state STRING, postal_code STRING, together STRING"
 
 
 def with_tree(df: DataFrame) -> DataFrame:
@@ -198,8 +204,8 @@ def jsonld_by_priority(pages: DataFrame) -> DataFrame:
         (F.col("block.pos") != H.last(F.col("blocks")).pos).alias("differs"))
 
 
-def footer_lines(pages: DataFrame) -> DataFrame:
-    """Distinct stripped NFKD text lines of the second footer column, first-seen order.
+def footer_texts(pages: DataFrame) -> DataFrame:
+    """Stripped NFKD text lines of the second footer column (``footer``), in page order.
 
     Node: .dmFooterResp .dmRespColsWrapper > .dmRespCol:nth-child(2).
     """
@@ -209,12 +215,14 @@ def footer_lines(pages: DataFrame) -> DataFrame:
         H.parent_matches(n, H.all_of(H.has_class("dmRespColsWrapper"),
                                      H.has_ancestor(n, H.has_class("dmFooterResp")))))
     columns = H.select(n, col_pred)
-    # Texts of each matching column's subtree slice, in document order; a
-    # column nested in another repeats texts already seen, which the
-    # first-occurrence dedup below drops.
     raw = F.flatten(F.transform(columns, lambda c: H.texts(H.subtree(n, c))))
     cleaned = F.filter(F.transform(nfkd_all(raw), lambda x: strip_ws(x)), lambda x: x != "")
-    return pages.withColumn("footer", F.when(F.size(columns) > 0, F.array_distinct(cleaned)))
+    return pages.withColumn("footer", F.when(F.size(columns) > 0, cleaned))
+
+
+def footer_lines(pages: DataFrame) -> DataFrame:
+    """Distinct lines of :func:`footer_texts`, in order of first appearance."""
+    return footer_texts(pages).withColumn("footer", F.array_distinct("footer"))
 
 
 def contacts(lines: Column) -> Column:
@@ -236,35 +244,75 @@ def contacts(lines: Column) -> Column:
                     rest.alias("address_lines"))
 
 
+def _part(text: Column, pattern: str, i: int) -> Column:
+    v = F.regexp_extract(text, pattern, i)
+    return F.when(v != "", v)
+
+
+def addresses(lines: Column) -> Column:
+    """All addresses in text lines, in order: street, city, state and postal code.
+
+    Lines are read from first to last. One that ends in 'city, ST ZIP' completes an
+    address, whose street stands on the same line or is the last numbered line since
+    the address before it. So numbered names further up are no streets. Where street
+    and city run together without a comma, ``together`` holds both, and they are
+    parted after the last street type; :func:`known_cities` knows better.
+    """
+    def read(found: Column, line: Column) -> Column:
+        street, place = _part(line, ADDRESS_END, 1), _part(line, ADDRESS_END, 2)
+        whole = street.isNull() & place.rlike(r"^\d")
+        address = F.struct(
+            F.when(whole, _part(place, RUN_TOGETHER, 1)).otherwise(F.coalesce(street, found.street)).alias("address"),
+            F.when(whole, _part(place, RUN_TOGETHER, 4)).otherwise(place).alias("city"),
+            _part(line, ADDRESS_END, 3).alias("state"), _part(line, ADDRESS_END, 4).alias("postal_code"),
+            F.when(whole, place).alias("together"))
+        numbered = F.when(line.rlike(r"^\d"), line).otherwise(found.street)
+        return F.when(place.isNull(), F.struct(numbered.alias("street"), found.addresses.alias("addresses"))).otherwise(
+            F.struct(F.lit(None).cast("string").alias("street"), F.concat(found.addresses, F.array(address)).alias("addresses")))
+
+    start = F.struct(F.lit(None).cast("string").alias("street"), F.array().cast(f"array<struct<{_ADDRESS}>>").alias("addresses"))
+    return F.aggregate(lines, start, read, lambda found: found.addresses)
+
+
+def known_cities(found: DataFrame, cities: DataFrame, key: list[str]) -> DataFrame:
+    """Part street and city that run together at the longest city of ``cities`` they end in.
+
+    ``found`` has the fields of :func:`addresses`, one address per row and ``key``.
+    Without a known city the row stays as it is. Case does not count.
+    """
+    words = F.split("together", " ")
+    ends = found.where("together IS NOT NULL").select(*key, F.explode(F.transform(
+        F.sequence(F.lit(1), F.size(words)), lambda i: F.array_join(F.slice(words, i, F.size(words)), " "))).alias("end"))
+    names = cities.select(F.lower("city").alias("name")).where("name <> ''").distinct()
+    best = ends.join(names, F.lower("end") == F.col("name")).groupBy(*key).agg(F.max_by("end", F.length("end")).alias("known"))
+    street = F.rtrim(F.expr("left(together, length(together) - length(known))"))
+    return found.join(best, key, "left").withColumns({
+        "address": F.when(F.col("known").isNull(), F.col("address")).when(street != "", street),
+        "city": F.coalesce("known", "city")}).drop("known", "together")
+
+
+def footer_addresses(pages: DataFrame, cities: DataFrame, key: str) -> DataFrame:
+    """Every postal address in the footers of ``pages``, numbered from 0 in page order."""
+    lines = contacts(F.col("footer")).address_lines
+    found = footer_texts(with_tree(pages)).select(key, F.posexplode(addresses(lines)).alias("address_pos", "found"))
+    return known_cities(found.select(key, F.col("address_pos").cast("int").alias("address_pos"), "found.*"), cities,
+                        [key, "address_pos"])
+
+
 def tag_address(lines: Column) -> Column:
-    """US address parts of address lines by line shape; first matching line wins.
+    """Parts of the first address in text lines.
 
-    Street parts (number, pre-directional, name, type, post-directional,
-    unit type and id) come from the first numbered street line; city, state
-    and zip from the first 'City, ST ZIP' line. Other lines (names, notes)
-    are left out.
+    Without a line that ends an address, the first numbered line is its street.
+    The street's number, pre-directional, name, type, post-directional, unit type
+    and id are told apart by its shape.
     """
-    street = H.first(F.filter(lines, lambda l: l.rlike(STREET_LINE)))
-    city = H.first(F.filter(lines, lambda l: l.rlike(CITY_LINE)))
-
-    def s(i: int) -> Column:
-        v = F.regexp_extract(street, STREET_LINE, i)
-        return F.when(v != "", v)
-
-    def c(i: int) -> Column:
-        v = F.regexp_extract(city, CITY_LINE, i)
-        return F.when(v != "", v)
-
-    parts = [s(i) for i in range(1, 8)]
-    joined = F.concat_ws(" ", *parts)
-    return F.struct(
-        parts[0].alias("address_number"), parts[1].alias("street_pre_directional"),
-        parts[2].alias("street_name"), parts[3].alias("street_post_type"),
-        parts[4].alias("street_post_directional"), parts[5].alias("occupancy_type"),
-        parts[6].alias("occupancy_identifier"),
-        F.when(street.isNotNull(), joined).alias("address"),
-        c(1).alias("city"), c(2).alias("state"), c(3).alias("postal_code"),
-    )
+    first = H.first(addresses(lines))
+    street = F.when(first.isNotNull(), first.address).otherwise(H.first(F.filter(lines, lambda l: l.rlike(STREET_LINE))))
+    names = ["address_number", "street_pre_directional", "street_name", "street_post_type", "street_post_directional",
+             "occupancy_type", "occupancy_identifier"]
+    return F.struct(*(_part(street, STREET_LINE, i).alias(name) for i, name in enumerate(names, 1)),
+                    street.alias("address"), first.city.alias("city"), first.state.alias("state"),
+                    first.postal_code.alias("postal_code"))
 
 
 def property_page_fields(pages: DataFrame, domains: dict | None = None,

@@ -356,8 +356,40 @@ def test_address_comes_whole_from_one_source(spark):
         "9 Meta Rd", "Metaville", "MD", "20001", False)
     for i in (2, 3):
         assert (got[i].address, got[i].city, got[i].state, got[i].postal_code, got[i].address_ok) == (
-            "120 N Main St Apt 4", "Reston", "VA", "20190", True)
+            "120 N Main St, Apt 4", "Reston", "VA", "20190", True)
     assert not got[4].address_ok
     tagged = got[2].tagged
     assert (tagged.address_number, tagged.street_pre_directional, tagged.street_name, tagged.street_post_type,
             tagged.occupancy_type, tagged.occupancy_identifier) == ("120", "N", "Main", "St", "Apt", "4")
+
+
+def test_addresses_in_any_form(spark):
+    lines = {
+        "numbered name first": ["55 West Apartments", "45 N. Oak St.", "Reston, VA 20190"],
+        "one line": ["120 Main St, Reston, VA 20190"],
+        "unit between commas": ["120 Main St, Apt 4, Reston, VA. 20190-1234"],
+        "no comma": ["9 Elm Ave North Vale, MD 20001"],
+        "several": ["1 A St", "Reston, VA 20190", "Suite 9, 2 B Rd, Vale, MD 20001", "Ashgrove, AZ 85001"],
+        "no street type": ["7 Broadway Vale, MD 20001"],
+        "none": ["12 Oak Homes", "Open daily"],
+        "empty": [],
+    }
+    df = spark.createDataFrame([(k, v) for k, v in lines.items()], "key string, lines array<string>")
+    found = df.select("key", F.posexplode(P.addresses(F.col("lines"))).alias("address_pos", "found")).select(
+        "key", "address_pos", "found.*")
+    cities = spark.createDataFrame([("Vale",), ("NORTH VALE",), ("Reston",), (None,), ("",)], "city string")
+    got = P.known_cities(found, cities, ["key", "address_pos"]).orderBy("key", "address_pos")
+    assert [tuple(r) for r in got.collect()] == [
+        ("no comma", 0, "9 Elm Ave", "North Vale", "MD", "20001"),
+        ("no street type", 0, "7 Broadway", "Vale", "MD", "20001"),
+        ("numbered name first", 0, "45 N. Oak St.", "Reston", "VA", "20190"),
+        ("one line", 0, "120 Main St", "Reston", "VA", "20190"),
+        ("several", 0, "1 A St", "Reston", "VA", "20190"),
+        ("several", 1, "Suite 9, 2 B Rd", "Vale", "MD", "20001"),
+        ("several", 2, None, "Ashgrove", "AZ", "85001"),
+        ("unit between commas", 0, "120 Main St, Apt 4", "Reston", "VA", "20190-1234")]
+    unknown = P.known_cities(found, cities.limit(0), ["key", "address_pos"]).filter("key = 'no comma'").first()
+    assert (unknown.address, unknown.city) == ("9 Elm Ave", "North Vale")
+    tagged = {r.key: r.t for r in df.select("key", P.tag_address(F.col("lines")).alias("t")).collect()}
+    assert (tagged["one line"].city, tagged["one line"].address_number, tagged["one line"].street_name) == ("Reston", "120", "Main")
+    assert (tagged["none"].address, tagged["none"].city) == ("12 Oak Homes", None)
