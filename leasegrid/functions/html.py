@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, IntegerType, MapType, StringType, StructField,
                                StructType)
 
+from leasegrid.functions.text import strip_ws
+
 NODE_TYPE = ArrayType(StructType([
     StructField("pre", IntegerType()),
     StructField("post", IntegerType()),
@@ -175,6 +177,33 @@ def _parse_batch(bodies: pd.Series) -> pd.Series:
 parse_nodes = F.pandas_udf(_parse_batch, NODE_TYPE).asNondeterministic()
 
 
+def place_cells(cells: list[dict] | None) -> list[tuple[int, int, str]]:
+    """The grid slots that table cells cover, as (row, column, text), from 0.
+
+    A cell takes the first free columns of its row; one with spans covers several
+    slots. Spans end with the table, and a row span of 0 goes on to its end.
+    """
+    slots: dict[tuple[int, int], str] = {}
+    last = max((cell["row"] for cell in cells), default=0) if cells is not None else 0
+    for cell in cells if cells is not None else ():
+        row, column = cell["row"], 0
+        while (row, column) in slots:
+            column += 1
+        down = cell["rowspan"] if cell["rowspan"] > 0 else last + 1
+        for r in range(row, min(row + down, last + 1)):
+            for c in range(column, column + min(max(cell["colspan"], 1), 1000)):
+                slots.setdefault((r, c), cell["text"])
+    return [(r, c, text) for (r, c), text in sorted(slots.items())]
+
+
+def _place_batch(tables: pd.Series) -> pd.Series:
+    return tables.map(place_cells)
+
+
+_grid = F.pandas_udf(_place_batch, ArrayType(StructType([
+    StructField("row", IntegerType()), StructField("col", IntegerType()), StructField("text", StringType())])))
+
+
 # Node predicates ---------------------------------------------------------
 
 def node_at(nodes: Column, index: Column) -> Column:
@@ -268,6 +297,27 @@ def within(nodes: Column, element: Column, pred) -> Column:
     return F.filter(subtree(nodes, element), lambda d: pred(d))
 
 
+def table_grid(nodes: Column, table: Column) -> Column:
+    """The slots of a table as an array of (row, col, text), with row and column spans resolved.
+
+    Tables inside its cells count as text.
+    """
+    def own(tags: set[str]) -> Column:
+        """Rows or cells of this table: no other table lies between."""
+        inner = within(nodes, table, lambda d: d.tag.isin(*tags))
+        return F.filter(inner, lambda d: ~F.exists(d.anc, lambda a: (a > table.pre) & (node_at(nodes, a).tag == "table")))
+
+    rows = F.transform(own({"tr"}), lambda r: r.pre)
+
+    def span(cell: Column, name: str) -> Column:
+        return F.coalesce(strip_ws(attr(cell, name)).try_cast("int"), F.lit(1)).alias(name)
+
+    cells = F.transform(own({"td", "th"}), lambda c: F.struct(
+        (F.array_position(rows, c.parent) - 1).cast("int").alias("row"), span(c, "rowspan"), span(c, "colspan"),
+        strip_ws(F.array_join(texts(subtree(nodes, c)), "")).alias("text")))
+    return _grid(F.filter(cells, lambda c: c.row >= 0))
+
+
 def texts(node_list: Column) -> Column:
     """Text values of the text nodes of a node array."""
     return F.transform(F.filter(node_list, lambda d: d.tag == TEXT), lambda d: d.text)

@@ -348,6 +348,34 @@ def unit_rows(unit_lists: DataFrame, labels: dict[str, list[str]] | None = None,
     )
 
 
+def rent_matrix(unit_lists: DataFrame) -> DataFrame:
+    """Every rent in the price matrix of each unit: one row per lease term and move-in month.
+
+    The matrix is a table with terms ('12 months') on one side and months ('March
+    2026') on the other. A cell that spans several of them holds for each. Cells
+    without an amount give no row.
+    """
+    tree = with_tree(unit_lists, F.get_json_object("body", "$.str"))
+    rows = tree.select("snapshot_id", F.posexplode(H.cut_out(
+        F.col("nodes"), H.all_of(H.tag_is("tr"), H.has_class("unitlisting")))).alias("row_pos", "part"))
+    part = F.col("part")
+    matrix = H.first(H.within(part, part[0], _matrix_span))
+    rows = rows.select("snapshot_id", "row_pos", labelled_value(row_cells(part), UNIT_LABELS["unit_number"]).alias("unit_number"),
+                       H.table_grid(part, H.first(H.within(part, matrix, H.tag_is("table")))).alias("slots"))
+
+    slots = F.col("slots")
+    entries = rows.select("snapshot_id", "row_pos", "unit_number", F.explode(F.filter(slots, lambda s: (s.row > 0) & (s.col > 0))).alias("s"),
+                          F.filter(slots, lambda s: (s.row == 0) | (s.col == 0)).alias("headings"))
+    s = F.col("s")
+    headings = F.transform(F.filter("headings", lambda h: (h.row == s.row) | (h.col == s.col)), lambda h: h.text)
+    terms = F.filter(F.transform(headings, lambda h: F.regexp_extract(h, r"(?i)^(\d+)\s*mo", 1)), lambda t: t != "")
+    months = F.filter(F.transform(headings, lambda h: F.try_to_date(h, "MMMM yyyy")), lambda m: m.isNotNull())
+    return entries.select(
+        "snapshot_id", F.col("row_pos").cast("int"), "unit_number", H.first(terms).try_cast("smallint").alias("min_lease_term_months"),
+        H.first(months).alias("movein_month"), _clean_value(s.text).try_cast("decimal(8,2)").alias("rent_usd")).where(
+        "min_lease_term_months IS NOT NULL AND movein_month IS NOT NULL AND rent_usd IS NOT NULL")
+
+
 def normalize_availability(rows: DataFrame, text: str = "availability",
                            scraped: str = "fetched_at") -> DataFrame:
     """Available date and flag from availability text, relative to the scrape date.

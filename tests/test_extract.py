@@ -9,7 +9,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from leasegrid.functions import urls
+from leasegrid.functions import html, urls
 from leasegrid.operators import listings as L
 from leasegrid.operators import property_pages as P
 from leasegrid.schemas import TABLE_DDL
@@ -393,3 +393,26 @@ def test_addresses_in_any_form(spark):
     tagged = {r.key: r.t for r in df.select("key", P.tag_address(F.col("lines")).alias("t")).collect()}
     assert (tagged["one line"].city, tagged["one line"].address_number, tagged["one line"].street_name) == ("Reston", "120", "Main")
     assert (tagged["none"].address, tagged["none"].city) == ("12 Oak Homes", None)
+
+
+def test_cells_with_spans_cover_their_slots():
+    def cell(row, text, rowspan=1, colspan=1):
+        return {"row": row, "text": text, "rowspan": rowspan, "colspan": colspan}
+
+    cells = [cell(0, "a", rowspan=2), cell(0, "b", colspan=2), cell(1, "c"), cell(1, "d", rowspan=9), cell(2, "e", colspan=2)]
+    assert html.place_cells(cells) == [(0, 0, "a"), (0, 1, "b"), (0, 2, "b"), (1, 0, "a"), (1, 1, "c"), (1, 2, "d"),
+                                       (2, 0, "e"), (2, 1, "e"), (2, 2, "d")]
+    assert html.place_cells([cell(0, "a", rowspan=0), cell(1, "b")]) == [(0, 0, "a"), (1, 0, "a"), (1, 1, "b")]
+    assert html.place_cells([]) == html.place_cells(None) == []
+
+
+def test_rent_matrix_gives_one_rent_per_term_and_month(spark):
+    matrix = ('<table><tr><th></th><th>March 2026</th><th>April 2026</th><th>May 2026</th></tr>'
+              '<tr><th>6 months</th><td colspan="2">$1,250.50</td><td></td></tr>'
+              '<tr><th>12 months</th><td>$900</td><td>Call</td><td>$1</td></tr></table>')
+    page = ('<table><tr class="unitlisting"><td><span>Unit Number</span>7</td><td><span>Starting At</span>'
+            f'<span class="term_plan_matrix_wrapper">{matrix}</span></td></tr>'
+            '<tr class="unitlisting"><td><span>Unit Number</span>8</td><td><span>Starting At</span>$5</td></tr></table>')
+    got = L.rent_matrix(snapshots(spark, [{"kind": "unit_list", "body": json.dumps({"str": page})}])).collect()
+    assert sorted((r.unit_number, r.min_lease_term_months, str(r.movein_month), float(r.rent_usd)) for r in got) == [
+        ("7", 6, "2026-03-01", 1250.5), ("7", 6, "2026-04-01", 1250.5), ("7", 12, "2026-03-01", 900), ("7", 12, "2026-05-01", 1)]
