@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from leasegrid.functions import html, urls
 from leasegrid.operators import listings as L
 from leasegrid.operators import property_pages as P
+from leasegrid.operators import site_links
 from leasegrid.schemas import TABLE_DDL
 
 FETCHED = dt.datetime(2026, 3, 10, 12, 0, 0)
@@ -416,3 +417,18 @@ def test_rent_matrix_gives_one_rent_per_term_and_month(spark):
     got = L.rent_matrix(snapshots(spark, [{"kind": "unit_list", "body": json.dumps({"str": page})}])).collect()
     assert sorted((r.unit_number, r.min_lease_term_months, str(r.movein_month), float(r.rent_usd)) for r in got) == [
         ("7", 6, "2026-03-01", 1250.5), ("7", 6, "2026-04-01", 1250.5), ("7", 12, "2026-03-01", 900), ("7", 12, "2026-05-01", 1)]
+
+
+def test_links_are_followed_once_through_cycles(spark):
+    pages = spark.createDataFrame([
+        ("https://a.example/", '<a href="b">B</a><a href="/c#top">C</a><a>none</a>'),
+        ("https://a.example/b", '<a href="/">Home</a><a href="https://a.example/d">D</a><a href="b">B</a>'),
+        ("https://a.example/d", '<a href="/e">E</a>'), ("https://a.example/d", '<a href="/">Home</a>'),
+        ("https://a.example/alone", None)], "url string, body string")
+    starts = spark.createDataFrame([("https://a.example/",), ("https://a.example/d",), ("https://a.example/gone",), (None,)], "url string")
+    got = sorted((r.start_url[18:], r.url[18:], r.depth, r.fetched) for r in site_links.follow_links(pages, starts).collect())
+    assert got == [
+        ("", "", 0, True), ("", "b", 1, True), ("", "c#top", 1, False), ("", "d", 2, True), ("", "e", 3, False),
+        ("d", "", 1, True), ("d", "b", 2, True), ("d", "c#top", 2, False), ("d", "d", 0, True), ("d", "e", 1, False),
+        ("gone", "gone", 0, False)]
+    assert site_links.follow_links(pages, starts.limit(0)).count() == 0
