@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from leasegrid.sources.blocklist import read_blocklist
 
+#: Characters in a row that patterns without a word of their own are found by.
+GRAM = 3
 DEFAULT_LISTS = ["resource_types", "url_patterns"]
 
 
@@ -26,19 +28,35 @@ def pattern_token(pattern: Column) -> Column:
     return F.array_max(F.transform(runs, lambda r: F.struct(F.length(r).alias("n"), r.alias("run")))).run
 
 
+def pattern_gram(pattern: Column) -> Column:
+    """The last ``GRAM`` characters of the longest literal part, null if it is shorter.
+
+    Every matching url holds them somewhere.
+    """
+    parts = F.transform(F.split(F.lower(pattern), r"\*"), lambda p: F.struct(F.length(p).alias("n"), p.alias("part")))
+    longest = F.array_max(parts)
+    return F.when(longest.n >= GRAM, F.right(longest.part, F.lit(GRAM)))
+
+
 def blocked_urls(urls: DataFrame, patterns: DataFrame) -> DataFrame:
     """The ``url`` values that match a ``pattern``.
 
-    A pattern meets only urls that hold its token; those few without a token
-    are held against every url.
+    A pattern meets only urls that hold its token, or else its run of characters.
+    Only patterns with literal parts of less than ``GRAM`` characters are held
+    against every url.
     """
     urls = urls.select("url").distinct()
-    rules = patterns.select(pattern_token(F.col("pattern")).alias("token"), pattern_regex(F.col("pattern")).alias("rx"))
-    tokens = F.array_distinct(F.regexp_extract_all(F.lower("url"), F.lit("([a-z0-9]+)"), F.lit(1)))
+    token, gram = pattern_token(F.col("pattern")), pattern_gram(F.col("pattern"))
+    rules = patterns.select(token.alias("token"), F.when(token.isNull(), gram).alias("gram"), pattern_regex(F.col("pattern")).alias("rx"))
     matches = F.rlike("url", F.col("rx"))
-    by_token = urls.select("url", F.explode(tokens).alias("token")).join(rules, "token").filter(matches)
-    anywhere = urls.join(rules.filter(F.col("token").isNull()), matches, "left_semi")
-    return by_token.select("url").unionByName(anywhere).distinct()
+    text = F.lower("url")
+    tokens = F.array_distinct(F.regexp_extract_all(text, F.lit("([a-z0-9]+)"), F.lit(1)))
+    grams = F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - GRAM + 1, F.lit(1))),
+                                         lambda i: F.substring(text, i, F.lit(GRAM))))
+    found = [urls.select("url", F.explode(keys).alias(name)).join(rules.where(F.col(name).isNotNull()), name).filter(matches).select("url")
+             for name, keys in (("token", tokens), ("gram", grams))]
+    anywhere = urls.join(rules.where("token IS NULL AND gram IS NULL"), matches, "left_semi")
+    return found[0].unionByName(found[1]).unionByName(anywhere).distinct()
 
 
 def block_resources(requests: DataFrame, rules: DataFrame,

@@ -6,8 +6,8 @@ from leasegrid.operators.blocklist import block_resources
 
 
 def test_every_pattern_form_blocks_whole_urls(spark):
-    patterns = ["*://*.track.example/*", "*pixel*", "https://ads.example/a+b?c", "*.GIF", "*//"]
-    urls = ["https://x.track.example/p", "https://xtrack.example/p", "https://track.example/", "https://a.example/MyPixels",
+    patterns = ["*://*.track.example/*", "*pixel*", "https://ads.example/a+b?c", "*.GIF", "*//", "*-AD-*", "*é/x*"]
+    urls = ["https://a.example/-ad-", "https://a.example/ad", "https://a.example/é/x", "https://x.track.example/p", "https://xtrack.example/p", "https://track.example/", "https://a.example/MyPixels",
             "https://ads.example/a+b?c", "https://ads.example/aab", "https://a.example/x.gif", "https://a.example/x.gift",
             "https://a.example/?u=//", None, "https://a.example/?to=http://q.track.example/", "https://x.track.example/p"]
     rules = spark.createDataFrame([(i, "url_patterns", p) for i, p in enumerate(patterns)] + [(99, "resource_types", "Font")],
