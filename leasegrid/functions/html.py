@@ -25,7 +25,9 @@ from __future__ import annotations
 
 from html.parser import HTMLParser
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, IntegerType, MapType, StringType, StructField,
@@ -72,94 +74,148 @@ SIBLING_CLOSE = {
 
 
 class _TreeBuilder(HTMLParser):
+    """Nodes of many pages, field by field, so that Arrow columns need no object per node."""
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.nodes: list[dict] = []
+        self.tags: list[str] = []
+        self.parents: list[int] = []
+        self.posts: list[int] = []
+        self.positions: list[int | None] = []
+        self.texts: list[str | None] = []
+        self.depths: list[int] = []
+        self.ancestors: list[int] = []
+        self.names: list[str] = []
+        self.values: list[str] = []
+        self.name_counts: list[int] = []
+        self.classes: list[str] = []
+        self.class_counts: list[int] = []
+        self.first = 0
         self.stack: list[int] = []
-        self.child_count: dict[int, int] = {}
-
-    def _add(self, tag, attrs=None, text=None):
-        pre = len(self.nodes)
-        parent = self.stack[-1] if self.stack else -1
-        pos = None
-        if tag != TEXT:
-            pos = self.child_count.get(parent, 0) + 1
-            self.child_count[parent] = pos
-        amap = None
-        classes = None
-        if attrs is not None:
-            amap = {}
-            for k, v in attrs:
-                if k not in amap:
-                    amap[k] = "" if v is None else v
-            classes = amap.get("class", "").split()
-        self.nodes.append({
-            "pre": pre, "post": pre, "parent": parent, "pos": pos,
-            "anc": list(self.stack), "tag": tag, "attrs": amap, "classes": classes,
-            "text": text, "own_texts": None if tag == TEXT else [],
-        })
-        if tag == TEXT and parent >= 0:
-            self.nodes[parent]["own_texts"].append(text)
+        self.open_tags: list[str] = []
+        self.child_counts: list[int] = [0]
+
+    def updatepos(self, i, j):
+        """Line numbers are not needed."""
+        return j
+
+    def _add(self, tag: str, text: str | None) -> int:
+        stack = self.stack
+        pre = len(self.tags) - self.first
+        self.tags.append(tag)
+        self.texts.append(text)
+        self.posts.append(pre)
+        self.parents.append(stack[-1] if stack else -1)
+        self.depths.append(len(stack))
+        self.ancestors += stack
         return pre
 
-    def _close_to(self, index_in_stack: int):
-        while len(self.stack) > index_in_stack:
-            top = self.stack.pop()
-            self.nodes[top]["post"] = len(self.nodes) - 1
+    def _close_to(self, depth: int) -> None:
+        last = len(self.tags) - self.first - 1
+        for node in self.stack[depth:]:
+            self.posts[self.first + node] = last
+        del self.stack[depth:], self.open_tags[depth:], self.child_counts[depth + 1:]
 
-    def _find_open(self, names, stops):
-        for i in range(len(self.stack) - 1, -1, -1):
-            tag = self.nodes[self.stack[i]]["tag"]
+    def _close_open(self, names: set[str], stops: set[str]) -> None:
+        """Close the innermost open element in ``names``, unless one in ``stops`` comes first."""
+        for depth in range(len(self.open_tags) - 1, -1, -1):
+            tag = self.open_tags[depth]
             if tag in names:
-                return i
+                self._close_to(depth)
+                return
             if tag in stops:
-                return None
-        return None
+                return
+
+    def _element(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        self.child_counts[-1] += 1
+        self.positions.append(self.child_counts[-1])
+        own = {}
+        for name, value in attrs:
+            own.setdefault(name, value or "")
+        self.names += own
+        self.values += own.values()
+        self.name_counts.append(len(own))
+        classes = own["class"].split() if "class" in own else []
+        self.classes += classes
+        self.class_counts.append(len(classes))
+        return self._add(tag, None)
 
     def handle_starttag(self, tag, attrs):
         if tag in CLOSES_P:
-            i = self._find_open({"p"}, P_SCOPE)
-            if i is not None:
-                self._close_to(i)
+            self._close_open({"p"}, P_SCOPE)
         if tag in SIBLING_CLOSE:
-            names, stops = SIBLING_CLOSE[tag]
-            i = self._find_open(names, stops)
-            if i is not None:
-                self._close_to(i)
-        pre = self._add(tag, attrs)
+            self._close_open(*SIBLING_CLOSE[tag])
+        pre = self._element(tag, attrs)
         if tag not in VOID:
             self.stack.append(pre)
+            self.open_tags.append(tag)
+            self.child_counts.append(0)
 
     def handle_startendtag(self, tag, attrs):
         if tag in CLOSES_P:
-            i = self._find_open({"p"}, P_SCOPE)
-            if i is not None:
-                self._close_to(i)
-        self._add(tag, attrs)
+            self._close_open({"p"}, P_SCOPE)
+        self._element(tag, attrs)
 
     def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.nodes[self.stack[i]]["tag"] == tag:
-                self._close_to(i)
-                return
+        if tag in self.open_tags:
+            self._close_to(len(self.open_tags) - 1 - self.open_tags[::-1].index(tag))
 
     def handle_data(self, data):
         if data:
-            self._add(TEXT, text=data)
-
-    def close(self):
-        super().close()
+            self.positions.append(None)
+            self._add(TEXT, data)
+
+    def page(self, html: str) -> int:
+        """Add a page; returns its number of nodes."""
+        self.reset()
+        self.first = len(self.tags)
+        self.feed(html)
+        self.close()
         self._close_to(0)
+        self.child_counts = [0]
+        return len(self.tags) - self.first
+
 
+def _starts(counts: np.ndarray, present: np.ndarray | None = None) -> pa.Array:
+    """List offsets from the lengths; lists that are not ``present`` are null."""
+    offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+    return pa.array(offsets, mask=None if present is None else np.append(~present, False))
 
-def build_nodes(html: str | None) -> list[dict] | None:
-    """Node list of one HTML text (None for null input)."""
-    if html is None:
-        return None
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
-    return builder.nodes
+
+def node_arrays(pages: pa.Array) -> pa.Array:
+    """The node array of each HTML text, null for null."""
+    trees = _TreeBuilder()
+    sizes = np.array([trees.page(html.as_py()) if html.is_valid else 0 for html in pages], np.int64)
+    elements = np.array([text is None for text in trees.texts], bool)
+    parents = np.array(trees.parents, np.int32)
+    firsts = np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+    def of_elements(counts: list[int]) -> np.ndarray:
+        out = np.zeros(len(elements), np.int64)
+        out[elements] = counts
+        return out
+
+    # Texts directly inside an element, by element and in page order.
+    texts = pa.array(trees.texts, pa.string())
+    inner = np.flatnonzero(~elements & (parents >= 0))
+    holders = parents[inner] + firsts[inner]
+    own_texts = texts.take(pa.array(inner[np.argsort(holders, kind="stable")]))
+    own_counts = np.bincount(holders, minlength=len(elements))
+    fields = {
+        "pre": pa.array((np.arange(len(elements)) - firsts).astype(np.int32)),
+        "post": pa.array(trees.posts, pa.int32()),
+        "parent": pa.array(parents),
+        "pos": pa.array(trees.positions, pa.int32()),
+        "anc": pa.ListArray.from_arrays(_starts(trees.depths), pa.array(trees.ancestors, pa.int32())),
+        "tag": pa.array(trees.tags, pa.string()),
+        "attrs": pa.MapArray.from_arrays(_starts(of_elements(trees.name_counts), elements),
+                                         pa.array(trees.names, pa.string()), pa.array(trees.values, pa.string())),
+        "classes": pa.ListArray.from_arrays(_starts(of_elements(trees.class_counts), elements), pa.array(trees.classes, pa.string())),
+        "text": texts,
+        "own_texts": pa.ListArray.from_arrays(_starts(own_counts, elements), own_texts),
+    }
+    nodes = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(_starts(sizes, np.array(pages.is_valid(), bool)), nodes)
 
 
 def with_nodes(pages: DataFrame, source: Column | None = None) -> DataFrame:
@@ -168,13 +224,8 @@ def with_nodes(pages: DataFrame, source: Column | None = None) -> DataFrame:
     return pages.withColumn("nodes", parse_nodes(src)).drop("body")
 
 
-def _parse_batch(bodies: pd.Series) -> pd.Series:
-    """Arrow-batched parse of HTML bodies into node arrays."""
-    return bodies.map(build_nodes)
-
-
 # Marked non-deterministic so that Catalyst never repeats the parse in several projections.
-parse_nodes = F.pandas_udf(_parse_batch, NODE_TYPE).asNondeterministic()
+parse_nodes = F.arrow_udf(node_arrays, NODE_TYPE).asNondeterministic()
 
 
 def place_cells(cells: list[dict] | None) -> list[tuple[int, int, str]]:

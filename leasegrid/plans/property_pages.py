@@ -158,6 +158,5 @@ def page_tag_counts(spark: SparkSession, root: str) -> DataFrame:
     pages = read_snapshots(spark, root).filter(
         F.col("kind").isin("index", "location", "property", "listing", "floorplan_list"))
     tags = P.with_tree(pages).select(
-        "snapshot_id",
-        F.explode(F.transform(F.filter("nodes", lambda x: x.tag != H.TEXT), lambda x: x.tag)).alias("tag"))
+        "snapshot_id", F.explode(F.array_remove("nodes.tag", H.TEXT)).alias("tag"))
     return tags.groupBy("snapshot_id", "tag").agg(F.count("*").alias("n"))

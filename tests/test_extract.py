@@ -7,12 +7,14 @@ import base64
 import datetime as dt
 import json
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from leasegrid.functions import html, urls
 from leasegrid.operators import listings as L
 from leasegrid.operators import property_pages as P
 from leasegrid.operators import site_links
+from leasegrid.plans import property_pages
 from leasegrid.schemas import TABLE_DDL
 
 FETCHED = dt.datetime(2026, 3, 10, 12, 0, 0)
@@ -432,3 +434,28 @@ def test_links_are_followed_once_through_cycles(spark):
         ("d", "", 1, True), ("d", "b", 2, True), ("d", "c#top", 2, False), ("d", "d", 0, True), ("d", "e", 1, False),
         ("gone", "gone", 0, False)]
     assert site_links.follow_links(pages, starts.limit(0)).count() == 0
+
+
+def test_tags_are_counted_as_written(spark, tmp_path):
+    body = ("<!DOCTYPE html><HTML><p>one<p>two<br><br/><script>if (a<b) document.write('<p>')</script><!-- <p> -->"
+            "<ul><li>a<li>b</ul></zz><td>&lt;p&gt;")
+    snapshots(spark, [{"kind": "listing", "snapshot_id": 1, "body": body}, {"kind": "property", "snapshot_id": 2, "body": None},
+                      {"kind": "vendor_script", "snapshot_id": 3, "body": "<p>"}, {"kind": "index", "snapshot_id": 4, "body": "text"}]
+              ).write.parquet(str(tmp_path / "page_snapshots.parquet"))
+    got = {(r.snapshot_id, r.tag): r.n for r in property_pages.page_tag_counts(spark, str(tmp_path)).collect()}
+    assert got == {(1, "html"): 1, (1, "p"): 2, (1, "br"): 2, (1, "script"): 1, (1, "ul"): 1, (1, "li"): 2, (1, "td"): 1}
+
+
+def test_nodes_keep_their_place_texts_and_attributes():
+    first, missing, second = html.node_arrays(pa.array([
+        '<div class="a b" id=x id=y hidden>one<b>two</b>three<i></i></div>', None, "tail<p>end"])).to_pylist()
+    assert missing is None
+    assert [(n["pre"], n["post"], n["parent"], n["pos"], n["anc"], n["tag"], n["text"], n["own_texts"]) for n in first] == [
+        (0, 5, -1, 1, [], "div", None, ["one", "three"]), (1, 1, 0, None, [0], "#text", "one", None),
+        (2, 3, 0, 1, [0], "b", None, ["two"]), (3, 3, 2, None, [0, 2], "#text", "two", None),
+        (4, 4, 0, None, [0], "#text", "three", None), (5, 5, 0, 2, [0], "i", None, [])]
+    assert (dict(first[0]["attrs"]), first[0]["classes"]) == ({"class": "a b", "id": "x", "hidden": ""}, ["a", "b"])
+    assert (first[1]["attrs"], first[1]["classes"], first[5]["classes"]) == (None, None, [])
+    assert [(n["pre"], n["tag"], n["own_texts"]) for n in second] == [(0, "#text", None), (1, "p", ["end"]), (2, "#text", None)]
+    assert html.node_arrays(pa.array([], pa.string())).to_pylist() == []
+    assert html.node_arrays(pa.array([None, ""])).to_pylist() == [None, []]
