@@ -436,3 +436,14 @@ def extraction_counts(fp_lists: DataFrame, unit_lists: DataFrame) -> DataFrame:
         F.coalesce(F.size(H.select(n, H.all_of(H.tag_is("tr"), H.has_class("unitlisting")))),
                    F.lit(0)).cast("long").alias("count"))
     return plans.unionByName(rows)
+
+
+COUNTS_DDL = "snapshot_id BIGINT, count BIGINT, level STRING"
+
+
+def found_counts(cards: DataFrame, rows: DataFrame) -> DataFrame:
+    """The same counts from cards and unit rows that were read with ``keep_empty``, so without another parse."""
+    def count(found: DataFrame, level: str, place: str) -> DataFrame:
+        return found.groupBy("snapshot_id").agg(F.count(place).alias("count")).withColumn("level", F.lit(level))
+
+    return count(cards, "property", "card_pos").unionByName(count(rows, "floorplan", "row_pos"))

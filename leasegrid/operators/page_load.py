@@ -84,14 +84,6 @@ def _view_model_items(models: DataFrame) -> DataFrame:
                           for c in units.columns))
 
 
-def _counts(cards: DataFrame, rows: DataFrame) -> DataFrame:
-    """Floor plans per floorplan list and units per unit list, zeros included."""
-    def count(found: DataFrame, level: str, place: str) -> DataFrame:
-        return found.groupBy("snapshot_id").agg(F.count(place).alias("count")).withColumn("level", F.lit(level))
-
-    return count(cards, "property", "card_pos").unionByName(count(rows, "floorplan", "row_pos"))
-
-
 def plan_page_load(pages: DataFrame, state: Snapshot) -> dict[str, DataFrame]:
     """The rows that ``pages`` add to each table of ``state``."""
     pages = pages.where(F.col("kind").isin(KINDS)).transform(checkpointed)
@@ -119,7 +111,7 @@ def plan_page_load(pages: DataFrame, state: Snapshot) -> dict[str, DataFrame]:
         "open_crawls": open_crawls,
         "loaded_items": good.select("record_id", "snapshot_id", "item_pos"),
         "page_rejects": rejects,
-        "extraction_counts": _counts(cards, rows),
+        "extraction_counts": L.found_counts(cards, rows),
     }
 
 

@@ -20,15 +20,18 @@ from leasegrid.sources.warehouse import Warehouse
 RUN_TIME = dt.datetime(2026, 7, 4, 0, 0, 0)
 
 
-def widget_unit_items(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def widget_unit_items(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Unit items of widget crawls: each unit-list row joined to its crawl's card.
 
-    Returns (items, rejects): rows with unreadable availability, or without a
-    floorplan card of their crawl, are rejected with a reason.
+    Returns (items, rejects, counts): rows with unreadable availability, or without a
+    floorplan card of their crawl, are rejected with a reason. Counts tell how many
+    cards and rows each response held, zeros included; every page is parsed once.
     """
     lists = read_snapshots(spark, root, "floorplan_list")
-    cards = L.floorplan_cards(lists)
-    rows = L.normalize_availability(L.unit_rows(read_snapshots(spark, root, "unit_list")))
+    cards = L.floorplan_cards(lists, keep_empty=True).transform(checkpointed)
+    rows = L.unit_rows(read_snapshots(spark, root, "unit_list"), keep_empty=True).transform(checkpointed)
+    counts = L.found_counts(cards, rows)
+    cards, rows = cards.filter("card_pos IS NOT NULL"), L.normalize_availability(rows.filter("row_pos IS NOT NULL"))
     linked = asof_latest(rows, lists, "start_url", "fetched_at", "snapshot_id", "floorplan_list_id")
     c = cards.select(F.col("snapshot_id").alias("floorplan_list_id"), "floorplan_id",
                      "floorplan_name", "num_bedrooms", "num_bathrooms", "square_footage")
@@ -45,28 +48,31 @@ def widget_unit_items(spark: SparkSession, root: str) -> tuple[DataFrame, DataFr
         "snapshot_id", "row_pos",
         F.when(~F.col("availability_ok"), F.lit("availability"))
         .otherwise(F.lit("no_floorplan_card")).alias("reason"))
-    return items, rejects
+    return items, rejects, counts
 
 
 def crawl_widget_listings(spark: SparkSession, root: str) -> DataFrame:
-    """Widget crawl end to end: promos, cards, unit rows, unit records, then the load.
+    """Widget crawl end to end; returns the records the load accepted."""
+    wh, load_id = run_widget_crawl(spark, root)
+    return wh.written("unit_load_accepted", load_id, unit_load.ACCEPTED_DDL)
 
-    Returns the records the load accepted.
-    """
+
+def run_widget_crawl(spark: SparkSession, root: str) -> tuple[Warehouse, str]:
+    """Promos, cards, unit rows and their counts, unit records, then the load."""
     ensure_utc(spark)
     work = new_work_dir(spark, "widget-crawl")
     # Promotions and their rejects both read the decoded configs: parse once.
     configs = L.widget_configs(read_snapshots(spark, root, "listing")).transform(checkpointed)
     promos, promo_rejects = L.promos_from_configs(configs)
-    items, rejects = widget_unit_items(spark, root)
+    items, rejects, counts = widget_unit_items(spark, root)
     items = crawled_property_url(items, read_table(spark, root, "properties")).drop("start_url")
     wh = Warehouse(spark, root, f"{work}/tables")
     wh.commit("extract-00000000", {"widget_promos": promos,
                                    "widget_promo_rejects": promo_rejects,
-                                   "widget_unit_rejects": rejects})
+                                   "widget_unit_rejects": rejects,
+                                   "extraction_counts": counts})
     raw = as_raw_records(items, ["snapshot_id", "row_pos"])
-    load_id = unit_load.load_unit_records(wh, raw)
-    return wh.written("unit_load_accepted", load_id, unit_load.ACCEPTED_DDL)
+    return wh, unit_load.load_unit_records(wh, raw)
 
 
 def run_view_model_crawl(spark: SparkSession, root: str, job: str = "crestmark",
