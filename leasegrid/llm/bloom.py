@@ -1,9 +1,9 @@
 """Bloom filters made and read with SQL functions only.
 
 A filter is a small table of 4 KB bitmaps. A key's hash picks one bitmap and
-two bits in it. The number of bitmaps follows the number of rows up to
-``MAX_BLOCKS``, so a broadcast filter never exceeds 64 MB; beyond that more keys
-pass the filter by chance, which costs work and changes no result.
+two bits in it. The number of bitmaps follows the number of keys. A filter is
+broadcast, so it must not exceed ``MAX_BLOCKS`` (64 MB): a larger table is first
+split into ranges of its keys' hashes, each with a filter of its own.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leasegrid.llm.store import saved
+
 BLOCK_BITS = 8 * 4096
 BITS_PER_ROW = 16
 MAX_BLOCKS = 1 << 14
@@ -24,6 +26,20 @@ def _bits(key: Column) -> list[Column]:
     return [F.pmod(F.xxhash64(key, F.lit(i)), F.lit(BLOCK_BITS)) for i in (1, 2)]
 
 
+def hash_ranges(rows: DataFrame, column: str, purpose: str) -> list[tuple[DataFrame, int]]:
+    """``rows`` in parts that one filter can hold, each with its number of rows.
+
+    Equal keys stay together. Each part is a folder of its own, so all parts are read once.
+    """
+    count = rows.count()
+    parts = -(-count * BITS_PER_ROW // (BLOCK_BITS * MAX_BLOCKS))
+    if parts <= 1:
+        return [(rows, count)]
+    split = saved(rows.withColumn("hash_range", F.pmod(F.xxhash64(column, F.lit("range")), F.lit(parts)).cast("int")),
+                  purpose, by="hash_range")
+    return [(split.where(F.col("hash_range") == i).select(*rows.columns), count // parts) for i in range(parts)]
+
+
 def bloom_filter(keys: DataFrame, column: str, rows: int, times: int = 1) -> tuple[DataFrame, int]:
     """Bits that at least ``times`` rows of ``keys`` set, as (bitmaps, number of blocks).
 
@@ -53,13 +69,17 @@ def maybe_in(df: DataFrame, column: str, bloom: tuple[DataFrame, int], flag: str
     return joined.withColumn(flag, F.coalesce(is_set(first) & is_set(second), F.lit(False))).drop("_block", "_bitmap")
 
 
-def without(df: DataFrame, column: str, dropped: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose ``column`` is not among the ids in ``dropped``.
+def without(docs: DataFrame, key: Column, fates: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose key has a fate that says so.
 
-    Rows that the filter clears pass straight through; only the others are
-    shuffled and compared exactly.
+    ``fates`` has one row per ``key``: with ``kept`` false all its rows go, with true
+    one of them stays. Rows with other keys stay; the filter clears nearly all of them,
+    and these pass straight through. Only the others are shuffled and compared exactly.
+    ``docs`` may have columns of any name.
     """
-    bloom = bloom_filter(dropped, column, dropped.count())
-    flagged = maybe_in(df, column, bloom, "_maybe")
-    checked = flagged.where("_maybe").join(dropped.select(column), column, "left_anti")
-    return flagged.where("NOT _maybe").select(*df.columns).unionByName(checked.select(*df.columns))
+    packed = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    flagged = maybe_in(packed, "key", bloom_filter(fates, "key", fates.count()), "maybe")
+    checked = flagged.where("maybe").join(fates, "key", "left").where("kept IS NULL OR kept")
+    own = F.when(F.col("kept"), F.col("key")).otherwise(F.monotonically_increasing_id().cast("string"))
+    once = checked.select("row", "kept", own.alias("own")).dropDuplicates(["kept", "own"])
+    return flagged.where("NOT maybe").select("row.*").unionByName(once.select("row.*"))

@@ -7,10 +7,12 @@ repeated rows are shuffled, grouped by their full SHA-256 and given their group.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasegrid.llm.bloom import bloom_filter, maybe_in, without
+from leasegrid.llm.bloom import bloom_filter, hash_ranges, maybe_in, without
 from leasegrid.llm.store import saved
 
 
@@ -31,8 +33,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     rows = saved(docs.select(
         "doc_id", text_digest(text).alias("text_sha256"),
         F.coalesce(F.char_length(text), F.lit(0)).alias("_length")), "text-digests")
-    repeated = bloom_filter(rows, "text_sha256", rows.count(), times=2)
-    flagged = maybe_in(rows, "text_sha256", repeated, "_maybe")
+    flagged = reduce(DataFrame.unionByName, (
+        maybe_in(part, "text_sha256", bloom_filter(part, "text_sha256", count, times=2), "_maybe")
+        for part, count in hash_ranges(rows, "text_sha256", "digest-ranges")))
 
     unique = flagged.where("NOT _maybe").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
@@ -51,9 +54,17 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows that :func:`exact_duplicates` does not keep."""
-    dropped = saved(exact_duplicates(docs).where("NOT kept").select("doc_id"), "exact-duplicates")
-    return without(docs, "doc_id", dropped)
+    """``docs`` with one row of every group of :func:`exact_duplicates`, whatever their ids.
+
+    Rows are known by id and text together, so a row with a repeated id and a text of
+    its own stays. Of rows equal in both, one stays.
+    """
+    def key(digest: Column) -> Column:
+        return F.concat_ws(":", F.col("doc_id").cast("string"), digest)
+
+    groups = exact_duplicates(docs).where("group_size > 1").groupBy(key(F.col("text_sha256")).alias("key"))
+    fates = groups.agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows")).where("NOT kept OR rows > 1")
+    return without(docs, key(text_digest(F.col("text"))), saved(fates.select("key", "kept"), "exact-duplicates"))
 
 
 def exact_duplicates_of_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -273,9 +273,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of every group of near-duplicates."""
-    dropped = saved(near_duplicates(docs).where("NOT kept").select("doc_id"), "near-duplicates")
-    return without(docs, "doc_id", dropped)
+    """``docs`` with one document of every group of near-duplicates.
+
+    Rows that share an id stay or go together; they stay if any of them does.
+    """
+    fates = near_duplicates(docs).groupBy(F.col("doc_id").alias("key")).agg(F.bool_or("kept").alias("kept")).where("NOT kept")
+    return without(docs, F.col("doc_id"), saved(fates, "near-duplicates"))
 
 
 def near_duplicates_of_documents(spark: SparkSession, root: str) -> DataFrame:

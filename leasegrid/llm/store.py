@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from leasegrid.session import new_work_dir
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet below the shared folder and return a reader of it."""
+def saved(df: DataFrame, purpose: str, by: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet below the shared folder, split ``by`` a column, and return a reader of it."""
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    (df.write.partitionBy(by) if by else df.write).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,6 +1,10 @@
 import hashlib
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
+from leasegrid.llm import bloom
 from leasegrid.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 
 SCHEMA = "doc_id long, text string, keep_id string, _maybe int"
@@ -36,3 +40,26 @@ def test_documents_that_stay_keep_all_columns(spark):
 
 def test_empty_table(spark):
     assert exact_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_no_text_is_lost_where_ids_repeat(spark):
+    docs = [(0, "b"), (1, "a"), (1, "b"), (2, "c"), (2, "c"), (None, "d"), (None, "e"), (None, "e"), (3, " c")]
+    left = drop_exact_duplicates(spark.createDataFrame(docs, "doc_id long, text string").withColumns(
+        {c: F.lit(7) for c in ("key", "row", "kept", "maybe", "_block")}))
+    assert sorted(r.text for r in left.collect()) == [" c", "a", "b", "d", "e"]
+    assert left.where("key = 7 AND row = 7 AND kept = 7 AND maybe = 7 AND _block = 7").count() == 5
+
+
+@pytest.mark.parametrize("rows", [5_000, 60_000])
+def test_filters_pass_few_unique_rows_at_any_size(spark, monkeypatch, rows):
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", 4)
+    keys = spark.range(rows).select(F.sha2(F.col("id").cast("string"), 256).alias("key"))
+    passed = sum(bloom.maybe_in(part, "key", bloom.bloom_filter(part, "key", count, times=2), "maybe").where("maybe").count()
+                 for part, count in bloom.hash_ranges(keys, "key", "test-ranges"))
+    assert passed < 0.05 * rows
+
+
+def test_groups_do_not_depend_on_the_ranges(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "BITS_PER_ROW", 1 << 12)
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", 16)
+    assert sorted(map(tuple, exact_duplicates(spark.createDataFrame(rows(), SCHEMA)).collect())) == brute(rows())
