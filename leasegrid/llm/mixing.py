@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from leasegrid.llm import words
 from leasegrid.llm.store import saved
@@ -112,6 +113,34 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "sources", "size"])
 
 
+def fill(sizes: Sequence[int], room: int) -> list[bool]:
+    """Which documents, in the given order, fill ``room`` words.
+
+    One that no longer fits is passed over for smaller ones. In the end the smallest
+    of those is exchanged for others where that comes closer to ``room``.
+    """
+    taken = []
+    for size in sizes:
+        taken.append(size <= room)
+        room -= size * taken[-1]
+    passed = min(((size, i) for i, size in enumerate(sizes) if not taken[i]), default=None)
+    if passed:
+        other, excess = list(taken), passed[0] - room
+        for i in range(len(sizes) - 1, -1, -1):
+            if taken[i] and sizes[i] <= excess:
+                other[i], excess = False, excess - sizes[i]
+        other[passed[1]] = True
+        if excess < room:
+            return other
+    return taken
+
+
+def _fill(slice_: pa.Table) -> pa.Table:
+    slice_ = slice_.sort_by([("draw", "ascending"), ("doc_id", "ascending"), ("size", "ascending")])
+    more = fill(slice_["size"].to_pylist(), slice_["room"][0].as_py())
+    return slice_.drop_columns(["draw", "pattern", "room"]).append_column("more", pa.array(more))
+
+
 def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
         repeats: int = MAX_REPEATS, seed: int = 0) -> DataFrame:
     """How many words of each document a mix with given source weights takes.
@@ -149,17 +178,17 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHAR
     rows = rows.join(F.broadcast(plan), "pattern").withColumn("slice", F.pmod("draw", "slices"))
 
     # The slices before the cut are taken, those after it are not; the slice with
-    # the cut is walked through document by document.
+    # the cut is filled document by document.
     before = Window.partitionBy("pattern").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = rows.groupBy("pattern", "slice").agg(F.sum("size").alias("_words")).select(
         "pattern", "slice", "_words", F.coalesce(F.sum("_words").over(before), F.lit(0)).alias("_before"))
     rows = rows.join(slices, ["pattern", "slice"])
     at_cut = (F.col("_before") < F.col("rest")) & (F.col("_before") + F.col("_words") > F.col("rest"))
-    walk = Window.partitionBy("pattern").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    reached = F.col("_before") + F.coalesce(F.sum("size").over(walk), F.lit(0))
-    cut = rows.where(at_cut).withColumn("_more", reached + F.col("size") / 2 <= F.col("rest"))
-    others = rows.where(~at_cut).withColumn("_more", F.col("_before") < F.col("rest"))
-    copies = F.col("whole") + F.col("_more").cast("long")
+    columns = ["doc_id", "sources", "size", "whole", "source_size", "target"]
+    cut = rows.where(at_cut).select(*columns, "draw", "pattern", (F.col("rest") - F.col("_before")).alias("room"))
+    cut = cut.groupBy("pattern").applyInArrow(_fill, StructType([*cut.select(columns).schema.fields, StructField("more", BooleanType())]))
+    others = rows.where(~at_cut).select(*columns, (F.col("_before") < F.col("rest")).alias("more"))
+    copies = F.col("whole") + F.col("more").cast("long")
     return others.unionByName(cut).select(
         "doc_id", "sources", "size", copies.alias("copies"), (copies * F.col("size")).alias("taken"), "source_size", "target")
 
@@ -169,9 +198,10 @@ def mixed(docs: DataFrame) -> DataFrame:
 
     Rows that share an id, or have none, are taken equally often.
     """
-    copies = mix(docs.select("doc_id", "text", F.array("source").alias("sources"))).groupBy("doc_id").agg(
-        F.max("copies").alias("_copies")).where("_copies > 0").withColumnRenamed("doc_id", "_taken_id")
-    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_taken_id"))).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*docs.columns)
+    copies = mix(docs.select("doc_id", "text", F.array("source").alias("sources"))).groupBy(F.col("doc_id").alias("id")).agg(
+        F.max("copies").alias("copies")).where("copies > 0")
+    taken = docs.select(F.struct("*").alias("row")).join(copies, F.col("row.doc_id").eqNullSafe(F.col("id")))
+    return taken.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")
 
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -33,9 +33,9 @@ INPUTS = 2 + len(RUNS)
 BUCKET_BITS = 18
 #: Strength of the assumption that a word or run says nothing, in documents.
 DOUBT = 4
-#: Labelled documents that training reads of either class, and their longest text in bytes.
+#: Labelled documents that training reads of either class, and bytes of text after which it takes no more.
 TRAINING_DOCUMENTS = 2500
-TRAINING_BYTES = 20_000
+TRAINING_BYTES = 12_000_000
 EPOCHS = 60
 TOXIC_FROM = 0.7
 #: Windows scored at a time.
@@ -249,7 +249,11 @@ def train(docs: DataFrame, labels: DataFrame) -> Classifier | None:
     counts = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     sample = known.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= TRAINING_DOCUMENTS).drop("_rank")
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").where(F.octet_length("text") <= TRAINING_BYTES)
+    # Texts of any length take part, until the class has its share of bytes.
+    sizes = docs.select("doc_id", F.octet_length("text").alias("bytes")).join(F.broadcast(sample), "doc_id")
+    so_far = F.coalesce(F.sum("bytes").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sample = sizes.withColumn("_before", so_far).where(F.col("_before") < TRAINING_BYTES).select("doc_id", "toxic").distinct()
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").where("text IS NOT NULL")
     rows = sorted(map(tuple, rows.select(F.xxhash64("doc_id"), "doc_id", "text", "toxic").collect()))
     toxic = np.array([r[3] for r in rows], np.float32)
     if len(set(toxic)) < 2:
@@ -257,19 +261,19 @@ def train(docs: DataFrame, labels: DataFrame) -> Classifier | None:
     return Classifier([r[2] for r in rows], toxic, counts[1] / sum(counts.values()))
 
 
-def _rate(classifier: Classifier | None) -> Callable:
+def _rate(classifier: Classifier | None, score: str) -> Callable:
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = classifier.rate(batch["text"]) if classifier else np.zeros(len(batch))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, "_score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, score])
 
     return rate
 
 
-def rated(docs: DataFrame, classifier: Classifier | None) -> DataFrame:
-    """``docs`` (``text`` and any other columns) with the column ``_score``; without a classifier it is 0."""
-    schema = StructType([*docs.schema.fields, StructField("_score", DoubleType())])
-    return docs.mapInArrow(_rate(classifier), schema)
+def rated(docs: DataFrame, classifier: Classifier | None, score: str = "score") -> DataFrame:
+    """``docs`` (``text`` and any other columns) with the new column ``score``; without a classifier it is 0."""
+    schema = StructType([*docs.schema.fields, StructField(score, DoubleType())])
+    return docs.mapInArrow(_rate(classifier, score), schema)
 
 
 def _held_out() -> Column:
@@ -278,8 +282,11 @@ def _held_out() -> Column:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that score as toxic."""
-    found = rated(docs, train(docs.where(~_held_out()), labels))
-    return found.where(F.col("_score") < TOXIC_FROM).drop("_score")
+    score = "score"
+    while score in docs.columns:
+        score += "_"
+    found = rated(docs, train(docs.where(~_held_out()), labels), score)
+    return found.where(F.col(score) < TOXIC_FROM).drop(score)
 
 
 def toxicity_of_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -287,5 +294,5 @@ def toxicity_of_documents(spark: SparkSession, root: str) -> DataFrame:
     docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
     classifier = train(docs.where(~_held_out()), labels.where(~_held_out()))
     return rated(docs.select("doc_id", "text"), classifier).select(
-        "doc_id", _held_out().alias("held_out"), F.col("_score").alias("score"),
-        (F.col("_score") >= TOXIC_FROM).cast("int").alias("predicted"))
+        "doc_id", _held_out().alias("held_out"), "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))

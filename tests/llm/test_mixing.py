@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from leasegrid.llm.mixing import mix, mixed, route, target_sizes
+from leasegrid.llm.mixing import fill, mix, mixed, route, target_sizes
 
 SCHEMA = "doc_id long, text string, sources array<string>, size string, pattern string"
 
@@ -72,3 +72,20 @@ def test_documents_without_an_id_are_taken_too(spark):
     out = mixed(docs)
     assert out.columns == docs.columns
     assert {r.text for r in out.collect()} == {"one two", "three four"}
+
+
+def test_large_documents_at_the_cut_are_passed_over(spark):
+    assert fill([5, 100, 3, 2, 9], 11) == [True, False, True, True, False]
+    assert fill([50, 7, 9], 6) == [False, True, False] and fill([4, 4, 4, 30], 33) == [True, False, False, True] and fill([50], 6) == [False] and fill([], 3) == []
+    docs = [(i, "w " * (4000 if i % 40 == 0 else 20), ["a" if i % 3 else "b"]) for i in range(400)]
+    out = mix(spark.createDataFrame(docs, "doc_id long, text string, sources array<string>")).collect()
+    for source in "ab":
+        own = [r for r in out if r.sources == [source]]
+        assert sum(r.taken for r in own) == pytest.approx(own[0].target[0], abs=20)
+
+
+def test_columns_of_any_name_stay(spark):
+    docs = spark.createDataFrame([(1, "one two", "a", 5, 6, 7, 8)],
+                                 "doc_id long, text string, source string, copies int, _copies int, row int, id int")
+    out = mixed(docs)
+    assert out.columns == docs.columns and {tuple(r)[3:] for r in out.collect()} == {(5, 6, 7, 8)}
