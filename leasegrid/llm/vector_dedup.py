@@ -49,17 +49,26 @@ def unit(column: pa.Array) -> np.ndarray:
 
 
 def _cells(pivots: dict[str, tuple[int, np.ndarray]]) -> Callable:
-    """Send each vector to the cell of its nearest pivot, and as a guest to earlier ones in reach."""
+    """Send each vector to the cell of its nearest pivot, and as a guest to earlier ones in reach.
+
+    Vectors of a label without a pivot share one cell, numbered below zero by the label's hash.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kinds = np.array(batch["kind"].to_pylist(), object)
             for kind in dict.fromkeys(kinds):
                 rows = batch.filter(pa.array(kinds == kind))
+                if kind not in pivots:
+                    yield pa.RecordBatch.from_arrays(
+                        [rows["alone"], rows["id"], rows["copies"], pa.array(np.zeros(len(rows), bool)), rows["embedding"]],
+                        ["group", "id", "copies", "guest", "embedding"])
+                    continue
                 first, centres = pivots[kind]
                 near = unit(rows["embedding"]) @ centres.T
                 home = near.argmax(1)
-                gaps = np.linalg.norm(centres[home][:, None] - centres, axis=2)
+                # Distances between pivots, with room for rounding.
+                gaps = np.sqrt(np.maximum(2 - 2 * (centres[home] @ centres.T), 0)) + 1e-6
                 lead = near[np.arange(len(home)), home][:, None] - near
                 visits = (lead <= REACH * gaps) & (np.arange(len(centres)) < home[:, None])
                 visits[np.arange(len(home)), home] = True
@@ -202,16 +211,13 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     wanted = min(MAX_PIVOTS, classes.count() // BLOCK + 1)
     chosen = classes.orderBy(F.xxhash64("id")).limit(wanted).select("kind", "embedding")
     sample = [(r.kind, r.embedding) for r in chosen.collect()]
-    # A label without a pivot of its own has one cell; any vector may be its centre.
-    missing = classes.join(F.broadcast(vectors.sparkSession.createDataFrame(
-        [(k,) for k in {k for k, _ in sample}], "kind string")), "kind", "left_anti")
-    sample += [(r.kind, r.embedding) for r in missing.groupBy("kind").agg(F.min("embedding").alias("embedding")).collect()]
     pivots: dict[str, tuple[int, np.ndarray]] = {}
     for kind in sorted({k for k, _ in sample}):
         own = unit(pa.array([e for k, e in sample if k == kind], pa.list_(pa.float32())))
         pivots[kind] = (sum(len(c) for _, c in pivots.values()), own)
 
-    cells = saved(classes.select("kind", "id", "copies", "embedding").mapInArrow(_cells(pivots), _CELL), "vector-cells")
+    cells = saved(classes.select(
+        "kind", "id", "copies", "embedding", (-F.abs(F.shiftright(F.xxhash64("kind"), 1)) - 1).alias("alone")).mapInArrow(_cells(pivots), _CELL), "vector-cells")
     found = saved(together(in_blocks(cells, F.count("*") / BLOCK)).mapInArrow(
         _links, "id long, n_links long, least long"), "vector-links")
     reached = components(found.select(F.col("id").alias("a"), F.col("least").alias("b")))

@@ -36,6 +36,9 @@ from leasegrid.session import new_work_dir
 
 #: Captures in a block of the index.
 BLOCK = 1000
+#: Archived bytes that a task reads back, and payload bytes that it holds at a time.
+READ_BYTES = 8 << 20
+HELD_BYTES = 32 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _PLACE = "page_id long, file string, offset long, length long"
@@ -193,19 +196,26 @@ def _find(folder: str, files: list[tuple[str, str, int, int]]) -> Callable:
     return find
 
 
+_RECORD = pa.schema([
+    ("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
+    ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())])
+
+
 def _read_records(folder: str) -> Callable:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = _open(folder)
         name, file = None, None
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for row in zip(*(batch[c].to_pylist() for c in ("file", "offset", "length")), strict=True):
                 if row[0] != name:
                     name, file = row[0], store.open_input_file(f"{path}/{row[0]}")
                 rows.append(parsed(file.read_at(row[2], row[1])))
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([
-                ("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
-                ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())]))
+                held += len(rows[-1]["payload"] or b"")
+                if held > HELD_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, _RECORD)
+                    rows, held = [], 0
+            yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
     return read
 
@@ -229,7 +239,9 @@ def look_up(keys: DataFrame, folder: str, files: list[tuple[str, str, int, int]]
     """All archived records of the url keys in ``keys``, whole payloads included."""
     wanted = keys.select("key").distinct().repartitionByRange("key").sortWithinPartitions("key")
     places = saved(wanted.mapInArrow(_find(folder, files), _PLACE), "capture-places")
-    return places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset").mapInArrow(
+    # Places are short rows, so Spark can't tell from them how much a task will read.
+    tasks = (places.agg(F.sum("length")).first()[0] or 0) // READ_BYTES + 1
+    return places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset").mapInArrow(
         _read_records(folder), "page_id long, url string, record_type string, refers_to long, payload_bytes long, "
                                "payload_digest string, payload binary")
 

@@ -64,3 +64,10 @@ def test_tree_levels_cover_all_points():
 
 def test_empty_table(spark):
     assert vector_dedup.near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_labels_without_a_pivot_keep_their_links(spark):
+    rng = np.random.default_rng(8)
+    rows = [(2 * i + copy, (base + copy * 0.01).tolist(), i) for i, base in enumerate(rng.normal(size=(300, 8))) for copy in (0, 1)]
+    out = vector_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+    assert sorted(map(tuple, out.collect())) == brute(rows)
