@@ -101,7 +101,7 @@ def license_passages(docs: DataFrame) -> DataFrame:
     templates = places.join(kinds, "template")
     votes = docs.select("doc_id", "text").mapInArrow(_word_runs, "doc_id long, at long, run long").join(
         F.broadcast(templates), "run").groupBy("doc_id", "kind", "label", "runs", (F.col("at") - F.col("place")).alias("start")).agg(
-        F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"))
+        F.count_distinct("at").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"))
 
     exact = votes.where("kind <> 'notice' AND votes >= runs").select(
         "doc_id", "kind", "label", "start", (F.col("last") + PHRASE_WORDS).alias("stop"), F.lit(1.0).alias("covered"))

@@ -1,4 +1,6 @@
 import hashlib
+import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -68,3 +70,17 @@ def test_a_turn_missing_from_the_last_context_is_noticed(spark):
 
 def test_empty_table(spark):
     assert read_back(prefix_targets(spark.createDataFrame([], SCHEMA))).count() == 0
+
+
+def test_chat_examples_hold_all_earlier_turns(spark, sf0001):
+    turns = spark.read.parquet(f"{sf0001}/conversations.parquet")
+    said, after_reply, expected = Counter(), Counter(), Counter()
+    for t in turns.orderBy("conv_id", "turn", "role", "text").collect():
+        turn = len(f"<|im_start|>{t.role}\n{t.text}") + len(re.findall(r"<\\*\|", t.text))
+        if t.role == "assistant":
+            expected[t.conv_id] += said[t.conv_id] + turn
+            after_reply[t.conv_id] = -turn
+        said[t.conv_id] += turn + len("<|im_end|>\n")
+        after_reply[t.conv_id] += turn + len("<|im_end|>\n")
+    got = read_back(with_full_context(prefix_targets(turns), endings=True)).collect()
+    assert {r.conv_id: r.formatted_chars for r in got} == expected + after_reply

@@ -37,5 +37,11 @@ def test_edited_notice_is_found_with_its_span(spark):
     assert found == {7: ("mit-notice", 0), 8: ("mit-notice", 50)}
 
 
+def test_half_a_phrase_in_rows_of_one_id_is_no_phrase(spark):
+    docs = spark.createDataFrame([(1, "general public")] * 3 + [(2, "mit license")] * 2, "doc_id long, text string")
+    got = {r.doc_id: (r.n_base, r.labels) for r in license_scan.license_report(docs).collect()}
+    assert got == {1: (0, ""), 2: (1, "mit")}
+
+
 def test_empty_table(spark):
     assert license_scan.license_report(spark.createDataFrame([], SCHEMA)).count() == 0
