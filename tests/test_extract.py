@@ -64,26 +64,19 @@ def test_unit_row_labels_lease_link_and_availability(spark):
 
 
 def test_floorplan_cards_attributes_replace_text(spark):
+    # One plan with all attributes, one without any, one outside the tab; all made up for the test.
     body = (
-        '<div id="all_available_tab">'
-        '<div class="rracFloorplan" data-id="B2A" data-fpname="Birch" data-bed="2" data-size="900">'
-        '<div class="decp"><p>3 Bed | 2 Bath | 950 Sq. Ft. | 4 Units Available</p></div>'
-        '<div class="right-sec"><a onclick="getUnitListByFloor(this, \'B2A\' , 3 , 4508,``);">'
-        'See</a></div></div>'
-        '<div class="rracFloorplan"><div class="decp"><p>Studio | 1 Bath</p></div></div>'
-        '</div>'
-        '<div class="rracFloorplan" data-id="outside"></div>'
-    )
-    df = snapshots(spark, [{"kind": "floorplan_list", "body": body}])
-    cards = L.floorplan_cards(df).orderBy("card_pos").collect()
-    assert len(cards) == 2
-    a, b = cards
-    assert (a.floorplan_id, a.floorplan_name, a.num_bedrooms, a.num_bathrooms,
-            a.square_footage) == ("B2A", "Birch", "2", "2", "900")
-    assert "getUnitListByFloor" in a.onclick
-    # Absent attributes still replace the card text.
-    assert (b.floorplan_id, b.num_bedrooms, b.num_bathrooms, b.square_footage) == (
-        None, None, "1", None)
+        '<section id="all_available_tab">'
+        '<div class="rracFloorplan" data-id="heron-07" data-fpname="Heron" data-bed="1" data-size="640">'
+        '<div class="decp"><p>2 Bed | 1.5 Bath | 700 Sq. Ft. | 9 Units Available</p></div>'
+        '<div class="right-sec"><a onclick="getUnitListByFloor(this,\'heron-07\',1)">Units</a></div></div>'
+        '<div class="rracFloorplan"><div class="decp"><p>Loft | 2 Bath</p></div></div>'
+        '</section><div class="rracFloorplan" data-id="elsewhere"></div>')
+    cards = L.floorplan_cards(snapshots(spark, [{"kind": "floorplan_list", "body": body}])).orderBy("card_pos").collect()
+    fields = ["floorplan_id", "floorplan_name", "num_bedrooms", "num_bathrooms", "square_footage"]
+    # Missing attributes still replace the card text.
+    assert [tuple(card[f] for f in fields) for card in cards] == [("heron-07", "Heron", "1", "1.5", "640"), (None, None, None, "2", None)]
+    assert cards[0].onclick == "getUnitListByFloor(this,'heron-07',1)"
 
 
 def test_view_model_units_promos_and_dates(spark):
@@ -292,7 +285,7 @@ def test_resolved_urls_follow_dot_steps(spark):
 def _card_list(*ids):
     cards = "".join(
         f'<div class="rracFloorplan" data-id="{i}"><div class="right-sec">'
-        f'<a onclick="getUnitListByFloor(this, \'{i}\' , 2 , 77,``);">See</a></div></div>' for i in ids)
+        f'<a onclick="getUnitListByFloor(this,\'{i}\',2);">See</a></div></div>' for i in ids)
     return f'<p>head</p><div id="all_available_tab">{cards}</div>'
 
 
