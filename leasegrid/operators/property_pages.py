@@ -44,7 +44,8 @@ FOOTER_TEMPLATES = ["repli360"]
 # First phone number or e-mail address in a text line.
 # A number of ten digits, grouped 3-3-4, with an optional country code; not part of a longer one.
 PHONE_PATTERN = r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
-EMAIL_PATTERN = r"[\w.%+-]+@(?:[\w-]+\.)+\p{Alpha}{2,}"
+# A local part and a host with a top-level name, both without white space or separators.
+EMAIL_PATTERN = r"[^\s@<>(),;:]+@[^\s@<>(),;:]+\.\p{Alpha}{2,}"
 
 # The line that ends an address: '[street,] city, ST 12345[-6789]'. The part before the
 # last comma may also run street and city together.
