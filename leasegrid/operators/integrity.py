@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leasegrid.functions.text import strip_ws
 from leasegrid.operators.lookup import url_key
 from leasegrid.schemas import REFERENCES, UNIQUE_KEYS
 
@@ -112,6 +113,14 @@ def merge_split_units(units: DataFrame, prices: DataFrame) -> tuple[DataFrame, D
     survivors = split_unit_survivors(units)
     units_out = units.join(survivors.filter("unit_id <> survivor").select("unit_id"),
                            "unit_id", "left_anti")
+    return units_out, move_rents(prices, survivors)
+
+
+def move_rents(prices: DataFrame, survivors: DataFrame) -> DataFrame:
+    """Price history with the rows of each ``unit_id`` in ``survivors`` under its ``survivor``.
+
+    The lower original unit id wins where two rows then share a scrape time.
+    """
     p = prices.withColumn("original_unit_id", F.col("unit_id"))
     moved = p.join(survivors, "unit_id")
     untouched = p.join(survivors.select("unit_id"), "unit_id", "left_anti")
@@ -119,4 +128,44 @@ def merge_split_units(units: DataFrame, prices: DataFrame) -> tuple[DataFrame, D
     merged = (moved.groupBy("scraped_at", F.col("survivor").alias("unit_id"))
               .agg(F.min_by(F.struct(*cols), "original_unit_id").alias("r"))
               .select("scraped_at", "unit_id", "r.*"))
-    return units_out, untouched.unionByName(merged)
+    return untouched.unionByName(merged)
+
+
+def _lowest(rows: DataFrame, key: list, own_id: str) -> DataFrame:
+    """``own_id`` and the lowest one with an equal key (nulls are equal), for keys that occur more than once."""
+    keyed = rows.select(own_id, F.struct(*key).alias("_key"))
+    groups = keyed.groupBy("_key").agg(F.min(own_id).alias("survivor"), F.count("*").alias("_n")).filter("_n > 1")
+    return keyed.join(groups, "_key").select(own_id, "survivor")
+
+
+def _repointed(rows: DataFrame, reference: str, survivors: DataFrame) -> DataFrame:
+    """Rows whose reference to a merged row names the one that stays."""
+    moved = survivors.select(F.col(survivors.columns[0]).alias(reference), F.col("survivor").alias("_new"))
+    return rows.join(moved, reference, "left").withColumn(reference, F.coalesce("_new", reference)).select(*rows.columns)
+
+
+def merge_duplicate_properties(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Properties stored under several urls as one, with their floorplans, units and rent history.
+
+    Properties are the same if name, address, city and state are equal but for case
+    and outer white space; without an address a property is like no other. Their
+    floorplans are merged by name, their units by building and number. The lowest id
+    stays everywhere. Returns the four tables; ``price_history`` also tells each
+    row's ``original_unit_id``.
+    """
+    properties, floorplans, units = (tables[n] for n in ("properties", "floorplans", "apartment_units"))
+    place = [F.lower(strip_ws(F.col(c))).alias(c) for c in ("property_name", "address", "city", "state")]
+    same = _lowest(properties.filter("address IS NOT NULL"), place, "property_id")
+    merged = same.select(F.col("survivor").alias("property_id")).distinct()
+
+    floorplans, units = (_repointed(rows, "property_id", same) for rows in (floorplans, units))
+    plans = _lowest(floorplans.join(merged, "property_id", "left_semi"), ["property_id", "plan_name"], "floorplan_id")
+    homes = _lowest(units.join(merged, "property_id", "left_semi"), ["property_id", "building_name", "unit_number"], "unit_id")
+
+    def staying(rows: DataFrame, survivors: DataFrame) -> DataFrame:
+        own_id = survivors.columns[0]
+        return rows.join(survivors.filter(F.col(own_id) != F.col("survivor")), own_id, "left_anti")
+
+    return {"properties": staying(properties, same), "floorplans": staying(floorplans, plans),
+            "apartment_units": staying(_repointed(units, "floorplan_id", plans), homes),
+            "price_history": move_rents(tables["price_history"], homes)}

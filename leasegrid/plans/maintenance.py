@@ -65,6 +65,18 @@ def merge_split_units(spark: SparkSession, root: str) -> DataFrame:
         "scraped_at", "unit_id", "rent_usd", "original_unit_id")
 
 
+def merge_duplicate_properties(wh: Warehouse) -> DataFrame:
+    """Merge properties stored under several urls; returns the price history with each unit's property.
+
+    The four tables are replaced in one load. It is planned anew if another load
+    changes them meanwhile.
+    """
+    names = STORED[1:]
+    load_id = wh.load(None, lambda state: integrity.merge_duplicate_properties({n: state.table(n) for n in names}), replaced=names)
+    homes = wh.written("apartment_units", load_id).select("unit_id", "property_id")
+    return wh.written("price_history", load_id).join(homes, "unit_id", "left").select("scraped_at", "unit_id", "property_id", "rent_usd")
+
+
 def raw_unit_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Raw unit records without exact repeats, flagged where observations conflict."""
     ensure_utc(spark)
