@@ -12,10 +12,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasegrid.llm import words
+from leasegrid.llm.samples import sampled
 
 #: Families of common languages by ISO 639-1 code. A code not listed is a family of its own.
 FAMILIES = {
@@ -139,10 +140,9 @@ def train(docs: DataFrame) -> Classifier | None:
 
     Null languages and texts are skipped; without any others there is none.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = docs.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL").select(
-        "doc_id", "lang").withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= TRAINING_DOCUMENTS)
-    rows = docs.select("doc_id", "lang", "text").join(F.broadcast(sample.select("doc_id", "lang").distinct()), ["doc_id", "lang"])
+    known = docs.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang")
+    sample = sampled(known, "lang", TRAINING_DOCUMENTS)
+    rows = docs.select("doc_id", "lang", "text").join(F.broadcast(sample.distinct()), ["doc_id", "lang"])
     rows = sorted(map(tuple, rows.select("lang", "text").mapInArrow(_trigrams, "lang string, features binary").collect()))
     if not rows:
         return None

@@ -1,14 +1,15 @@
 """Toxic documents by a bidirectional gated recurrent network.
 
 The network reads windows of ``WINDOW`` words that overlap by half and cover the
-whole text. Each word enters with a word input (how much more often it stands in
-toxic documents) and character inputs (the same for the runs of characters in it,
-short and long ones, with the word's beginning as a character), so that altered
+whole text. Each word enters with learned vectors, one for the word and one for each
+short run of characters in its beginning, and with rates: how much more often the
+word, and the runs of characters in all of it, stand in toxic documents. So altered
 spellings and compounds count. Attention weighs the states of both directions into
 one score per window; a document scores as its worst window.
 
-Training is plain numpy on a bounded sample. One half of it gives the inputs'
-tables, the other trains the network, so that it sees inputs as they will be.
+Training is plain numpy on a bounded sample, all of which trains the network. It is
+dealt into parts, and each part's rates come from the other parts, so that the
+network sees rates as they will be for new texts.
 """
 
 from __future__ import annotations
@@ -23,20 +24,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from leasegrid.llm import words
+from leasegrid.llm.samples import hash_order, sampled
 
 WINDOW = 32
 STRIDE = WINDOW // 2
 STATES = 8
 #: Bytes in short and long runs of characters.
 RUNS = (4, 7)
-INPUTS = 2 + len(RUNS)
+RATES = 2 + len(RUNS)
+#: Length of the learned vectors, and how many a word has: its own and those of its first runs.
+VECTOR = 4
+PIECES = 8
+VECTOR_BITS = 16
+INPUTS = RATES + VECTOR
 BUCKET_BITS = 18
 #: Strength of the assumption that a word or run says nothing, in documents.
 DOUBT = 4
+#: Parts of the sample that take their rates from the others.
+PARTS = 5
 #: Labelled documents that training reads of either class, and bytes of text after which it takes no more.
 TRAINING_DOCUMENTS = 2500
 TRAINING_BYTES = 12_000_000
-EPOCHS = 60
+EPOCHS = 30
+#: Step size of the learned vectors.
+VECTOR_RATE = 0.001
 TOXIC_FROM = 0.7
 #: Windows scored at a time.
 BATCH = 8192
@@ -67,31 +78,44 @@ def _buckets(chunk: words.Chunk) -> tuple[words.Words, list[np.ndarray]]:
     return found, [(found.hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), *out]
 
 
+def _pieces(found: words.Words, own: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Numbers of the learned vectors of every word; 0 stands for none."""
+    at = found.starts[:, None] + np.arange(PIECES - 1)
+    runs = np.where(at < found.ends[:, None], runs[np.minimum(at, len(runs) - 1)] >> (BUCKET_BITS - VECTOR_BITS), 0)
+    return np.hstack([own[:, None] >> (BUCKET_BITS - VECTOR_BITS), runs]).astype(np.uint16)
+
+
+def occurrences(texts: list[str], toxic: np.ndarray) -> np.ndarray:
+    """Clean and toxic documents that each word and run stands in."""
+    seen = np.zeros((1 + len(RUNS), 2, 1 << BUCKET_BITS), np.float32)
+    for text, label in zip(texts, toxic, strict=True):
+        for chunk in _texts(pa.array([text])):
+            for table, buckets in zip(seen, _buckets(chunk)[1], strict=True):
+                table[int(label), np.unique(buckets)] += 1
+    return seen
+
+
 class Tables:
     """How much more often words and runs stand in toxic documents, as log ratios."""
 
-    def __init__(self, texts: list[str], toxic: np.ndarray) -> None:
-        seen = np.zeros((1 + len(RUNS), 2, 1 << BUCKET_BITS))
-        for text, label in zip(texts, toxic, strict=True):
-            for chunk in _texts(pa.array([text])):
-                for table, buckets in zip(seen, _buckets(chunk)[1], strict=True):
-                    table[int(label), np.unique(buckets)] += 1
+    def __init__(self, seen: np.ndarray, toxic: np.ndarray) -> None:
         totals = np.bincount(toxic.astype(int), minlength=2)[:, None] + 1e-9
         rates = (seen + DOUBT * totals / totals.sum()) / totals
         self.words, *self.runs = np.log(rates[:, 1] / rates[:, 0]).astype(np.float32)
 
-    def inputs(self, chunk: words.Chunk) -> tuple[np.ndarray, np.ndarray]:
-        """Inputs of every word of a chunk, and each row's first word."""
+    def inputs(self, chunk: words.Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rates and pieces of every word of a chunk, and each row's first word."""
         found, (own, *runs) = _buckets(chunk)
-        out = np.zeros((len(own), INPUTS), np.float32)
-        if len(own):
-            out[:, 0] = self.words[own]
-            edges = np.stack([found.starts, found.ends], 1).ravel()
-            for i, (table, buckets) in enumerate(zip(self.runs, runs, strict=True)):
-                values = np.append(table[buckets], np.float32(0))
-                out[:, 1 + i] = np.maximum.reduceat(values, edges)[::2]
-            out[:, -1] = np.add.reduceat(values, edges)[::2] / (found.ends - found.starts)
-        return out, found.offsets
+        out = np.zeros((len(own), RATES), np.float32)
+        if not len(own):
+            return out, np.zeros((0, PIECES), np.uint16), found.offsets
+        out[:, 0] = self.words[own]
+        edges = np.stack([found.starts, found.ends], 1).ravel()
+        for i, (table, buckets) in enumerate(zip(self.runs, runs, strict=True)):
+            values = np.append(table[buckets], np.float32(0))
+            out[:, 1 + i] = np.maximum.reduceat(values, edges)[::2]
+        out[:, -1] = np.add.reduceat(values, edges)[::2] / (found.ends - found.starts)
+        return out, _pieces(found, own, runs[0]), found.offsets
 
 
 def windows(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -156,7 +180,7 @@ class Network:
         return self._attend(states, there)[1] @ self.weights["output"] + self.weights["offset"]
 
     def gradients(self, x: np.ndarray, there: np.ndarray, toxic: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the mean cross-entropy over windows."""
+        """Gradients of the mean cross-entropy over windows, by weight and for the ``words`` that enter."""
         kept: tuple[list, list] = ([], [])
         states = np.concatenate([self._read(way, x, there, kept[way]) for way in (0, 1)], 2)
         share, pooled = self._attend(states, there)
@@ -166,8 +190,9 @@ class Network:
         pull = share * np.einsum("tws,ws->tw", states - pooled, back)
         out["attention"] = np.einsum("tw,tws->s", pull, states)
         onto = share[..., None] * back + pull[..., None] * self.weights["attention"]
+        out["words"] = np.zeros_like(x)
         for way in (0, 1):
-            recurrent = self.weights[f"state{way}"]
+            own, recurrent = self.weights[f"input{way}"], self.weights[f"state{way}"]
             to_input, to_state = np.zeros((INPUTS, 3 * STATES)), np.zeros((STATES, 3 * STATES))
             to_bias, behind = np.zeros(3 * STATES), np.zeros((x.shape[1], STATES))
             for t, state, keep, reset, new, proposed in reversed(kept[way]):
@@ -179,6 +204,7 @@ class Network:
                 entering = np.hstack([d_keep, d_reset, d_new])
                 recurred = np.hstack([d_keep, d_reset, d_new * reset])
                 to_input += x[t].T @ entering
+                out["words"][t] += entering @ own.T
                 to_state += state.T @ recurred
                 to_bias += entering.sum(0)
                 behind = behind - moved * (1 - keep) + recurred @ recurrent.T
@@ -186,51 +212,87 @@ class Network:
         return out
 
 
+class Adam:
+    """Steps down a gradient, scaled by its usual size."""
+
+    def __init__(self, weight: np.ndarray, rate: float) -> None:
+        self.weight, self.rate, self.steps = weight, rate, 0
+        self.mean, self.square = np.zeros_like(weight), np.zeros_like(weight)
+
+    def step(self, gradient: np.ndarray) -> None:
+        self.steps += 1
+        self.mean += 0.1 * (gradient - self.mean)
+        self.square += 0.001 * (gradient * gradient - self.square)
+        size = np.sqrt(self.square / (1 - 0.999**self.steps)) + 1e-8
+        self.weight -= (self.rate * (self.mean / (1 - 0.9**self.steps)) / size).astype(self.weight.dtype)
+
+
 class Classifier:
-    """Input tables and a trained network."""
+    """Rates, learned vectors and a trained network."""
 
     def __init__(self, texts: list[str], toxic: np.ndarray, prior: float) -> None:
         self.prior, self.network = prior, Network()
-        half = np.where(toxic, np.cumsum(toxic), np.cumsum(1 - toxic)) % 2 == 0  # of either class
-        self.tables = Tables([t for t, h in zip(texts, half, strict=True) if h], toxic[half])
-        rest, labels = pa.array([t for t, h in zip(texts, half, strict=True) if not h], pa.string()), toxic[~half]
-        parts = []
-        for chunk in _texts(rest):
-            inputs, offsets = self.tables.inputs(chunk)
-            starts, ends, row = windows(offsets)
-            if len(row):
-                parts.append((*gather(inputs, starts, ends), row + chunk.first))
-        if not parts:
-            return
-        x, there, row = (np.concatenate([p[i] for p in parts], axis) for i, axis in ((0, 1), (1, 1), (2, 0)))
-        moments = {k: (np.zeros_like(w), np.zeros_like(w)) for k, w in self.network.weights.items()}
-        first, step, rng = np.searchsorted(row, np.unique(row)), 0, np.random.default_rng(1)
-        # The window with the highest inputs stands for its document at first,
+        self.vectors = np.zeros((1 << VECTOR_BITS, VECTOR), np.float32)
+        part = np.where(toxic, np.cumsum(toxic), np.cumsum(1 - toxic)) % PARTS  # each has its share of either class
+        members = [np.flatnonzero(part == i) for i in range(PARTS)]
+        seen = [occurrences([texts[i] for i in rows], toxic[rows]) for rows in members]
+        total = sum(seen)
+        self.tables = Tables(total, toxic)
+        read, first = [], 0
+        for rows, own in zip(members, seen, strict=True):
+            others = Tables(total - own, toxic[part != part[rows[0]]]) if len(rows) else self.tables
+            for chunk in _texts(pa.array([texts[i] for i in rows], pa.string())):
+                rates, pieces, offsets = others.inputs(chunk)
+                starts, ends, row = windows(offsets)
+                read.append((rates, pieces, starts + first, ends + first, rows[row + chunk.first]))
+                first += len(rates)
+        if first:
+            self._train(*map(np.concatenate, zip(*read, strict=True)), toxic)
+
+    def _train(self, rates: np.ndarray, pieces: np.ndarray, starts: np.ndarray, ends: np.ndarray, row: np.ndarray, toxic: np.ndarray) -> None:
+        weights = {k: Adam(w, 0.01) for k, w in self.network.weights.items()}
+        vectors, rng = Adam(self.vectors, VECTOR_RATE), np.random.default_rng(1)
+        by_row = np.argsort(row, kind="stable")
+        starts, ends, row = starts[by_row], ends[by_row], row[by_row]
+        last = np.append(np.flatnonzero(np.diff(row)), len(row) - 1)
+        # The window with the highest rates stands for its document at first,
         # later the one that the network itself finds worst.
-        worst = x.sum(2).max(0)
+        sums = np.concatenate([[0], np.cumsum(np.maximum(rates.sum(1), 0), dtype=float)])
+        worst = sums[ends] - sums[starts]
         for epoch in range(EPOCHS):
-            if epoch >= EPOCHS // 4 and epoch % 5 == 0:
-                worst = self.score(x, there)
-            best = np.lexsort((worst, row))[np.append(first[1:], len(row)) - 1]
-            for part in np.array_split(rng.permutation(best), max(1, len(best) // 256)):
-                step += 1
+            if epoch and epoch % 10 == 0:
+                worst = self._score(self._inputs(rates, pieces), starts, ends)
+            best = np.lexsort((worst, row))[last]
+            for part in np.array_split(rng.permutation(best), max(8, len(best) // 256)):
+                at = np.minimum(starts[part] + np.arange(WINDOW)[:, None], len(rates) - 1).ravel()
+                # Half of the words go without their vectors, as words that training never saw.
+                numbers = pieces[at] * (rng.random((len(at), 1)) < 0.5)
+                words_there = self._inputs(rates[at], numbers)
+                x, there = gather(words_there.reshape(WINDOW, -1, INPUTS).swapaxes(0, 1).reshape(-1, INPUTS),
+                                  np.arange(len(part)) * WINDOW, np.arange(len(part)) * WINDOW + ends[part] - starts[part])
                 # Mirrored windows count too: a word tells as much at either end.
-                found = self.network.gradients(*(np.concatenate([v[:, part], v[::-1, part]], 1) for v in (x, there)),
-                                               np.tile(labels[row[part]], 2))
-                for k, gradient in found.items():
-                    mean, square = moments[k]
-                    mean += 0.1 * (gradient - mean)
-                    square += 0.001 * (gradient * gradient - square)
-                    self.network.weights[k] -= (0.01 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)).astype(np.float32)
-
-    def score(self, x: np.ndarray, there: np.ndarray) -> np.ndarray:
-        return np.concatenate([self.network.score(x[:, i:i + BATCH], there[:, i:i + BATCH]) for i in range(0, x.shape[1], BATCH)])
+                found = self.network.gradients(*(np.concatenate([v, v[::-1]], 1) for v in (x, there)), np.tile(toxic[row[part]], 2))
+                onto = found.pop("words")[..., RATES:]
+                onto = ((onto[:, :len(part)] + onto[::-1, len(part):]) * there).reshape(-1, VECTOR)
+                for name, gradient in found.items():
+                    weights[name].step(gradient)
+                vectors.step(np.stack([np.bincount(numbers.ravel(), np.repeat(g, PIECES), 1 << VECTOR_BITS) for g in onto.T], 1))
+                self.vectors[0] = 0
+
+    def _inputs(self, rates: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """Rates of words, and the sum of their learned vectors."""
+        return np.hstack([rates, sum(self.vectors[piece] for piece in pieces.T)])
+
+    def _score(self, inputs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return np.concatenate([self.network.score(*gather(inputs, starts[i:i + BATCH], ends[i:i + BATCH]))
+                               for i in range(0, len(starts), BATCH)])
 
     def rate(self, column: pa.Array) -> np.ndarray:
         """Scores from 0 to 1 of whole texts; a text without words scores the labels' share of toxic ones."""
         out = np.full(len(column), self.prior)
         for chunk in _texts(column):
-            inputs, offsets = self.tables.inputs(chunk)
+            rates, pieces, offsets = self.tables.inputs(chunk)
+            inputs = self._inputs(rates, pieces)
             starts, ends, row = windows(offsets)
             worst = np.full(len(offsets) - 1, -np.inf)
             for i in range(0, len(row), BATCH):
@@ -247,11 +309,10 @@ def train(docs: DataFrame, labels: DataFrame) -> Classifier | None:
     """A classifier of ``labels.toxic`` (0 or 1); none if either class is missing."""
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic").distinct()
     counts = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = known.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= TRAINING_DOCUMENTS).drop("_rank")
+    sample = sampled(known, "toxic", TRAINING_DOCUMENTS)
     # Texts of any length take part, until the class has its share of bytes.
     sizes = docs.select("doc_id", F.octet_length("text").alias("bytes")).join(F.broadcast(sample), "doc_id")
-    so_far = F.coalesce(F.sum("bytes").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    so_far = F.coalesce(F.sum("bytes").over(hash_order("toxic").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     sample = sizes.withColumn("_before", so_far).where(F.col("_before") < TRAINING_BYTES).select("doc_id", "toxic").distinct()
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").where("text IS NOT NULL")
     rows = sorted(map(tuple, rows.select(F.xxhash64("doc_id"), "doc_id", "text", "toxic").collect()))

@@ -63,7 +63,7 @@ def test_gradients_equal_differences():
         return np.mean(np.log1p(np.exp(odds)) - toxic * odds)
 
     for name, gradient in network.gradients(x, there, toxic).items():
-        weight = network.weights[name].reshape(-1)
+        weight = (x if name == "words" else network.weights[name]).reshape(-1)
         for i in rng.integers(0, len(weight), 4):
             weight[i] += 1e-3
             above = loss()
@@ -72,6 +72,17 @@ def test_gradients_equal_differences():
             weight[i] += 1e-3
 
 
+def test_vectors_of_words_and_characters_are_learned(classifier):
+    texts = pa.array([r[1] for r in made_up(600, 5)])
+    learned, classifier.vectors = classifier.vectors, np.zeros_like(classifier.vectors)
+    without = classifier.rate(texts)
+    classifier.vectors = learned
+    assert learned.any() and not learned[0].any()
+    toxic = np.array([r[3] for r in made_up(600, 5)]) == 1
+    gap = lambda scores: scores[toxic].mean() - scores[~toxic].mean()
+    assert gap(classifier.rate(texts)) > gap(without)
+
+
 def test_columns_and_empty_tables(spark):
     docs = spark.createDataFrame(made_up(8, 1), SCHEMA)
     empty = spark.createDataFrame([], SCHEMA)
