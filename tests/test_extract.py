@@ -6,6 +6,7 @@ All pages, urls and values below are made up for the tests.
 import base64
 import datetime as dt
 import json
+import tracemalloc
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -452,3 +453,25 @@ def test_nodes_keep_their_place_texts_and_attributes():
     assert [(n["pre"], n["tag"], n["own_texts"]) for n in second] == [(0, "#text", None), (1, "p", ["end"]), (2, "#text", None)]
     assert html.node_arrays(pa.array([], pa.string())).to_pylist() == []
     assert html.node_arrays(pa.array([None, ""])).to_pylist() == [None, []]
+
+
+def test_memory_of_the_parse_does_not_grow_with_the_batch():
+    page = "<div class='unit'><p>one <b>two</b></p></div>" * 2000
+
+    def peak(pages):
+        tracemalloc.start()
+        sizes = [len(part) for part in html.parse_nodes.func(iter([pages]))]
+        top = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return sum(sizes), top
+
+    (few, of_few), (many, of_many) = peak(pa.array([page] * 12)), peak(pa.array([page] * 24))
+    assert (few, many) == (12, 24)
+    assert of_many < 1.5 * of_few
+
+
+def test_pages_parsed_in_parts_keep_their_order():
+    pages = pa.array(["<p>a", None, "", "<b>" + "x" * html.PARSED_BYTES, "<i>c", None])
+    parts = list(html.parse_nodes.func(iter([pages, pages[:0], pages[4:]])))
+    assert len(parts) > 2
+    assert [page for part in parts for page in part.to_pylist()] == html.node_arrays(pages).to_pylist() + html.node_arrays(pages[4:]).to_pylist()
