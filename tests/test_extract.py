@@ -415,6 +415,12 @@ def test_rent_matrix_gives_one_rent_per_term_and_month(spark):
         ("7", 6, "2026-03-01", 1250.5), ("7", 6, "2026-04-01", 1250.5), ("7", 12, "2026-03-01", 900), ("7", 12, "2026-05-01", 1)]
 
 
+def test_rent_matrix_is_searched_once_for_its_table(spark):
+    plan = L.rent_matrix(snapshots(spark, [{"kind": "unit_list", "body": "{}"}]))._jdf.queryExecution().optimizedPlan().toString()
+    # Once among the row's cells and once for the table, not again for every cell.
+    assert plan.count("term_plan_matrix_wrapper") == 2
+
+
 def test_links_are_followed_once_through_cycles(spark):
     pages = spark.createDataFrame([
         ("https://a.example/", '<a href="b">B</a><a href="/c#top">C</a><a>none</a>'),
