Read usual HTML tags with one match in page_tag_counts

Symptom: page_tag_counts, like all queries that parse pages, spent most of its CPU time in Python.
Evidence: 2216 of 2500 CPU seconds a GB were Python's; in a profile, more than half of the parse went into the standard library's HTML tokenizer, which runs several searches and calls for each tag.
Fix: Runs of tags, texts and comments in their usual spelling are read with one regular expression match each; the standard library still reads all other markup, and the trees stay the same.
Effect: at 1 GB of input CPU 913 -> 818 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 78 -> 68 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 5942 -> 3459 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 270 -> 158 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 951 -> 768 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 88 -> 67 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -23,7 +23,9 @@ dropped, and nothing is implied that the source does not write.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
+from html import unescape
 from html.parser import HTMLParser
 
 import numpy as np
@@ -77,6 +79,19 @@ SIBLING_CLOSE = {
     "tr": ({"tr", "td", "th"}, {"table", "tbody", "thead", "tfoot"}),
     "option": ({"option"}, {"select", "datalist"}),
 }
+# Start tags after which the parser may read text by other rules.
+RAW_TEXT = {"iframe", "noembed", "noframes", "noscript", "plaintext", "script", "style", "textarea",
+            "title", "xmp"}
+
+_NAME = r"[a-zA-Z][-:a-zA-Z0-9]*"
+_VALUE = r"""(?:"[^"]*"|'[^']*'|[^\s"'=>][^\s"'>]*)"""
+# Text up to a tag or comment in its usual spelling. Groups: the text, an end tag's name, or a
+# start tag's name, attributes and closing slash.
+USUAL_MARKUP = re.compile(rf"""([^<]*)<(?:
+    /({_NAME})>
+    | ({_NAME}) ((?:[ \t\r\n\f]+[-:.\w]+(?:={_VALUE})?)*) [ \t\r\n\f]*(/?)>
+    | !--(?![->])[^-]*(?:-[^-]+)*-->)""", re.VERBOSE)
+NAME_AND_VALUE = re.compile(rf"([-:.\w]+)(?:=({_VALUE}))?")
 
 
 class _TreeBuilder(HTMLParser):
@@ -105,6 +120,28 @@ class _TreeBuilder(HTMLParser):
         """Line numbers are not needed."""
         return j
 
+    def parse_starttag(self, i):
+        """Read on from the start tag at ``i`` for as long as tags are spelled as usual; returns the end.
+
+        One match for each tag takes a fraction of the base class's time. The base class
+        reads all other markup and calls this again at the next start tag.
+        """
+        html, end = self.rawdata, i
+        while found := USUAL_MARKUP.match(html, end):
+            text, closed, opened, attrs, slash = found.groups()
+            if opened and (opened := opened.lower()) in RAW_TEXT:
+                break
+            if text:
+                self.handle_data(unescape(text))
+            if closed:
+                self.handle_endtag(closed.lower())
+            elif opened:
+                values = [(name.lower(), unescape(value[1:-1] if value[:1] in "\"'" else value))
+                          for name, value in NAME_AND_VALUE.findall(attrs)] if attrs else []
+                (self.handle_startendtag if slash else self.handle_starttag)(opened, values)
+            end = found.end()
+        return end if end > i else super().parse_starttag(i)
+
     def _add(self, tag: str, text: str | None) -> int:
         stack = self.stack
         pre = len(self.tags) - self.first
@@ -147,7 +184,7 @@ class _TreeBuilder(HTMLParser):
         return self._add(tag, None)
 
     def handle_starttag(self, tag, attrs):
-        if tag in CLOSES_P:
+        if tag in CLOSES_P and "p" in self.open_tags:
             self._close_open({"p"}, P_SCOPE)
         if tag in SIBLING_CLOSE:
             self._close_open(*SIBLING_CLOSE[tag])
@@ -158,7 +195,7 @@ class _TreeBuilder(HTMLParser):
             self.child_counts.append(0)
 
     def handle_startendtag(self, tag, attrs):
-        if tag in CLOSES_P:
+        if tag in CLOSES_P and "p" in self.open_tags:
             self._close_open({"p"}, P_SCOPE)
         self._element(tag, attrs)
 

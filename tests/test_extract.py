@@ -6,7 +6,9 @@ All pages, urls and values below are made up for the tests.
 import base64
 import datetime as dt
 import json
+import re
 import tracemalloc
+from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -461,6 +463,27 @@ def test_nodes_keep_their_place_texts_and_attributes():
     assert html.node_arrays(pa.array([None, ""])).to_pylist() == [None, []]
 
 
+def test_usual_markup_reads_as_the_library_parser_does(monkeypatch):
+    """Tag soup made up for the test, read with one match for each usual tag and without."""
+    soup = ["<DIV Class='a  b' id=x ID=y hidden>1 &lt; 2 &amp; 3</Div >", "<p>a<p/>b<li>c<li/>d</li><br/><hr />", "<a href=/x/>k</a><a href=/x/ >l",
+            '<i a="1"b="2"><i a = "3"><i a==4><i a=5"6><i a="&amp;&copy=7"><i "8"><i/a=9>', "<td a=''>\xa0<td\xa0b>x<my-tag x:y='>'>y</my-tag>",
+            "a<!-- - b -->c<!-->d--><!-- e -- >f--><!---->g", "<script>if (a<b) '<p>'</SCRIPT >h<style><b></style><title><b>i</title>",
+            "<!DOCTYPE html><b>1 < 2 <3></ b><>j</></zz>", "<b>k<div l='", "<b>m &amp", "<b", "n", "", None]
+    pages = pa.array([*soup, "".join(filter(None, soup)), "".join(filter(None, soup[::-1]))])
+    quick = html.node_arrays(pages)
+    monkeypatch.setattr(html, "USUAL_MARKUP", re.compile("(?!)"))
+    assert quick.to_pylist() == html.node_arrays(pages).to_pylist()
+
+
+def test_usual_pages_need_one_match_for_each_tag(monkeypatch):
+    def unexpected(self, i):
+        raise AssertionError(self.rawdata[i:])
+
+    monkeypatch.setattr(HTMLParser, "parse_starttag", unexpected)
+    page = "<html><body class='a'><!-- b --><p id=c>d &amp; e<br/><img src=\"f\" hidden></p></body></html>"
+    assert [n["tag"] for n in html.node_arrays(pa.array([page])).to_pylist()[0]] == ["html", "body", "p", "#text", "br", "img"]
+
+
 def test_memory_of_the_parse_does_not_grow_with_the_batch():
     page = "<div class='unit'><p>one <b>two</b></p></div>" * 2000
 
