Read each view model once in load_widget_promotions

Symptom: load_widget_promotions spent more CPU time in the JVM than on parsing its pages.
Evidence: In the plan, the search of the page body for the view-model line stood 33 times and the reading of its JSON 3 times, copied into each filter and field that uses the model.
Fix: The line is found, cleaned and read step by step into one generated column, which the filters and fields then share; results stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 955 -> 650 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 54 -> 42 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 4177 -> 2306 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 3.50 GB, longest task 127 -> 76 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 989 -> 671 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 53 -> 44 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -60,16 +60,19 @@ def view_models(listings: DataFrame, variable: str = VIEW_MODEL_VARIABLE) -> Dat
     ';', the ``'<variable> = '`` prefix is removed, and the rest is read as
     JSON. ``vm_ok`` is false when that text is not a JSON object.
     """
-    lines = F.split(F.col("body"), "\n")
-    line = H.first(F.filter(lines, lambda l: l.contains(variable)))
-    text = F.regexp_replace(strip_ws(line), r"^;+|;+$", "")
     prefix = f"{variable} = "
-    text = F.when(text.startswith(prefix), F.substr(text, F.lit(len(prefix) + 1))).otherwise(text)
-    ok = F.try_parse_json(text).isNotNull() & strip_ws(text).startswith("{")
+    # Each step is a transform of the one line, and the result a generated column: as plain
+    # expressions they would be copied into every later filter and field that uses them.
+    line = F.slice(F.filter(F.split(F.col("body"), "\n"), lambda l: l.contains(variable)), 1, 1)
+    text = F.transform(line, lambda l: F.regexp_replace(strip_ws(l), r"^;+|;+$", ""))
+    text = F.transform(text, lambda t: F.when(t.startswith(prefix), F.substr(t, F.lit(len(prefix) + 1))).otherwise(t))
+    checked = F.transform(text, lambda t: F.struct(
+        t.alias("text"), (F.try_parse_json(t).isNotNull() & strip_ws(t).startswith("{")).alias("ok")))
+    model = F.transform(checked, lambda c: F.struct(
+        c.ok.alias("vm_ok"), F.when(c.ok, F.from_json(c.text, VIEW_MODEL_SCHEMA)).alias("vm")))
     return (listings.filter(F.col("body").contains(variable))
-            .select("snapshot_id", "url", "start_url", "fetched_at",
-                    ok.alias("vm_ok"),
-                    F.when(ok, F.from_json(text, VIEW_MODEL_SCHEMA)).alias("vm")))
+            .select("snapshot_id", "url", "start_url", "fetched_at", F.explode(model).alias("model"))
+            .select("snapshot_id", "url", "start_url", "fetched_at", "model.vm_ok", "model.vm"))
 
 
 def ms_date(c: Column) -> Column:

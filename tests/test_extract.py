@@ -463,6 +463,20 @@ def test_nodes_keep_their_place_texts_and_attributes():
     assert html.node_arrays(pa.array([None, ""])).to_pylist() == [None, []]
 
 
+def test_view_model_is_read_once_for_all_its_uses(spark):
+    pages = snapshots(spark, [{"kind": "listing", "body": b} for b in (
+        None, "", f"a\n ;{L.VIEW_MODEL_VARIABLE} = {{\"allSpecials\": [{{\"id\": 7, \"content\": \" b \"}}, null]}};; \n{L.VIEW_MODEL_VARIABLE} = 1",
+        f"{L.VIEW_MODEL_VARIABLE} = [1]", f"{L.VIEW_MODEL_VARIABLE} = {{", f"{L.VIEW_MODEL_VARIABLE} = {{}}", L.VIEW_MODEL_VARIABLE)])
+    models = L.view_models(pages)
+    assert {r.snapshot_id: (r.vm_ok, r.vm is None) for r in models.collect()} == {
+        3: (True, False), 4: (False, True), 5: (False, True), 6: (True, False), 7: (False, True)}
+    promos = L.view_model_promos(models)
+    assert sorted((p.snapshot_id, p.special_pos, p.ext_promo_id, p.text) for p in promos.collect()) == [
+        (3, 0, "7", " b "), (3, 1, None, None)]
+    plan = promos._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("split("), plan.count("from_json(")) == (1, 1)
+
+
 def test_usual_markup_reads_as_the_library_parser_does(monkeypatch):
     """Tag soup made up for the test, read with one match for each usual tag and without."""
     soup = ["<DIV Class='a  b' id=x ID=y hidden>1 &lt; 2 &amp; 3</Div >", "<p>a<p/>b<li>c<li/>d</li><br/><hr />", "<a href=/x/>k</a><a href=/x/ >l",
