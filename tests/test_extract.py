@@ -17,7 +17,7 @@ from leasegrid.functions import html, urls
 from leasegrid.operators import listings as L
 from leasegrid.operators import property_pages as P
 from leasegrid.operators import site_links
-from leasegrid.plans import property_pages
+from leasegrid.plans import listings, property_pages
 from leasegrid.schemas import TABLE_DDL
 
 FETCHED = dt.datetime(2026, 3, 10, 12, 0, 0)
@@ -477,6 +477,20 @@ def test_view_model_is_read_once_for_all_its_uses(spark):
     assert (plan.count("split("), plan.count("from_json(")) == (1, 1)
 
 
+def test_promotions_of_both_templates_in_one_feed(spark, tmp_path):
+    config = base64.b64encode(json.dumps({"sliderTitle": "<b> a </b>", "sliderDescription": "", "sliderDisclaimer": "c"}).encode()).decode()
+    widget = f"<b data-widget-config='{config}'><div class='headerWrapper'></div></b>"
+    model = f'{L.VIEW_MODEL_VARIABLE} = {{"allSpecials": [{{"id": 7, "content": " b "}}, {{"id": null}}]}};'
+    snapshots(spark, [{"kind": "listing", "body": b} for b in (None, "", widget, model, f"{widget}\n{model}", "<div class='headerWrapper'>")]
+              ).write.parquet(str(tmp_path / "page_snapshots.parquet"))
+    promos = listings.all_promos(spark, str(tmp_path))
+    page = "https://a.example/p/"
+    of_widget, of_model = (0, "widget", page, None, "a\nc"), [(0, "view_model", page, "7", " b "), (1, "view_model", page, None, None)]
+    assert sorted(map(tuple, promos.collect()), key=str) == sorted(
+        [(3, *of_widget), (5, *of_widget), *((i, *p) for i in (4, 5) for p in of_model)], key=str)
+    assert promos._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
 def test_usual_markup_reads_as_the_library_parser_does(monkeypatch):
     """Tag soup made up for the test, read with one match for each usual tag and without."""
     soup = ["<DIV Class='a  b' id=x ID=y hidden>1 &lt; 2 &amp; 3</Div >", "<p>a<p/>b<li>c<li/>d</li><br/><hr />", "<a href=/x/>k</a><a href=/x/ >l",
